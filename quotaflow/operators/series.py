@@ -106,11 +106,15 @@ def holders_series(holders: DataFrame, dim_fundo: DataFrame) -> DataFrame:
 
 
 def latest_holders(holders: DataFrame, dim_fundo: DataFrame) -> DataFrame:
-    """Each registered fund's last monthly holder record; nulls stay null."""
+    """Each registered fund's last monthly holder record; nulls stay null.
+
+    When several rows share the latest date (one per holder class), the one
+    with the most holders, then the largest net assets, is returned, so the
+    choice does not depend on partitioning.
+    """
     rows = registered(holders.filter(F.col("data_referencia").isNotNull()), dim_fundo)
-    last = rows.groupBy("cnpj").agg(
-        F.max_by(F.struct("data_referencia", "numero_cotistas", "patrimonio_liquido"), F.col("data_referencia")).alias("s")
-    )
+    record = F.struct("data_referencia", "numero_cotistas", "patrimonio_liquido")
+    last = rows.groupBy("cnpj").agg(F.max_by(record, record).alias("s"))
     return last.select(
         "cnpj",
         F.col("s.data_referencia").alias("data"),
