@@ -27,6 +27,7 @@ from quotaflow.functions import (
 from quotaflow.functions.numbers import MONEY_SCALE
 from quotaflow.schemas import PROFILE_COUNT_COLUMNS
 from quotaflow.session import broadcast_if_small
+from quotaflow.sources.landed import dedupe
 
 SOURCE_CVM = "CVM"
 SOURCE_EXCHANGE = "B3"
@@ -52,14 +53,19 @@ def fund_id(df: DataFrame) -> F.Column:
     return digits("CNPJ_FUNDO")
 
 
+def _ref_month(rows: DataFrame) -> F.Column:
+    return F.col("ref_month") if "ref_month" in rows.columns else file_month("source_file")
+
+
 def daily_fact(rows: DataFrame) -> DataFrame:
     """Typed daily NAV report rows, one per input row, nothing filtered.
 
+    ``rows`` are one landing per file (identical copies are removed here).
     Measures are plain dot-decimal numbers (comma decimals, NaN and blanks are
     null); the holder count is truncated and null becomes 0. ``ref_month`` is the
     month of the source file, used to partition the staged table.
     """
-    return rows.select(
+    return dedupe(rows.select(
         fund_id(rows).alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_cotacao"),
         *[plain_number(src).alias(dst) for src, dst in DAILY_MEASURES],
@@ -69,8 +75,8 @@ def daily_fact(rows: DataFrame) -> DataFrame:
         "ID_SUBCLASSE",
         "source_file",
         "line_no",
-        file_month("source_file").alias("ref_month"),
-    )
+        _ref_month(rows).alias("ref_month"),
+    ))
 
 
 def monthly_positions_fact(rows: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def monthly_positions_fact(rows: DataFrame) -> DataFrame:
 
     Zero and negative values are kept here; cleaning happens when staging.
     """
-    return rows.select(
+    return dedupe(rows.select(
         digits("CNPJ_FUNDO").alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_referencia"),
         F.when(F.col("TP_ATIVO").isNotNull() & (F.col("TP_ATIVO") != ""), F.col("TP_ATIVO"))
@@ -91,12 +97,12 @@ def monthly_positions_fact(rows: DataFrame) -> DataFrame:
         F.lit(SOURCE_CVM).alias("fonte"),
         "source_file",
         "line_no",
-    )
+    ))
 
 
 def monthly_holders_fact(rows: DataFrame) -> DataFrame:
     """Typed rows of the primary monthly feed's shareholder member, one per holder class."""
-    return rows.select(
+    return dedupe(rows.select(
         digits("CNPJ_FUNDO").alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_referencia"),
         F.coalesce(truncate_to_long(plain_number("QT_COTISTAS")), F.lit(0).cast("long")).alias("numero_cotistas"),
@@ -105,10 +111,15 @@ def monthly_holders_fact(rows: DataFrame) -> DataFrame:
         F.lit(SOURCE_CVM).alias("fonte"),
         "source_file",
         "line_no",
-    )
+    ))
+
 
+def row_id_columns(rows: DataFrame) -> list[str]:
+    """Columns that identify a landed row within one landing of a file."""
+    return [c for c in ("source_file", "member", "line_no") if c in rows.columns]
 
-def _keyed(rows: DataFrame) -> DataFrame:
+
+def keyed_rows(rows: DataFrame) -> DataFrame:
     """Adds ``cnpj`` and ``data_referencia`` and drops rows missing either."""
     keyed = rows.withColumn("cnpj", fund_id(rows)).withColumn("data_referencia", iso_date("DT_COMPTC"))
     return keyed.filter((F.col("cnpj") != "") & F.col("data_referencia").isNotNull())
@@ -123,8 +134,9 @@ def cda_positions_fact(rows: DataFrame) -> DataFrame:
     The aggregation is partial on the map side, so a fund holding a large share
     of all rows does not concentrate in one task before the shuffle.
     """
-    keyed = _keyed(rows).select(
-        "source_file",
+    ids = row_id_columns(rows)
+    keyed = keyed_rows(rows).select(
+        *ids,
         "cnpj",
         "data_referencia",
         first_non_empty(*CDA_TYPE_COLUMNS).alias("tipo_ativo"),
@@ -132,7 +144,7 @@ def cda_positions_fact(rows: DataFrame) -> DataFrame:
         first_non_empty(*CDA_CODE_COLUMNS).alias("isin"),
         comma_decimal("VL_MERC_POS_FINAL").alias("valor_mercado"),
     )
-    positive = keyed.filter(F.col("valor_mercado") > 0)
+    positive = dedupe(keyed.filter(F.col("valor_mercado") > 0))
     keys = ["source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin"]
     return positive.groupBy(*keys).agg(exact_sum("valor_mercado", MONEY_SCALE).alias("valor_mercado")).withColumn(
         "fonte", F.lit(SOURCE_CVM)
@@ -145,11 +157,11 @@ def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
     Unparseable values are dropped; zero and negative ones are kept; a repeated
     fund-month inside one archive adds up.
     """
-    keyed = _keyed(rows).select(
-        "source_file", "cnpj", "data_referencia", comma_decimal("VL_PATRIM_LIQ").alias("patrimonio_liquido")
+    keyed = keyed_rows(rows).select(
+        *row_id_columns(rows), "cnpj", "data_referencia", comma_decimal("VL_PATRIM_LIQ").alias("patrimonio_liquido")
     )
     return (
-        keyed.filter(F.col("patrimonio_liquido").isNotNull())
+        dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()))
         .groupBy("source_file", "cnpj", "data_referencia")
         .agg(exact_sum("patrimonio_liquido", MONEY_SCALE).alias("patrimonio_liquido"))
     )
@@ -165,9 +177,10 @@ def profile_holder_rows(rows: DataFrame) -> DataFrame:
     total = F.lit(0.0)
     for c in present:
         total = total + F.coalesce(comma_decimal(c), F.lit(0.0))
-    return _keyed(rows).select(
-        "source_file", "cnpj", "data_referencia", truncate_to_long(F.rint(total)).alias("numero_cotistas")
+    typed = keyed_rows(rows).select(
+        *row_id_columns(rows), "cnpj", "data_referencia", truncate_to_long(F.rint(total)).alias("numero_cotistas")
     )
+    return dedupe(typed).drop(*[c for c in ("member", "line_no") if c in typed.columns])
 
 
 def holder_counts(rows: DataFrame) -> DataFrame:

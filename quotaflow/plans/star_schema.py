@@ -18,7 +18,7 @@ from quotaflow.functions import file_month, month_start
 from quotaflow.operators import staging
 from quotaflow.plans.params import FALLBACK_SKIPS, RunParams
 from quotaflow.schemas import FATO_CARTEIRA_MENSAL, FATO_COTA_DIARIA, FATO_COTISTAS_MENSAL, STAGING_SCHEMAS
-from quotaflow.sources.landed import Feeds, current_version, drop_truncated, truncated_files
+from quotaflow.sources.landed import Feeds, drop_truncated, truncated_files
 
 DECISION_SCHEMA = StructType(
     [
@@ -33,30 +33,25 @@ FACTS = ("fato_cota_diaria", "fato_carteira_mensal", "fato_cotistas_mensal")
 DIMENSIONS = ("dim_fundo", "dim_gestora", "dim_categoria_cvm", "dim_classe_anbima")
 
 
-def in_months(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Rows whose source file month lies in ``[first, last]``."""
-    m = file_month("source_file")
-    return df.filter(m.between(F.lit(first), F.lit(last)))
-
-
 # ---- ingestion of each feed (current file versions) -------------------------
 
 
 def ingest_daily(feeds: Feeds) -> DataFrame:
     """Typed daily fact of every file's current version."""
-    return staging.daily_fact(current_version(feeds.daily_reports))
+    return staging.daily_fact(feeds.latest("daily_reports"))
 
 
 def ingest_monthly_positions(feeds: Feeds) -> DataFrame:
-    return staging.monthly_positions_fact(current_version(feeds.monthly_positions))
+    return staging.monthly_positions_fact(feeds.latest("monthly_positions"))
 
 
 def ingest_monthly_holders(feeds: Feeds) -> DataFrame:
-    return staging.monthly_holders_fact(current_version(feeds.monthly_holders))
+    return staging.monthly_holders_fact(feeds.latest("monthly_holders"))
 
 
-def _cda_rows(feeds: Feeds, name: str) -> DataFrame:
-    return drop_truncated(current_version(feeds.table(name)), truncated_files(feeds.download_log))
+def _cda_rows(feeds: Feeds, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Latest landing of each untruncated file (copies removed when typing)."""
+    return drop_truncated(feeds.latest(name, first, last), truncated_files(feeds.download_log))
 
 
 def ingest_cda_positions(feeds: Feeds) -> DataFrame:
@@ -76,11 +71,8 @@ def profile_rows(feeds: Feeds) -> DataFrame:
 
 def ingest_holder_profiles(feeds: Feeds, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Holder counts from the shareholder profile with net assets from the holdings filing."""
-    profiles = profile_rows(feeds)
-    pl_rows = _cda_rows(feeds, "cda_net_assets")
-    if first is not None:
-        profiles = in_months(profiles, first, last)
-        pl_rows = in_months(pl_rows, first, last)
+    profiles = _cda_rows(feeds, "holder_profiles", first, last)
+    pl_rows = _cda_rows(feeds, "cda_net_assets", first, last)
     holders = staging.holder_counts(profiles)
     return staging.holders_with_net_assets(holders, staging.cda_net_assets_fact(pl_rows))
 
@@ -93,7 +85,13 @@ def ingest_exchange_quotes(feeds: Feeds) -> DataFrame:
 
 
 def _months_with_rows(df: DataFrame) -> DataFrame:
-    return df.select(file_month("source_file").alias("ref_month")).distinct()
+    # Distinct files first (a small partial aggregate), then one parse per file.
+    return df.select("source_file").distinct().select(file_month("source_file").alias("ref_month")).distinct()
+
+
+def _file_months(feeds: Feeds, name: str) -> DataFrame:
+    """Months of the files of a landed table, from its (already collected) version table."""
+    return feeds.versions(name).select("ref_month")
 
 
 def monthly_source_decision(feeds: Feeds, params: RunParams) -> DataFrame:
@@ -107,7 +105,7 @@ def monthly_source_decision(feeds: Feeds, params: RunParams) -> DataFrame:
     """
     spark = feeds.spark
     first, last = params.window_bounds()
-    primary = _months_with_rows(feeds.monthly_positions).union(_months_with_rows(feeds.monthly_holders))
+    primary = _file_months(feeds, "monthly_positions").union(_file_months(feeds, "monthly_holders"))
     has_primary = not primary.filter(F.col("ref_month").between(F.lit(first), F.lit(last))).isEmpty()
     if has_primary:
         row = ("primary", params.skip, first, last)
@@ -115,7 +113,7 @@ def monthly_source_decision(feeds: Feeds, params: RunParams) -> DataFrame:
 
     ids = staging.registered_ids(feeds.fund_registry)
     cda = staging.watchlist_filter(ingest_cda_positions(feeds), ids)
-    prof = staging.watchlist_filter(staging._keyed(profile_rows(feeds)), ids)
+    prof = staging.watchlist_filter(staging.keyed_rows(profile_rows(feeds)), ids)
     months_with_data = _months_with_rows(cda.select("source_file")).union(_months_with_rows(prof.select("source_file")))
     candidates = spark.createDataFrame(
         [(s, *params.window_bounds(s)) for s in FALLBACK_SKIPS],
@@ -174,18 +172,16 @@ def build_star_schema(feeds: Feeds, params: RunParams) -> StarSchema:
     first, last = params.window_bounds()
     ids = staging.registered_ids(feeds.fund_registry)
 
-    daily_rows = in_months(feeds.daily_reports, first, last)
-    daily = staging.watchlist_filter(staging.daily_fact(current_version(daily_rows)), ids)
+    daily = staging.watchlist_filter(staging.daily_fact(feeds.latest("daily_reports", first, last)), ids)
 
     decision = monthly_source_decision(feeds, params)
     d = decision.first()
     if d["source"] == "primary":
-        pos = staging.monthly_positions_fact(current_version(in_months(feeds.monthly_positions, first, last)))
-        hold = staging.monthly_holders_fact(current_version(in_months(feeds.monthly_holders, first, last)))
+        pos = staging.monthly_positions_fact(feeds.latest("monthly_positions", first, last))
+        hold = staging.monthly_holders_fact(feeds.latest("monthly_holders", first, last))
     elif d["source"] == "fallback":
         f0, f1 = d["first_month"], d["last_month"]
-        tr = truncated_files(feeds.download_log)
-        pos = staging.cda_positions_fact(drop_truncated(current_version(in_months(feeds.cda_positions, f0, f1)), tr))
+        pos = staging.cda_positions_fact(_cda_rows(feeds, "cda_positions", f0, f1))
         hold = ingest_holder_profiles(feeds, f0, f1)
     else:
         pos = _empty(spark, FATO_CARTEIRA_MENSAL)

@@ -6,9 +6,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 # Largest side, in rows, that is broadcast after its size has been checked.
-BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,10 +35,22 @@ def run_folder(spark: SparkSession, *parts: object) -> str:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small, else leave the join to shuffle.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap on the small
-    inputs it is meant for (registries, per-file versions, download logs).
+    """A broadcastable copy of ``df`` when it has at most ``max_rows`` rows, else ``df``.
+
+    Meant for inputs that are small by nature (one row per landed file, per
+    registered fund, per dimension value) but whose size is not known to the
+    optimizer. One job computes ``df`` and fetches at most ``max_rows + 1``
+    rows; a small result becomes a local relation that the join broadcasts
+    without recomputing ``df``. A larger one is returned unchanged, so the join
+    falls back to a shuffle (with adaptive skew handling) instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    ts_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
+    # Timestamps travel as epoch microseconds so no time zone is applied.
+    plain = df.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in df.columns])
+    rows = plain.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    schema = StructType([StructField(f.name, f.dataType, True) for f in plain.schema.fields])
+    local = df.sparkSession.createDataFrame(rows, schema)
+    local = local.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in df.columns])
+    return F.broadcast(local)

@@ -3,8 +3,11 @@
 from quotaflow.sources.landed import (
     Feeds,
     current_version,
+    dedupe,
     drop_truncated,
     first_landing,
+    first_rows,
+    latest_rows,
     read_landed,
     truncated_files,
 )
@@ -13,10 +16,13 @@ from quotaflow.sources.manifest import expected_files, file_load_report, month_w
 __all__ = [
     "Feeds",
     "current_version",
+    "dedupe",
     "drop_truncated",
     "expected_files",
     "file_load_report",
     "first_landing",
+    "first_rows",
+    "latest_rows",
     "month_window",
     "read_landed",
     "truncated_files",

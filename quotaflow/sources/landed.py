@@ -8,12 +8,14 @@ per file: the latest for batch jobs, the first for incremental ones.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quotaflow.functions.dates import file_month
 from quotaflow.schemas import LANDED_SCHEMAS
 from quotaflow.session import broadcast_if_small
 
@@ -23,30 +25,61 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _row_key(df: DataFrame) -> list[str]:
-    key = ["source_file", "line_no", "landed_at"]
-    if "member" in df.columns:
-        key.insert(1, "member")
-    return key
+def file_versions(df: DataFrame, latest: bool = True) -> DataFrame:
+    """One row per landed file: the landing to keep and the month in the file name.
 
-
-def _pick_version(df: DataFrame, latest: bool) -> DataFrame:
+    Months are parsed here, once per file rather than once per row. The result
+    is small by nature and is materialised as a broadcastable local relation
+    after a size check.
+    """
     pick = F.max("landed_at") if latest else F.min("landed_at")
-    # One row per landed file: small, so it is broadcast after a size check and
-    # the large table is filtered without a shuffle.
-    versions = df.groupBy("source_file").agg(pick.alias("landed_at"))
-    chosen = df.join(broadcast_if_small(versions), ["source_file", "landed_at"], "left_semi")
-    return chosen.dropDuplicates(_row_key(df))
+    versions = df.groupBy("source_file").agg(pick.alias("landed_at")).withColumn("ref_month", file_month("source_file"))
+    return broadcast_if_small(versions)
+
+
+def rows_of_versions(
+    df: DataFrame, versions: DataFrame, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Rows of the chosen landing of each file, with ``ref_month``; optional month range."""
+    if first is not None:
+        versions = versions.filter(F.col("ref_month").between(F.lit(first), F.lit(last)))
+    return df.join(versions, ["source_file", "landed_at"])
+
+
+def latest_rows(df: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Rows of each file's latest landing, with the file's ``ref_month``.
+
+    Identical copies are still present: deduplicate after typing, where rows
+    are narrower (see :func:`dedupe`). With ``first`` and ``last``, only files
+    whose month lies in that range are kept.
+    """
+    return rows_of_versions(df, file_versions(df, True), first, last)
+
+
+def first_rows(df: DataFrame) -> DataFrame:
+    """Rows of each file's earliest landing, with the file's ``ref_month``; copies still present."""
+    return rows_of_versions(df, file_versions(df, False))
+
+
+def dedupe(df: DataFrame) -> DataFrame:
+    """Remove identical copies within one landing.
+
+    Rows equal in (source_file, [member,] line_no, landed_at) are identical
+    copies, so once the columns that identify a row are kept a whole-row
+    distinct removes exactly them. It plans as a hash aggregate keyed on all
+    columns (no sort), after the map side has already typed and narrowed rows.
+    """
+    return df.distinct()
 
 
 def current_version(df: DataFrame) -> DataFrame:
     """Rows of each file's latest landing; identical copies counted once."""
-    return _pick_version(df, latest=True)
+    return dedupe(latest_rows(df))
 
 
 def first_landing(df: DataFrame) -> DataFrame:
     """Rows of each file's earliest landing; identical copies counted once."""
-    return _pick_version(df, latest=False)
+    return dedupe(first_rows(df))
 
 
 def truncated_files(download_log: DataFrame, which: str = "latest") -> DataFrame:
@@ -68,17 +101,32 @@ def drop_truncated(df: DataFrame, truncated: DataFrame) -> DataFrame:
 
 @dataclass
 class Feeds:
-    """The landed tables of one landing folder, read lazily with declared schemas."""
+    """The landed tables of one landing folder, read lazily with declared schemas.
+
+    Per-file version tables are computed at most once per table and reused by
+    every reader of the same ``Feeds``.
+    """
 
     spark: SparkSession
     tables_dir: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _versions: dict[tuple[str, bool], DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_landed(self.spark, self.tables_dir, name)
         return self._cache[name]
 
+    def versions(self, name: str, latest: bool = True) -> DataFrame:
+        key = (name, latest)
+        if key not in self._versions:
+            self._versions[key] = file_versions(self.table(name), latest)
+        return self._versions[key]
+
+    def latest(self, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Rows of each file's latest landing (copies still present), optionally in a month range."""
+        return rows_of_versions(self.table(name), self.versions(name, True), first, last)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDED_SCHEMAS:
             return self.table(name)
