@@ -125,14 +125,12 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     return keyed.filter((F.col("cnpj") != "") & F.col("data_referencia").isNotNull())
 
 
-def cda_positions_fact(rows: DataFrame) -> DataFrame:
-    """Positive holdings of the holdings filing, consolidated per archive.
+def cda_position_rows(rows: DataFrame) -> DataFrame:
+    """Positive positions of the holdings filing, one per landed row.
 
     Type, issuer and asset code are the first non-empty of their candidate
-    headers; positions with a value <= 0 are dropped before summing. Null keys
-    form groups of their own, so positions without an issuer or code are kept.
-    The aggregation is partial on the map side, so a fund holding a large share
-    of all rows does not concentrate in one task before the shuffle.
+    headers; positions with a value <= 0 are dropped. The row-identifying
+    columns are kept so copies can be removed and rows staged incrementally.
     """
     ids = row_id_columns(rows)
     keyed = keyed_rows(rows).select(
@@ -144,11 +142,28 @@ def cda_positions_fact(rows: DataFrame) -> DataFrame:
         first_non_empty(*CDA_CODE_COLUMNS).alias("isin"),
         comma_decimal("VL_MERC_POS_FINAL").alias("valor_mercado"),
     )
-    positive = dedupe(keyed.filter(F.col("valor_mercado") > 0))
-    keys = ["source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin"]
-    return positive.groupBy(*keys).agg(exact_sum("valor_mercado", MONEY_SCALE).alias("valor_mercado")).withColumn(
-        "fonte", F.lit(SOURCE_CVM)
-    )
+    return dedupe(keyed.filter(F.col("valor_mercado") > 0))
+
+
+POSITION_KEYS = ["source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin"]
+
+
+def consolidate_positions(position_rows: DataFrame) -> DataFrame:
+    """Sum positions per archive, fund, date, type, issuer and code.
+
+    Null keys form groups of their own, so positions without an issuer or code
+    are kept. The aggregation is partial on the map side, so a fund holding a
+    large share of all rows does not concentrate in one task before the
+    shuffle.
+    """
+    return position_rows.groupBy(*POSITION_KEYS).agg(
+        exact_sum("valor_mercado", MONEY_SCALE).alias("valor_mercado")
+    ).withColumn("fonte", F.lit(SOURCE_CVM))
+
+
+def cda_positions_fact(rows: DataFrame) -> DataFrame:
+    """Positive holdings of the holdings filing, consolidated per archive."""
+    return consolidate_positions(cda_position_rows(rows))
 
 
 def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
@@ -167,11 +182,11 @@ def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_holder_rows(rows: DataFrame) -> DataFrame:
+def profile_holder_rows(rows: DataFrame, keep_ids: bool = False) -> DataFrame:
     """One holder total per profile row: every count column summed, rounded half to even.
 
     Invalid or empty counts add 0. Columns: ``source_file, cnpj, data_referencia,
-    numero_cotistas``.
+    numero_cotistas`` (plus ``line_no`` with ``keep_ids``).
     """
     present = [c for c in PROFILE_COUNT_COLUMNS if c in rows.columns]
     total = F.lit(0.0)
@@ -180,6 +195,8 @@ def profile_holder_rows(rows: DataFrame) -> DataFrame:
     typed = keyed_rows(rows).select(
         *row_id_columns(rows), "cnpj", "data_referencia", truncate_to_long(F.rint(total)).alias("numero_cotistas")
     )
+    if keep_ids:
+        return dedupe(typed)
     return dedupe(typed).drop(*[c for c in ("member", "line_no") if c in typed.columns])
 
 
@@ -222,7 +239,7 @@ def exchange_quotes_fact(rows: DataFrame) -> DataFrame:
     may be day-first, ISO or spreadsheet day serials; measures use Brazilian
     decimals, with '-' meaning none.
     """
-    return rows.select(
+    return dedupe(rows.select(
         exchange_fund_id(F.coalesce("cnpj_do_fundo", "cnpj")).alias("cnpj"),
         dayfirst_or_iso_date(F.coalesce("data", "data_de_referencia")).alias("data_cotacao"),
         comma_decimal("valor_da_cota").alias("valor_cota"),
@@ -233,7 +250,7 @@ def exchange_quotes_fact(rows: DataFrame) -> DataFrame:
         F.lit(SOURCE_EXCHANGE).alias("fonte"),
         "source_file",
         "sheet_row",
-    )
+    ))
 
 
 def fund_dimension(registry: DataFrame) -> DataFrame:

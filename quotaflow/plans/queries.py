@@ -21,8 +21,10 @@ from quotaflow.operators import curated, documents, holdings, reports, series, s
 from quotaflow.plans import star_schema as star
 from quotaflow.plans.analytics import FundAnalytics
 from quotaflow.plans.params import RunParams
+from quotaflow.schemas import FATO_COTA_DIARIA, LANDED_SCHEMAS
 from quotaflow.session import run_folder
-from quotaflow.sources.landed import Feeds
+from quotaflow.sources.landed import Feeds, drop_truncated, latest_rows, truncated_files
+from quotaflow.streaming import StreamSpec, refresh_months, run_stream, staged_rows
 from quotaflow.sources.manifest import expected_files, file_load_report as load_report, month_window
 
 # Registered runs cover the whole landed history and include exchange quotes.
@@ -462,3 +464,108 @@ def run_monthly_refresh(
         for r in publish_saved_tables(spark, tables_dir, params, root=base).collect():
             outputs.append((f"catalog.{r['layer']}.{r['table_name']}", r["rows"]))
     return spark.createDataFrame(outputs, "output string, rows bigint")
+
+
+# ---- incremental jobs -----------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return output_folder(spark, tables_dir, None, f"streams/{name}")
+
+
+def _truncated_on_first_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return F.broadcast(truncated_files(Feeds(spark, tables_dir).download_log, which="first"))
+
+
+def daily_stream_spec() -> StreamSpec:
+    return StreamSpec(LANDED_SCHEMAS["daily_reports"], staging.daily_fact, ("source_file", "line_no"))
+
+
+def stream_daily_reports(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Stage daily report files as they land, each path once at its first landing."""
+    out = _stream_folder(spark, tables_dir, "daily_reports")
+    run_stream(spark, landing_dir or tables_dir, "daily_reports*.parquet", daily_stream_spec(), out)
+    return staged_rows(spark, out).drop("ref_month")
+
+
+def cda_stream_spec(truncated: DataFrame) -> StreamSpec:
+    def transform(rows: DataFrame) -> DataFrame:
+        return staging.cda_position_rows(drop_truncated(rows, truncated))
+
+    return StreamSpec(LANDED_SCHEMAS["cda_positions"], transform, ("source_file", "member", "line_no"))
+
+
+def stream_cda_positions(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Stage holdings archives as they land; positions consolidated per archive on read.
+
+    An archive whose first successful fetch was short is skipped whole.
+    """
+    out = _stream_folder(spark, tables_dir, "cda_positions")
+    spec = cda_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
+    run_stream(spark, landing_dir or tables_dir, "cda_positions*.parquet", spec, out)
+    return staging.consolidate_positions(staged_rows(spark, out)).select(
+        "source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin", "valor_mercado", "fonte"
+    )
+
+
+def profile_stream_spec(truncated: DataFrame) -> StreamSpec:
+    def transform(rows: DataFrame) -> DataFrame:
+        return staging.profile_holder_rows(drop_truncated(rows, truncated), keep_ids=True)
+
+    return StreamSpec(LANDED_SCHEMAS["holder_profiles"], transform, ("source_file", "line_no"))
+
+
+def stream_holder_profiles(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Stage shareholder profile files as they land; holder totals per fund and month."""
+    out = _stream_folder(spark, tables_dir, "holder_profiles")
+    spec = profile_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
+    run_stream(spark, landing_dir or tables_dir, "holder_profiles*.parquet", spec, out)
+    return (
+        staged_rows(spark, out)
+        .groupBy("cnpj", "data_referencia")
+        .agg(F.sum("numero_cotistas").cast("long").alias("numero_cotistas"))
+    )
+
+
+def exchange_stream_spec() -> StreamSpec:
+    return StreamSpec(
+        LANDED_SCHEMAS["exchange_quotes"], staging.exchange_quotes_fact, ("source_file", "sheet_row"), first_landing=False
+    )
+
+
+def stream_exchange_quotes(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Stage exchange workbook rows as workbooks land, each row once."""
+    out = _stream_folder(spark, tables_dir, "exchange_quotes")
+    run_stream(spark, landing_dir or tables_dir, "exchange_quotes*.parquet", exchange_stream_spec(), out)
+    return staged_rows(spark, out)
+
+
+# Default refresh: the regulator's usual two-year window, refreshed after a
+# first load made in mid-2024.
+REFRESH_PARAMS = RunParams(months=24)
+REFRESH_FIRST_LOAD = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def refresh_recent_months(
+    spark: SparkSession,
+    tables_dir: str,
+    t0: dt.datetime = REFRESH_FIRST_LOAD,
+    t1: dt.datetime | None = None,
+    params: RunParams = REFRESH_PARAMS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """First load everything landed by ``t0``, then refresh the window's months as of ``t1``.
+
+    Months outside the window keep the first load's rows; rerunning the
+    refresh changes nothing. Returns the stored table.
+    """
+    feeds = Feeds(spark, tables_dir)
+    p = params.resolved(feeds.download_log)
+    out = out_dir or output_folder(spark, tables_dir, p, "refresh/fato_cota_diaria")
+    raw = feeds.daily_reports
+    first_rows = raw.filter(F.col("landed_at") <= F.lit(t0))
+    staging.daily_fact(latest_rows(first_rows)).write.mode("overwrite").partitionBy("ref_month").parquet(out)
+    later = raw if t1 is None else raw.filter(F.col("landed_at") <= F.lit(t1))
+    first, last = p.window_bounds()
+    refresh_months(staging.daily_fact(latest_rows(later, first, last)), out)
+    return spark.read.schema(FATO_COTA_DIARIA).parquet(out).select(*FATO_COTA_DIARIA.fieldNames())
