@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions import format_count, format_currency, format_percent, fund_label, dataset_path
 from quotaflow.operators import curated, documents, holdings, reports, series, sinks, staging
+from quotaflow.plans import publish
 from quotaflow.plans import star_schema as star
 from quotaflow.plans.analytics import FundAnalytics
 from quotaflow.plans.params import RunParams
@@ -321,20 +322,6 @@ def fund_display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- documents and sinks ---------------------------------------------------------------
 
 
-def _documents_frame(a: FundAnalytics) -> DataFrame:
-    return documents.fund_documents(
-        a.dim_fundo,
-        a.daily_series_ordered,
-        a.holders_series,
-        a.by_type,
-        a.by_asset,
-        a.snapshot,
-        a.latest_holders,
-        a.latest_totals,
-        a.top_holdings,
-    )
-
-
 def _new_publish_folder(spark: SparkSession, tables_dir: str, params: RunParams | None) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return output_folder(spark, tables_dir, params, f"site/{stamp}")
@@ -349,8 +336,7 @@ def export_fund_documents(
     """
     a = _analytics(spark, tables_dir, params)
     out = out_dir or _new_publish_folder(spark, tables_dir, params)
-    docs = _documents_frame(a).select("cnpj", F.to_json("doc", {"ignoreNullFields": "false"}).alias("json"))
-    sinks.write_named_json(docs, "cnpj", "json", f"{out}/funds")
+    publish.write_documents(a, out)
     back = spark.read.schema(
         "metadata struct<cnpj:string>, series struct<daily:array<string>, cotistas:array<string>, "
         "carteira_por_tipo:array<string>, carteira_por_ativo:array<string>>, latest_holdings struct<total:double>"
@@ -372,9 +358,7 @@ def export_fund_index(
     """Write ``index.json`` and return its rows in registry order."""
     a = _analytics(spark, tables_dir, params)
     out = out_dir or _new_publish_folder(spark, tables_dir, params)
-    index_rows = documents.fund_index(a.dim_fundo, a.coverage)
-    sinks.write_single_json(documents.index_document(index_rows, F.current_timestamp()), f"{out}/index.json")
-    return index_rows
+    return publish.write_index(a, out)
 
 
 def read_fund_documents(spark: SparkSession, tables_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -454,12 +438,9 @@ def run_monthly_refresh(
         df.write.mode("overwrite").parquet(f"{curated_dir}/{name}")
         outputs.append((f"curated.{name}", spark.read.parquet(f"{curated_dir}/{name}").count()))
     site = _new_publish_folder(spark, tables_dir, params)
-    docs = _documents_frame(a).select("cnpj", F.to_json("doc", {"ignoreNullFields": "false"}).alias("json"))
-    sinks.write_named_json(docs, "cnpj", "json", f"{site}/funds")
+    publish.write_documents(a, site)
     outputs.append(("site.funds", spark.read.text(f"{site}/funds/*.json").count()))
-    index_rows = documents.fund_index(a.dim_fundo, a.coverage)
-    sinks.write_single_json(documents.index_document(index_rows, F.current_timestamp()), f"{site}/index.json")
-    outputs.append(("site.index", index_rows.count()))
+    outputs.append(("site.index", publish.write_index(a, site).count()))
     if publish:
         for r in publish_saved_tables(spark, tables_dir, params, root=base).collect():
             outputs.append((f"catalog.{r['layer']}.{r['table_name']}", r["rows"]))

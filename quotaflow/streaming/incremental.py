@@ -93,7 +93,7 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
     if staged is not None:
         files_here = typed.select("source_file").distinct()
         prior_keys = staged.select(*spec.row_key).join(files_here, "source_file", "left_semi")
-        typed = typed.join(prior_keys, list(spec.row_key), "left_anti")
+        typed = typed.join(prior_keys, list(spec.row_key), "left_anti").select(*typed.columns)
     _write_batch(typed, rows_path, batch_id)
     if new_files is not None:
         _write_batch(new_files, files_path, batch_id)
