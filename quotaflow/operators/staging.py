@@ -237,9 +237,10 @@ def exchange_quotes_fact(rows: DataFrame) -> DataFrame:
     Each workbook uses one of two header pairs, so the id and date come from
     whichever is set. Ids stored as numbers get their leading zeros back; dates
     may be day-first, ISO or spreadsheet day serials; measures use Brazilian
-    decimals, with '-' meaning none.
+    decimals, with '-' meaning none. One output row per input row: workbook
+    rows carry no landing time, so repeated rows are kept as they are.
     """
-    return dedupe(rows.select(
+    return rows.select(
         exchange_fund_id(F.coalesce("cnpj_do_fundo", "cnpj")).alias("cnpj"),
         dayfirst_or_iso_date(F.coalesce("data", "data_de_referencia")).alias("data_cotacao"),
         comma_decimal("valor_da_cota").alias("valor_cota"),
@@ -250,7 +251,7 @@ def exchange_quotes_fact(rows: DataFrame) -> DataFrame:
         F.lit(SOURCE_EXCHANGE).alias("fonte"),
         "source_file",
         "sheet_row",
-    ))
+    )
 
 
 def fund_dimension(registry: DataFrame) -> DataFrame:

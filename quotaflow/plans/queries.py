@@ -418,13 +418,13 @@ def publish_saved_tables(
 
 
 def run_monthly_refresh(
-    spark: SparkSession, tables_dir: str, params: RunParams | None = None, publish: bool = False
+    spark: SparkSession, tables_dir: str, params: RunParams | None = None, to_catalog: bool = False
 ) -> DataFrame:
     """The whole monthly job; returns one row per output with its row count.
 
     Ingests all feeds, saves cleaned staging tables, builds curated rollups from
     the saved tables, exports documents and the index, and optionally publishes
-    the tables to the catalog.
+    the tables to the catalog (``to_catalog``).
     """
     base = run_folder(spark, tables_dir, _params(params))
     staging_dir, curated_dir = f"{base}/staging", f"{base}/curated"
@@ -441,7 +441,7 @@ def run_monthly_refresh(
     publish.write_documents(a, site)
     outputs.append(("site.funds", spark.read.text(f"{site}/funds/*.json").count()))
     outputs.append(("site.index", publish.write_index(a, site).count()))
-    if publish:
+    if to_catalog:
         for r in publish_saved_tables(spark, tables_dir, params, root=base).collect():
             outputs.append((f"catalog.{r['layer']}.{r['table_name']}", r["rows"]))
     return spark.createDataFrame(outputs, "output string, rows bigint")

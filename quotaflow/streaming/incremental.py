@@ -39,7 +39,8 @@ class StreamSpec:
 
     ``transform`` types the rows of the chosen landings and must keep the
     ``row_key`` columns. With ``first_landing`` false (feeds without landing
-    times), every row is taken once by its key.
+    times), a file is taken whole in the first batch it appears in, and rows of
+    that file arriving later are ignored.
     """
 
     schema: StructType
@@ -88,8 +89,16 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
         pick = firsts.select("source_file", F.coalesce("_seen", "landed_at").alias("landed_at"))
         chosen = batch.join(pick, ["source_file", "landed_at"], "left_semi")
         new_files = firsts.filter(F.col("_seen").isNull()).select("source_file", "landed_at")
+    else:
+        files = batch.select("source_file").distinct()
+        known = _earlier(spark, files_path, batch_id)
+        if known is not None:
+            files = files.join(known.select("source_file"), "source_file", "left_anti")
+        files = broadcast_if_small(files)
+        chosen = batch.join(files, "source_file", "left_semi")
+        new_files = files.withColumn("landed_at", F.lit(None).cast("timestamp"))
     typed = spec.transform(chosen)
-    staged = _earlier(spark, rows_path, batch_id)
+    staged = _earlier(spark, rows_path, batch_id) if spec.first_landing else None
     if staged is not None:
         files_here = typed.select("source_file").distinct()
         prior_keys = staged.select(*spec.row_key).join(files_here, "source_file", "left_semi")

@@ -59,7 +59,7 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001, scratch):
     out = f"{scratch}/out"
     process_batch(raw, 0, spec, out)
     process_batch(raw, 0, spec, out)  # the same batch again, as after a crash before commit
-    process_batch(raw, 1, spec, out)  # later batch re-delivering the same rows
+    process_batch(raw, 1, spec, out)  # a later batch with the same workbooks is ignored
     got = normalized(staged_rows(spark, out).collect())
     want = normalized(staging.exchange_quotes_fact(raw).collect())
     assert got == want
