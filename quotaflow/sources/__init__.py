@@ -11,9 +11,16 @@ from quotaflow.sources.landed import (
     read_landed,
     truncated_files,
 )
+from quotaflow.sources.archives import archive_status, scan_delimited, scan_zip_csv, zip_members
 from quotaflow.sources.manifest import expected_files, file_load_report, month_window
+from quotaflow.sources.workbooks import scan_workbooks
 
 __all__ = [
+    "archive_status",
+    "scan_delimited",
+    "scan_workbooks",
+    "scan_zip_csv",
+    "zip_members",
     "Feeds",
     "current_version",
     "dedupe",
