@@ -54,3 +54,42 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     local = df.sparkSession.createDataFrame(rows, schema)
     local = local.select(*[F.timestamp_micros(c).alias(c) if c in ts_cols else F.col(c) for c in df.columns])
     return F.broadcast(local)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python inside tasks (file scans) need the package on every
+    executor. It is zipped into the shared folder and added with
+    ``addPyFile``, which distributes it to executors, including ones started
+    later.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    import quotaflow
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(quotaflow.__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*.py")):
+            zf.write(f, f.relative_to(pkg.parent).as_posix())
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    target = f"{shared_root(spark)}/quotaflow-pyfiles/quotaflow-{digest}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

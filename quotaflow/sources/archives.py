@@ -24,6 +24,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from quotaflow.session import ship_package
+
 BATCH_ROWS = 8192
 
 MEMBER_LISTING = StructType(
@@ -47,6 +49,7 @@ STATUS = StructType(
 
 
 def _binary_files(spark: SparkSession, path: str, pattern: str | None) -> DataFrame:
+    ship_package(spark)
     reader = spark.read.format("binaryFile")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
