@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotaflow.functions import asset_key, asset_label, exact_sum, round_half_even, safe_percent, type_label
 from quotaflow.functions.numbers import MONEY_SCALE
+from quotaflow.session import broadcast_if_small
 
 TOP_HOLDINGS = 10
 TOP_ASSETS = 8
@@ -42,8 +43,13 @@ def latest_dates(holdings: DataFrame) -> DataFrame:
 
 
 def latest_positions(holdings: DataFrame) -> DataFrame:
-    """Every holding on each fund's own latest portfolio date, unchanged."""
-    return holdings.join(latest_dates(holdings), ["cnpj", "data_referencia"], "left_semi").select(*POSITION_COLUMNS)
+    """Every holding on each fund's own latest portfolio date, unchanged.
+
+    The latest dates (one row per fund) are broadcast after a size check, so
+    the positions are filtered where they are read, without a shuffle.
+    """
+    latest = broadcast_if_small(latest_dates(holdings))
+    return holdings.join(latest, ["cnpj", "data_referencia"], "left_semi").select(*POSITION_COLUMNS)
 
 
 def latest_portfolio_total(ids: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -133,11 +139,11 @@ def positions_on_date(by_asset: DataFrame, requested: dt.date) -> DataFrame:
 
     Nearby dates do not count; this is not an as-of match.
     """
-    x = F.lit(requested).cast("date")
+    x = requested if isinstance(requested, Column) else F.lit(requested).cast("date")
     chosen = by_asset.groupBy("cnpj").agg(
         F.coalesce(F.max(F.when(F.col("data") == x, F.col("data"))), F.max("data")).alias("data")
     )
-    return by_asset.join(chosen, ["cnpj", "data"], "left_semi")
+    return by_asset.join(broadcast_if_small(chosen), ["cnpj", "data"], "left_semi")
 
 
 def ranked_composition(snapshot: DataFrame, top: DataFrame) -> DataFrame:

@@ -23,31 +23,47 @@ from quotaflow.sources.landed import Feeds
 class FundAnalytics:
     """All analytics of one run, over staged facts and the fund dimension."""
 
-    def __init__(self, tables: dict[str, DataFrame], params: RunParams | None = None):
-        self.tables = tables
+    def __init__(self, tables: dict[str, DataFrame], params: RunParams | None = None, materialize: bool = False):
+        self.tables = dict(tables)
         self.params = params
+        self.materialize = materialize
+        self._materialized: set[str] = set()
 
     @classmethod
     def from_landed(cls, spark: SparkSession, tables_dir: str, params: RunParams) -> FundAnalytics:
+        """Analytics over facts staged from landed rows in the same job.
+
+        Each staged fact is checkpointed on first use, so the analytics that
+        read it several times (totals, rankings, latest dates) do not repeat
+        the scan, version choice and deduplication of the landed feed.
+        """
         star: StarSchema = build_staging_tables(Feeds(spark, tables_dir), params)
-        return cls(star.tables, star.params)
+        return cls(star.tables, star.params, materialize=True)
 
     @classmethod
     def from_saved(cls, spark: SparkSession, staging_dir: str) -> FundAnalytics:
         return cls({n: read_saved(spark, staging_dir, n) for n in FACTS + DIMENSIONS})
 
     # ---- staged inputs ----
+    def _fact(self, name: str) -> DataFrame:
+        if self.materialize and name not in self._materialized:
+            # Reliable checkpoint in spark.checkpoint.dir: survives lost
+            # executors and cuts the lineage back to the landed rows.
+            self.tables[name] = self.tables[name].checkpoint(eager=True)
+            self._materialized.add(name)
+        return self.tables[name]
+
     @property
     def daily(self) -> DataFrame:
-        return self.tables["fato_cota_diaria"]
+        return self._fact("fato_cota_diaria")
 
     @property
     def holdings_fact(self) -> DataFrame:
-        return self.tables["fato_carteira_mensal"]
+        return self._fact("fato_carteira_mensal")
 
     @property
     def holders(self) -> DataFrame:
-        return self.tables["fato_cotistas_mensal"]
+        return self._fact("fato_cotistas_mensal")
 
     @property
     def dim_fundo(self) -> DataFrame:
