@@ -452,3 +452,263 @@ REFERENCE_SQL: dict[str, str] = {
     "issuer_exposure": ISSUER_EXPOSURE_SQL,
     "allocation_timeline": ALLOCATION_TIMELINE_SQL,
 }
+
+
+# ---- first landings (incremental staging) ------------------------------------------------
+
+
+def first_landing(table: str, member: bool = False) -> str:
+    key = "source_file, member, line_no, landed_at" if member else "source_file, line_no, landed_at"
+    return f"""(SELECT DISTINCT ON ({key}) t.* FROM {table} t
+  JOIN (SELECT source_file AS sf, min(landed_at) AS mn FROM {table} GROUP BY source_file) v
+    ON t.source_file = v.sf AND t.landed_at = v.mn)"""
+
+
+TRUNCATED_FIRST = """(SELECT file_name FROM (
+    SELECT file_name, bytes_received, content_length,
+           row_number() OVER (PARTITION BY file_name ORDER BY fetched_at, fetch_id) AS n
+    FROM download_log WHERE http_status = 200) WHERE n = 1 AND bytes_received < content_length)"""
+
+STREAM_DAILY_REPORTS_SQL = f"""
+SELECT {digits(resolved_id())} AS cnpj, {iso('DT_COMPTC')} AS data_cotacao,
+       {plain('VL_TOTAL')} AS valor_total, {plain('VL_QUOTA')} AS valor_cota,
+       {plain('VL_PATRIM_LIQ')} AS patrimonio_liquido, {plain('CAPTC_DIA')} AS captacoes,
+       {plain('RESG_DIA')} AS resgates, coalesce({to_long(plain('NR_COTST'))}, 0) AS numero_cotistas,
+       'CVM' AS fonte, TP_FUNDO, ID_SUBCLASSE, source_file, line_no
+FROM {first_landing('daily_reports')}
+"""
+
+STREAM_CDA_POSITIONS_SQL = f"""
+SELECT source_file, cnpj, data_referencia, tipo_ativo, emissor, isin, {money_sum('valor_mercado')} AS valor_mercado, 'CVM' AS fonte
+FROM (
+  SELECT source_file, {digits(resolved_id())} AS cnpj, {iso('DT_COMPTC')} AS data_referencia,
+         coalesce(nullif(TP_ATIVO, ''), nullif(TP_APLIC, '')) AS tipo_ativo,
+         coalesce(nullif(EMISSOR, ''), nullif(DS_ATIVO, ''), nullif(DS_ATIVO_EXTERIOR, ''),
+                  nullif(NM_FUNDO_CLASSE_SUBCLASSE_COTA, ''), nullif(EMISSOR_LIGADO, '')) AS emissor,
+         coalesce(nullif(CD_ISIN, ''), nullif(CD_ATIVO, ''), nullif(CD_ATIVO_BV_MERC, '')) AS isin,
+         {comma('VL_MERC_POS_FINAL')} AS valor_mercado
+  FROM {first_landing('cda_positions', member=True)}
+  WHERE source_file NOT IN {TRUNCATED_FIRST}
+) WHERE cnpj <> '' AND data_referencia IS NOT NULL AND valor_mercado > 0
+GROUP BY ALL
+"""
+
+STREAM_HOLDER_PROFILES_SQL = f"""
+SELECT cnpj, data_referencia, sum(total)::BIGINT AS numero_cotistas FROM (
+  SELECT {digits(resolved_id())} AS cnpj, {iso('DT_COMPTC')} AS data_referencia,
+         try_cast(round_even(PROFILE_TOTAL, 0) AS BIGINT) AS total
+  FROM {first_landing('holder_profiles')} WHERE source_file NOT IN {TRUNCATED_FIRST}
+) WHERE cnpj <> '' AND data_referencia IS NOT NULL
+GROUP BY ALL
+""".replace("PROFILE_TOTAL", f"(0.0 + {PROFILE_TOTAL})")
+
+STREAM_EXCHANGE_QUOTES_SQL = INGEST_EXCHANGE_QUOTES_SQL
+READ_FUND_DOCUMENTS_SQL = DAILY_SERIES_SQL
+
+# ---- saved tables ---------------------------------------------------------------------------
+
+_DIM_COUNTS = """
+SELECT 'dim_fundo', count(*) FROM dim_fundo
+UNION ALL SELECT 'dim_gestora', count(DISTINCT gestora) FROM fund_registry WHERE gestora IS NOT NULL AND gestora <> ''
+UNION ALL SELECT 'dim_categoria_cvm', count(DISTINCT categoria_cvm) FROM fund_registry
+  WHERE categoria_cvm IS NOT NULL AND categoria_cvm <> ''
+UNION ALL SELECT 'dim_classe_anbima', count(DISTINCT classe_anbima) FROM fund_registry
+  WHERE classe_anbima IS NOT NULL AND classe_anbima <> ''"""
+
+STAGED_COUNTS = f"""SELECT * FROM (
+SELECT 'fato_cota_diaria' AS table_name, count(*) AS rows FROM staged_daily
+UNION ALL SELECT 'fato_carteira_mensal', count(*) FROM staged_holdings
+UNION ALL SELECT 'fato_cotistas_mensal', count(*) FROM staged_holders
+UNION ALL {_DIM_COUNTS.strip()}
+)"""
+
+BUILD_STAGING_TABLES_SQL = with_base(f"SELECT table_name, rows::BIGINT AS rows FROM ({STAGED_COUNTS})")
+SAVE_TABLES_CSV_SQL = BUILD_STAGING_TABLES_SQL
+
+BUILD_STAR_SCHEMA_SQL = with_base(
+    f"""SELECT table_name, rows::BIGINT AS rows FROM (
+SELECT 'fato_cota_diaria' AS table_name, count(*) AS rows FROM daily_typed d, log_window w
+  WHERE d.ref_month BETWEEN w.first_month AND w.last_month AND d.cnpj IN (SELECT cnpj FROM registry_ids)
+UNION ALL SELECT 'fato_carteira_mensal', count(*) FROM mp_typed, log_window w
+  WHERE (SELECT yes FROM primary_used) AND {file_month()} BETWEEN w.first_month AND w.last_month
+    AND cnpj IN (SELECT cnpj FROM registry_ids)
+UNION ALL SELECT 'fato_cotistas_mensal', count(*) FROM mh_typed, log_window w
+  WHERE (SELECT yes FROM primary_used) AND {file_month()} BETWEEN w.first_month AND w.last_month
+    AND cnpj IN (SELECT cnpj FROM registry_ids)
+UNION ALL {_DIM_COUNTS.strip()}
+)"""
+)
+
+PUBLISH_SAVED_TABLES_SQL = with_base(
+    f"""SELECT 'staging' AS layer, table_name, rows::BIGINT AS rows FROM ({STAGED_COUNTS})
+UNION ALL
+SELECT 'curated', 'curated_cotas_por_' || CASE dimension WHEN 'categoria_cvm' THEN 'categoria' ELSE dimension END,
+       count(*)::BIGINT FROM ({STACKED_ROLLUPS}) GROUP BY dimension"""
+)
+
+EXPORT_FUND_INDEX_SQL = with_base(
+    """SELECT f.position, f.cnpj, f.nome, f.categoria_cvm, f.gestora, f.classe_anbima, f.grupo_looker,
+       'funds/' || f.cnpj || '.json' AS dataset_path,
+       coalesce(d.n, 0)::BIGINT AS daily_records, coalesce(h.n, 0)::BIGINT AS cotistas_records,
+       coalesce(t.n, 0) > 0 AS has_carteira
+FROM dim_fundo f
+LEFT JOIN (SELECT cnpj, count(*) AS n FROM daily_series GROUP BY cnpj) d ON f.cnpj = d.cnpj
+LEFT JOIN (SELECT cnpj, count(*) AS n FROM holders_series GROUP BY cnpj) h ON f.cnpj = h.cnpj
+LEFT JOIN (SELECT cnpj, count(*) AS n FROM by_type GROUP BY cnpj) t ON f.cnpj = t.cnpj"""
+)
+
+# ---- window reports ----------------------------------------------------------------------
+
+FILE_LOAD_REPORT_SQL = with_base(
+    f""", expected AS (
+  SELECT (w.last_month - to_months(i))::DATE AS ref_month, f.feed, f.prefix || strftime((w.last_month - to_months(i))::DATE, '%Y%m') || f.suffix AS file_name
+  FROM log_window w, range(0, (date_diff('month', w.first_month, w.last_month) + 1)::BIGINT) r(i),
+       (VALUES ('daily', 'inf_diario_fi_', '.zip'), ('mensal', 'inf_mensal_fi_', '.zip'),
+               ('cda', 'cda_fi_', '.zip'), ('perfil', 'perfil_mensal_fi_', '.csv')) f(feed, prefix, suffix)
+),
+fetch_status AS (
+  SELECT file_name, CASE WHEN bytes_received < content_length THEN 'corrupt' ELSE 'ok' END AS status FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC, fetch_id DESC) AS n
+    FROM download_log WHERE http_status = 200) WHERE n = 1
+),
+counts AS (
+  SELECT 'daily' AS feed, source_file, count(*) AS n FROM {current('daily_reports')} GROUP BY ALL
+  UNION ALL SELECT 'mensal', source_file, count(*) FROM {current('monthly_positions')} GROUP BY ALL
+  UNION ALL SELECT 'mensal', source_file, count(*) FROM {current('monthly_holders')} GROUP BY ALL
+  UNION ALL SELECT 'cda', source_file, count(*) FROM {current('cda_positions', member=True)} GROUP BY ALL
+  UNION ALL SELECT 'cda', source_file, count(*) FROM {current('cda_net_assets', member=True)} GROUP BY ALL
+  UNION ALL SELECT 'perfil', source_file, count(*) FROM {current('holder_profiles')} GROUP BY ALL
+)
+SELECT e.ref_month, e.feed, e.file_name, coalesce(f.status, 'missing') AS status,
+       (CASE WHEN coalesce(f.status, 'missing') = 'ok'
+             THEN coalesce((SELECT sum(n) FROM counts c WHERE c.feed = e.feed AND c.source_file = e.file_name), 0)
+             ELSE 0 END)::BIGINT AS rows
+FROM expected e LEFT JOIN fetch_status f ON e.file_name = f.file_name""".replace(", expected AS (", "SELECT * FROM (WITH expected AS (", 1)
+    + ")"
+)
+
+MONTHLY_SOURCE_FALLBACK_SQL = with_base(
+    f""", fallback_months AS (
+  SELECT DISTINCT {file_month()} AS m FROM cda_consolidated WHERE cnpj IN (SELECT cnpj FROM registry_ids)
+  UNION SELECT DISTINCT {file_month()} FROM profile_rows WHERE cnpj IN (SELECT cnpj FROM registry_ids)
+),
+candidates AS (
+  SELECT s, (w.first_month - to_months(s))::DATE AS f, (w.last_month - to_months(s))::DATE AS l
+  FROM log_window w, (VALUES (3), (4), (5), (6)) v(s)
+),
+chosen AS (
+  SELECT min(s) AS s FROM candidates c WHERE EXISTS (SELECT 1 FROM fallback_months WHERE m BETWEEN c.f AND c.l)
+)
+SELECT CASE WHEN p.yes THEN 'primary' WHEN ch.s IS NOT NULL THEN 'fallback' ELSE 'none' END AS source,
+       CASE WHEN p.yes THEN 0 ELSE ch.s END::INTEGER AS chosen_skip,
+       CASE WHEN p.yes THEN w.first_month WHEN ch.s IS NOT NULL THEN (w.first_month - to_months(ch.s))::DATE END AS first_month,
+       CASE WHEN p.yes THEN w.last_month WHEN ch.s IS NOT NULL THEN (w.last_month - to_months(ch.s))::DATE END AS last_month
+FROM primary_used p, chosen ch, log_window w""".replace(", fallback_months AS (", "SELECT * FROM (WITH fallback_months AS (", 1)
+    + ")"
+)
+
+# ---- holdings dashboards -------------------------------------------------------------------
+
+RANKED_COMPOSITION_SQL = with_base(
+    f"""SELECT cnpj, data, rank::INTEGER AS rank, tipo_ativo, emissor, isin, valor_mercado, percentual,
+       {rnd('percentual', 2)} AS chart_percentual FROM (
+  SELECT a.*, row_number() OVER (PARTITION BY a.cnpj ORDER BY valor_mercado DESC, tipo_ativo ASC NULLS LAST,
+                                 emissor ASC NULLS LAST, isin ASC NULLS LAST) AS rank
+  FROM by_asset a JOIN (
+    SELECT cnpj, coalesce(max(CASE WHEN data = (SELECT min(data) FROM by_asset) THEN data END), max(data)) AS d
+    FROM by_asset GROUP BY cnpj) c ON a.cnpj = c.cnpj AND a.data = c.d)"""
+)
+
+
+def _asset_label() -> str:
+    issuer = "CASE WHEN emissor IS NOT NULL AND emissor <> '' THEN emissor ELSE 'Sem emissor' END"
+    suffix = "CASE WHEN isin IS NOT NULL AND isin <> '' THEN ' (' || isin || ')' ELSE '' END"
+    return f"({issuer} || {suffix})"
+
+
+ASSET_WEIGHT_TOTALS_SQL = with_base(
+    f"""SELECT cnpj, asset_key, arg_min(label, ord) AS label, sum(percentual::DECIMAL(38,4))::DOUBLE AS score FROM (
+  SELECT cnpj, percentual, {_asset_label()} AS label,
+         CASE WHEN isin IS NOT NULL AND isin <> '' THEN isin ELSE {_asset_label()} END AS asset_key,
+         row_number() OVER (PARTITION BY cnpj ORDER BY data, tipo_ativo NULLS LAST, emissor NULLS LAST, isin NULLS LAST) AS ord
+  FROM by_asset) GROUP BY cnpj, asset_key"""
+)
+
+TOP_ASSETS_HISTORY_SQL = with_base(
+    f""", assets AS (
+  SELECT cnpj, data, percentual,
+         CASE WHEN isin IS NOT NULL AND isin <> '' THEN isin ELSE {_asset_label()} END AS asset_key,
+         {_asset_label()} AS label,
+         row_number() OVER (PARTITION BY cnpj ORDER BY data, tipo_ativo NULLS LAST, emissor NULLS LAST, isin NULLS LAST) AS ord
+  FROM by_asset
+),
+scores AS (
+  SELECT cnpj, asset_key, arg_min(label, ord) AS label, sum(percentual::DECIMAL(38,4))::DOUBLE AS score FROM assets GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cnpj ORDER BY score DESC, asset_key) AS rk,
+         count(*) OVER (PARTITION BY cnpj) AS n_assets FROM scores
+),
+series AS (
+  SELECT DISTINCT cnpj, CASE WHEN rk <= 8 THEN label ELSE 'Outros' END AS serie FROM ranked WHERE rk <= 8 OR n_assets > 8
+),
+sums AS (
+  SELECT a.cnpj, a.data, CASE WHEN r.rk <= 8 THEN r.label ELSE 'Outros' END AS serie,
+         sum(a.percentual::DECIMAL(38,4))::DOUBLE AS p
+  FROM assets a JOIN ranked r ON a.cnpj = r.cnpj AND a.asset_key = r.asset_key GROUP BY ALL
+)
+SELECT d.cnpj, d.data, s.serie, coalesce(x.p, 0.0) AS percentual
+FROM (SELECT DISTINCT cnpj, data FROM assets) d JOIN series s ON d.cnpj = s.cnpj
+LEFT JOIN sums x ON x.cnpj = d.cnpj AND x.data = d.data AND x.serie = s.serie""".replace(", assets AS (", "SELECT * FROM (WITH assets AS (", 1)
+    + ")"
+)
+
+APPROX_DISTINCT_FUNDS_PER_ISSUER_SQL = with_base(
+    "SELECT emissor, count(DISTINCT cnpj)::DOUBLE AS funds_estimate FROM staged_holdings WHERE emissor IS NOT NULL GROUP BY emissor"
+)
+
+REFRESH_RECENT_MONTHS_SQL = f"""
+WITH log_window AS (
+  SELECT strptime(max(ref_month), '%Y%m')::DATE - INTERVAL 23 MONTH AS first_month, strptime(max(ref_month), '%Y%m')::DATE AS last_month
+  FROM download_log
+),
+first_load AS (SELECT * FROM daily_reports WHERE landed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+versions AS (SELECT source_file AS sf, max(landed_at) AS mx FROM first_load GROUP BY source_file),
+first_rows AS (
+  SELECT DISTINCT ON (source_file, line_no, landed_at) t.* FROM first_load t JOIN versions v ON t.source_file = v.sf AND t.landed_at = v.mx
+),
+refreshed AS (SELECT * FROM {current('daily_reports')}),
+stored AS (
+  SELECT * FROM first_rows, log_window w WHERE NOT ({file_month()} BETWEEN w.first_month AND w.last_month)
+  UNION ALL
+  SELECT * FROM refreshed, log_window w WHERE {file_month()} BETWEEN w.first_month AND w.last_month
+)
+SELECT {digits(resolved_id())} AS cnpj, {iso('DT_COMPTC')} AS data_cotacao,
+       {plain('VL_TOTAL')} AS valor_total, {plain('VL_QUOTA')} AS valor_cota,
+       {plain('VL_PATRIM_LIQ')} AS patrimonio_liquido, {plain('CAPTC_DIA')} AS captacoes,
+       {plain('RESG_DIA')} AS resgates, coalesce({to_long(plain('NR_COTST'))}, 0) AS numero_cotistas,
+       'CVM' AS fonte, TP_FUNDO, ID_SUBCLASSE, source_file, line_no, {file_month()} AS ref_month
+FROM stored
+"""
+
+REFERENCE_SQL.update(
+    {
+        "stream_daily_reports": STREAM_DAILY_REPORTS_SQL,
+        "stream_cda_positions": STREAM_CDA_POSITIONS_SQL,
+        "stream_holder_profiles": STREAM_HOLDER_PROFILES_SQL,
+        "stream_exchange_quotes": STREAM_EXCHANGE_QUOTES_SQL,
+        "read_fund_documents": READ_FUND_DOCUMENTS_SQL,
+        "build_staging_tables": BUILD_STAGING_TABLES_SQL,
+        "save_tables_csv": SAVE_TABLES_CSV_SQL,
+        "build_star_schema": BUILD_STAR_SCHEMA_SQL,
+        "publish_saved_tables": PUBLISH_SAVED_TABLES_SQL,
+        "export_fund_index": EXPORT_FUND_INDEX_SQL,
+        "file_load_report": FILE_LOAD_REPORT_SQL,
+        "monthly_source_fallback": MONTHLY_SOURCE_FALLBACK_SQL,
+        "ranked_composition": RANKED_COMPOSITION_SQL,
+        "asset_weight_totals": ASSET_WEIGHT_TOTALS_SQL,
+        "top_assets_history": TOP_ASSETS_HISTORY_SQL,
+        "approx_distinct_funds_per_issuer": APPROX_DISTINCT_FUNDS_PER_ISSUER_SQL,
+        "refresh_recent_months": REFRESH_RECENT_MONTHS_SQL,
+    }
+)
