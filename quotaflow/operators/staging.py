@@ -114,6 +114,10 @@ def monthly_holders_fact(rows: DataFrame) -> DataFrame:
     ))
 
 
+POSITION_KEYS = ["source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin"]
+NET_ASSET_KEYS = ["source_file", "cnpj", "data_referencia"]
+
+
 def row_id_columns(rows: DataFrame) -> list[str]:
     """Columns that identify a landed row within one landing of a file."""
     return [c for c in ("source_file", "member", "line_no") if c in rows.columns]
@@ -125,7 +129,7 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     return keyed.filter((F.col("cnpj") != "") & F.col("data_referencia").isNotNull())
 
 
-def cda_position_rows(rows: DataFrame) -> DataFrame:
+def cda_position_rows(rows: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Positive positions of the holdings filing, one per landed row.
 
     Type, issuer and asset code are the first non-empty of their candidate
@@ -142,10 +146,10 @@ def cda_position_rows(rows: DataFrame) -> DataFrame:
         first_non_empty(*CDA_CODE_COLUMNS).alias("isin"),
         comma_decimal("VL_MERC_POS_FINAL").alias("valor_mercado"),
     )
-    return dedupe(keyed.filter(F.col("valor_mercado") > 0))
-
-
-POSITION_KEYS = ["source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin"]
+    positive = keyed.filter(F.col("valor_mercado") > 0)
+    if cluster_by:
+        positive = positive.repartition(*cluster_by)
+    return dedupe(positive)
 
 
 def consolidate_positions(position_rows: DataFrame) -> DataFrame:
@@ -162,8 +166,14 @@ def consolidate_positions(position_rows: DataFrame) -> DataFrame:
 
 
 def cda_positions_fact(rows: DataFrame) -> DataFrame:
-    """Positive holdings of the holdings filing, consolidated per archive."""
-    return consolidate_positions(cda_position_rows(rows))
+    """Positive holdings of the holdings filing, consolidated per archive.
+
+    Rows are shuffled once, by the consolidation keys: that partitioning also
+    clusters identical copies, so removing copies and summing run in the same
+    stage. The keys include issuer and asset code, so a fund with many
+    positions is spread over many tasks.
+    """
+    return consolidate_positions(cda_position_rows(rows, cluster_by=POSITION_KEYS))
 
 
 def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
@@ -175,14 +185,15 @@ def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
     keyed = keyed_rows(rows).select(
         *row_id_columns(rows), "cnpj", "data_referencia", comma_decimal("VL_PATRIM_LIQ").alias("patrimonio_liquido")
     )
+    # One shuffle by the grouping keys serves both the copy removal and the sum.
     return (
-        dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()))
-        .groupBy("source_file", "cnpj", "data_referencia")
+        dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()).repartition(*NET_ASSET_KEYS))
+        .groupBy(*NET_ASSET_KEYS)
         .agg(exact_sum("patrimonio_liquido", MONEY_SCALE).alias("patrimonio_liquido"))
     )
 
 
-def profile_holder_rows(rows: DataFrame, keep_ids: bool = False) -> DataFrame:
+def profile_holder_rows(rows: DataFrame, keep_ids: bool = False, cluster_by: list[str] | None = None) -> DataFrame:
     """One holder total per profile row: every count column summed, rounded half to even.
 
     Invalid or empty counts add 0. Columns: ``source_file, cnpj, data_referencia,
@@ -195,6 +206,8 @@ def profile_holder_rows(rows: DataFrame, keep_ids: bool = False) -> DataFrame:
     typed = keyed_rows(rows).select(
         *row_id_columns(rows), "cnpj", "data_referencia", truncate_to_long(F.rint(total)).alias("numero_cotistas")
     )
+    if cluster_by:
+        typed = typed.repartition(*cluster_by)
     if keep_ids:
         return dedupe(typed)
     return dedupe(typed).drop(*[c for c in ("member", "line_no") if c in typed.columns])
@@ -203,7 +216,7 @@ def profile_holder_rows(rows: DataFrame, keep_ids: bool = False) -> DataFrame:
 def holder_counts(rows: DataFrame) -> DataFrame:
     """Holder totals per fund and month, summed across profile files."""
     return (
-        profile_holder_rows(rows)
+        profile_holder_rows(rows, cluster_by=["cnpj", "data_referencia"])
         .groupBy("cnpj", "data_referencia")
         .agg(F.sum("numero_cotistas").alias("numero_cotistas"))
     )

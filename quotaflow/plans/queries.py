@@ -450,8 +450,9 @@ def run_monthly_refresh(
 # ---- incremental jobs -----------------------------------------------------------------
 
 
-def _stream_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return output_folder(spark, tables_dir, None, f"streams/{name}")
+def _stream_folder(spark: SparkSession, landing_dir: str, name: str) -> str:
+    """Staged rows, file register and checkpoint of one stream over one landing folder."""
+    return f"{run_folder(spark, 'stream', landing_dir)}/streams/{name}"
 
 
 def _truncated_on_first_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,7 +465,7 @@ def daily_stream_spec() -> StreamSpec:
 
 def stream_daily_reports(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Stage daily report files as they land, each path once at its first landing."""
-    out = _stream_folder(spark, tables_dir, "daily_reports")
+    out = _stream_folder(spark, landing_dir or tables_dir, "daily_reports")
     run_stream(spark, landing_dir or tables_dir, "daily_reports*.parquet", daily_stream_spec(), out)
     return staged_rows(spark, out).drop("ref_month")
 
@@ -481,7 +482,7 @@ def stream_cda_positions(spark: SparkSession, tables_dir: str, landing_dir: str
 
     An archive whose first successful fetch was short is skipped whole.
     """
-    out = _stream_folder(spark, tables_dir, "cda_positions")
+    out = _stream_folder(spark, landing_dir or tables_dir, "cda_positions")
     spec = cda_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
     run_stream(spark, landing_dir or tables_dir, "cda_positions*.parquet", spec, out)
     return staging.consolidate_positions(staged_rows(spark, out)).select(
@@ -498,7 +499,7 @@ def profile_stream_spec(truncated: DataFrame) -> StreamSpec:
 
 def stream_holder_profiles(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Stage shareholder profile files as they land; holder totals per fund and month."""
-    out = _stream_folder(spark, tables_dir, "holder_profiles")
+    out = _stream_folder(spark, landing_dir or tables_dir, "holder_profiles")
     spec = profile_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
     run_stream(spark, landing_dir or tables_dir, "holder_profiles*.parquet", spec, out)
     return (
@@ -516,7 +517,7 @@ def exchange_stream_spec() -> StreamSpec:
 
 def stream_exchange_quotes(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Stage exchange workbook rows as workbooks land, each row once."""
-    out = _stream_folder(spark, tables_dir, "exchange_quotes")
+    out = _stream_folder(spark, landing_dir or tables_dir, "exchange_quotes")
     run_stream(spark, landing_dir or tables_dir, "exchange_quotes*.parquet", exchange_stream_spec(), out)
     return staged_rows(spark, out)
 
