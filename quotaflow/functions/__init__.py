@@ -10,6 +10,7 @@ from quotaflow.functions.dates import (
     file_month,
     iso_date,
     month_start,
+    parse_date_formats,
 )
 from quotaflow.functions.display import (
     asset_key,
@@ -51,6 +52,7 @@ __all__ = [
     "iso_date",
     "month_start",
     "non_empty",
+    "parse_date_formats",
     "plain_number",
     "resolved_id_text",
     "round_half_even",

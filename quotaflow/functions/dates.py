@@ -45,6 +45,21 @@ def dayfirst_or_iso_date(c: Column | str) -> Column:
     )
 
 
+def parse_date_formats(c: Column | str, formats: list[str], strict: bool = False) -> Column:
+    """Date in the first of ``formats`` (Spark datetime patterns) that parses the text.
+
+    Null when none matches; with ``strict`` a non-null text that matches no
+    format fails the job instead.
+    """
+    t = _col(c)
+    parsed = F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    if strict:
+        return F.when(t.isNull() | parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit("no date format matches: "), t)).cast("date")
+        )
+    return parsed
+
+
 def file_month(source_file: Column | str) -> Column:
     """First day of the ``YYYYMM`` month written in a regulator file name.
 

@@ -114,3 +114,18 @@ def test_display_formats(spark):
     assert one(spark, format_percent, 12.5, "double") == "12,5%"
     assert one(spark, format_percent, 3.0, "double") == "3%"
     assert one(spark, format_percent, 1234.567, "double") == "1.234,57%"
+
+
+def test_first_matching_date_format(spark):
+    from quotaflow.functions import parse_date_formats
+
+    got = one(spark, lambda c: parse_date_formats(c, ["dd/MM/yyyy", "yyyy-MM-dd"]), "2023-05-01")
+    assert got == dt.date(2023, 5, 1)
+    assert one(spark, lambda c: parse_date_formats(c, ["dd/MM/yyyy"]), "x") is None
+
+
+def test_strict_date_parsing_fails_on_unknown_format(spark):
+    from quotaflow.functions import parse_date_formats
+
+    with pytest.raises(Exception, match="no date format matches"):
+        one(spark, lambda c: parse_date_formats(c, ["dd/MM/yyyy"], strict=True), "2023/05/01")

@@ -152,3 +152,24 @@ def test_workbooks_with_either_header_pair(spark, scratch):
         2,
     )
     assert rows.filter(F.col("cnpj_do_fundo").isNotNull()).count() == 1
+
+
+def test_file_feeds_give_the_daily_fact_of_the_landed_rows(spark, sf0001, scratch):
+    from quotaflow.plans.star_schema import ingest_daily
+    from quotaflow.sources.files import FileFeeds
+
+    rows = current_version(Feeds(spark, sf0001).daily_reports).orderBy("source_file", "line_no").collect()
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(r["source_file"], []).append(r)
+    for name, file_rows in by_file.items():
+        body = [[r[c] for c in DAILY_CELLS] for r in file_rows]
+        write_zip(Path(scratch) / name, {name.replace(".zip", ".csv"): csv_text(DAILY_CELLS, body).encode("utf-8")})
+    from_files = ingest_daily(FileFeeds(spark, sf0001, landing_dir=scratch)).drop("line_no")
+    from_rows = ingest_daily(Feeds(spark, sf0001)).drop("line_no")
+
+    def bag(df):
+        # Empty cells come back from text as '' where the landed rows hold null.
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+
+    assert bag(from_files) == bag(from_rows)
