@@ -24,25 +24,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a plain number may contain; anything else (NaN, Infinity, '1d',
+# hexadecimal, thousands separators) rules the text out before casting.
+PLAIN_NUMBER_CHARS = "0123456789+-.eE"
+
+
+def _number_or_null(t: Column) -> Column:
+    """Cast already-trimmed text made only of number characters; malformed text is null.
+
+    Equivalent to matching ``PLAIN_NUMBER_PATTERN`` and casting, but a
+    character check is cheaper than a regular expression, and ``try_cast``
+    rejects what remains (``1.2.3``, ``+-1``, ``e5``, '').
+    """
+    return F.when(F.translate(t, PLAIN_NUMBER_CHARS, "") == "", t.try_cast("double"))
+
+
 def plain_number(c: Column | str) -> Column:
     """Trimmed plain dot-decimal text as a double; anything else is null.
 
     ``1e3`` is 1000.0; ``1,5``, ``NaN``, ``1d`` and blanks are null.
     """
-    t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_NUMBER_PATTERN), t.try_cast("double"))
+    return _number_or_null(F.trim(_col(c)))
 
 
 def comma_decimal(c: Column | str) -> Column:
     """Brazilian-style number text as a double.
 
     Trimmed; if it contains a comma, dots are thousands separators and are
-    removed, and the comma becomes the decimal point. ``1.234,56`` is 1234.56,
-    ``1.234`` is 1.234, ``1,234.56`` is 1.23456; blank or junk is null.
+    removed, and the comma becomes the decimal point (one ``translate`` does
+    both). ``1.234,56`` is 1234.56, ``1.234`` is 1.234, ``1,234.56`` is
+    1.23456; blank or junk is null.
     """
     t = F.trim(_col(c))
-    swapped = F.when(t.contains(","), F.translate(F.regexp_replace(t, r"\.", ""), ",", ".")).otherwise(t)
-    return plain_number(swapped)
+    return _number_or_null(F.when(t.contains(","), F.translate(t, ",.", ".")).otherwise(t))
 
 
 def round_half_even(c: Column | str, n: int) -> Column:

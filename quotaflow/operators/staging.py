@@ -60,12 +60,12 @@ def _ref_month(rows: DataFrame) -> F.Column:
 def daily_fact(rows: DataFrame) -> DataFrame:
     """Typed daily NAV report rows, one per input row, nothing filtered.
 
-    ``rows`` are one landing per file (identical copies are removed here).
-    Measures are plain dot-decimal numbers (comma decimals, NaN and blanks are
+    ``rows`` are one landing per file with copies removed (see
+    :func:`quotaflow.sources.landed.dedupe_rows`). Measures are plain dot-decimal numbers (comma decimals, NaN and blanks are
     null); the holder count is truncated and null becomes 0. ``ref_month`` is the
     month of the source file, used to partition the staged table.
     """
-    return dedupe(rows.select(
+    return rows.select(
         fund_id(rows).alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_cotacao"),
         *[plain_number(src).alias(dst) for src, dst in DAILY_MEASURES],
@@ -76,15 +76,16 @@ def daily_fact(rows: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         _ref_month(rows).alias("ref_month"),
-    ))
+    )
 
 
 def monthly_positions_fact(rows: DataFrame) -> DataFrame:
     """Typed rows of the primary monthly feed's portfolio member.
 
     Zero and negative values are kept here; cleaning happens when staging.
+    ``rows`` have copies removed already.
     """
-    return dedupe(rows.select(
+    return rows.select(
         digits("CNPJ_FUNDO").alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_referencia"),
         F.when(F.col("TP_ATIVO").isNotNull() & (F.col("TP_ATIVO") != ""), F.col("TP_ATIVO"))
@@ -97,12 +98,15 @@ def monthly_positions_fact(rows: DataFrame) -> DataFrame:
         F.lit(SOURCE_CVM).alias("fonte"),
         "source_file",
         "line_no",
-    ))
+    )
 
 
 def monthly_holders_fact(rows: DataFrame) -> DataFrame:
-    """Typed rows of the primary monthly feed's shareholder member, one per holder class."""
-    return dedupe(rows.select(
+    """Typed rows of the primary monthly feed's shareholder member, one per holder class.
+
+    ``rows`` have copies removed already.
+    """
+    return rows.select(
         digits("CNPJ_FUNDO").alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_referencia"),
         F.coalesce(truncate_to_long(plain_number("QT_COTISTAS")), F.lit(0).cast("long")).alias("numero_cotistas"),
@@ -111,7 +115,7 @@ def monthly_holders_fact(rows: DataFrame) -> DataFrame:
         F.lit(SOURCE_CVM).alias("fonte"),
         "source_file",
         "line_no",
-    ))
+    )
 
 
 POSITION_KEYS = ["source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin"]
@@ -147,9 +151,7 @@ def cda_position_rows(rows: DataFrame, cluster_by: list[str] | None = None) -> D
         comma_decimal("VL_MERC_POS_FINAL").alias("valor_mercado"),
     )
     positive = keyed.filter(F.col("valor_mercado") > 0)
-    if cluster_by:
-        positive = positive.repartition(*cluster_by)
-    return dedupe(positive)
+    return dedupe(positive, cluster_by or ids)
 
 
 def consolidate_positions(position_rows: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
     )
     # One shuffle by the grouping keys serves both the copy removal and the sum.
     return (
-        dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()).repartition(*NET_ASSET_KEYS))
+        dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()), NET_ASSET_KEYS)
         .groupBy(*NET_ASSET_KEYS)
         .agg(exact_sum("patrimonio_liquido", MONEY_SCALE).alias("patrimonio_liquido"))
     )
@@ -206,11 +208,10 @@ def profile_holder_rows(rows: DataFrame, keep_ids: bool = False, cluster_by: lis
     typed = keyed_rows(rows).select(
         *row_id_columns(rows), "cnpj", "data_referencia", truncate_to_long(F.rint(total)).alias("numero_cotistas")
     )
-    if cluster_by:
-        typed = typed.repartition(*cluster_by)
+    deduped = dedupe(typed, cluster_by or row_id_columns(rows))
     if keep_ids:
-        return dedupe(typed)
-    return dedupe(typed).drop(*[c for c in ("member", "line_no") if c in typed.columns])
+        return deduped
+    return deduped.drop(*[c for c in ("member", "line_no") if c in typed.columns])
 
 
 def holder_counts(rows: DataFrame) -> DataFrame:
@@ -297,3 +298,13 @@ def registered_ids(registry: DataFrame) -> DataFrame:
 def watchlist_filter(fact: DataFrame, ids: DataFrame) -> DataFrame:
     """Keep fact rows of registered funds; a fund listed twice does not repeat rows."""
     return fact.join(ids, "cnpj", "left_semi")
+
+
+def registered_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Landed rows of registered funds, filtered before any shuffle.
+
+    The id is resolved from the raw headers only for the join, so rows of
+    unregistered funds never reach the deduplication shuffle.
+    """
+    keyed = rows.withColumn("_fund", fund_id(rows))
+    return keyed.join(ids.withColumnRenamed("cnpj", "_fund"), "_fund", "left_semi").drop("_fund")

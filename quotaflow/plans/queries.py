@@ -24,7 +24,7 @@ from quotaflow.plans.analytics import FundAnalytics
 from quotaflow.plans.params import RunParams
 from quotaflow.schemas import FATO_COTA_DIARIA, LANDED_SCHEMAS
 from quotaflow.session import run_folder
-from quotaflow.sources.landed import Feeds, drop_truncated, latest_rows, truncated_files
+from quotaflow.sources.landed import Feeds, dedupe_rows, drop_truncated, latest_rows, truncated_files
 from quotaflow.streaming import StreamSpec, refresh_months, run_stream, staged_rows
 from quotaflow.sources.manifest import expected_files, file_load_report as load_report, month_window
 
@@ -460,7 +460,10 @@ def _truncated_on_first_fetch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def daily_stream_spec() -> StreamSpec:
-    return StreamSpec(LANDED_SCHEMAS["daily_reports"], staging.daily_fact, ("source_file", "line_no"))
+    def transform(rows: DataFrame) -> DataFrame:
+        return staging.daily_fact(dedupe_rows(rows))
+
+    return StreamSpec(LANDED_SCHEMAS["daily_reports"], transform, ("source_file", "line_no"))
 
 
 def stream_daily_reports(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -546,8 +549,8 @@ def refresh_recent_months(
     out = out_dir or output_folder(spark, tables_dir, p, "refresh/fato_cota_diaria")
     raw = feeds.daily_reports
     first_rows = raw.filter(F.col("landed_at") <= F.lit(t0))
-    staging.daily_fact(latest_rows(first_rows)).write.mode("overwrite").partitionBy("ref_month").parquet(out)
+    staging.daily_fact(dedupe_rows(latest_rows(first_rows))).write.mode("overwrite").partitionBy("ref_month").parquet(out)
     later = raw if t1 is None else raw.filter(F.col("landed_at") <= F.lit(t1))
     first, last = p.window_bounds()
-    refresh_months(staging.daily_fact(latest_rows(later, first, last)), out)
+    refresh_months(staging.daily_fact(dedupe_rows(latest_rows(later, first, last))), out)
     return spark.read.schema(FATO_COTA_DIARIA).parquet(out).select(*FATO_COTA_DIARIA.fieldNames())

@@ -18,7 +18,7 @@ from quotaflow.functions import file_month, month_start
 from quotaflow.operators import staging
 from quotaflow.plans.params import FALLBACK_SKIPS, RunParams
 from quotaflow.schemas import FATO_CARTEIRA_MENSAL, FATO_COTA_DIARIA, FATO_COTISTAS_MENSAL, STAGING_SCHEMAS
-from quotaflow.sources.landed import Feeds, drop_truncated, truncated_files
+from quotaflow.sources.landed import Feeds, dedupe_rows, drop_truncated, truncated_files
 
 DECISION_SCHEMA = StructType(
     [
@@ -38,15 +38,15 @@ DIMENSIONS = ("dim_fundo", "dim_gestora", "dim_categoria_cvm", "dim_classe_anbim
 
 def ingest_daily(feeds: Feeds) -> DataFrame:
     """Typed daily fact of every file's current version."""
-    return staging.daily_fact(feeds.latest("daily_reports"))
+    return staging.daily_fact(dedupe_rows(feeds.latest("daily_reports")))
 
 
 def ingest_monthly_positions(feeds: Feeds) -> DataFrame:
-    return staging.monthly_positions_fact(feeds.latest("monthly_positions"))
+    return staging.monthly_positions_fact(dedupe_rows(feeds.latest("monthly_positions")))
 
 
 def ingest_monthly_holders(feeds: Feeds) -> DataFrame:
-    return staging.monthly_holders_fact(feeds.latest("monthly_holders"))
+    return staging.monthly_holders_fact(dedupe_rows(feeds.latest("monthly_holders")))
 
 
 def _cda_rows(feeds: Feeds, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
@@ -172,16 +172,16 @@ def build_star_schema(feeds: Feeds, params: RunParams) -> StarSchema:
     first, last = params.window_bounds()
     ids = staging.registered_ids(feeds.fund_registry)
 
-    daily = staging.watchlist_filter(staging.daily_fact(feeds.latest("daily_reports", first, last)), ids)
+    daily = staging.daily_fact(dedupe_rows(staging.registered_rows(feeds.latest("daily_reports", first, last), ids)))
 
     decision = monthly_source_decision(feeds, params)
     d = decision.first()
     if d["source"] == "primary":
-        pos = staging.monthly_positions_fact(feeds.latest("monthly_positions", first, last))
-        hold = staging.monthly_holders_fact(feeds.latest("monthly_holders", first, last))
+        pos = staging.monthly_positions_fact(dedupe_rows(staging.registered_rows(feeds.latest("monthly_positions", first, last), ids)))
+        hold = staging.monthly_holders_fact(dedupe_rows(staging.registered_rows(feeds.latest("monthly_holders", first, last), ids)))
     elif d["source"] == "fallback":
         f0, f1 = d["first_month"], d["last_month"]
-        pos = staging.cda_positions_fact(_cda_rows(feeds, "cda_positions", f0, f1))
+        pos = staging.cda_positions_fact(staging.registered_rows(_cda_rows(feeds, "cda_positions", f0, f1), ids))
         hold = ingest_holder_profiles(feeds, f0, f1)
     else:
         pos = _empty(spark, FATO_CARTEIRA_MENSAL)

@@ -4,6 +4,7 @@ from quotaflow.sources.landed import (
     Feeds,
     current_version,
     dedupe,
+    dedupe_rows,
     drop_truncated,
     first_landing,
     first_rows,
@@ -24,6 +25,7 @@ __all__ = [
     "Feeds",
     "current_version",
     "dedupe",
+    "dedupe_rows",
     "drop_truncated",
     "expected_files",
     "file_load_report",

@@ -61,25 +61,43 @@ def first_rows(df: DataFrame) -> DataFrame:
     return rows_of_versions(df, file_versions(df, False))
 
 
-def dedupe(df: DataFrame) -> DataFrame:
+def dedupe(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Remove identical copies within one landing.
 
     Rows equal in (source_file, [member,] line_no, landed_at) are identical
     copies, so once the columns that identify a row are kept a whole-row
-    distinct removes exactly them. It plans as a hash aggregate keyed on all
-    columns (no sort), after the map side has already typed and narrowed rows.
+    distinct removes exactly them. With ``key`` (the row-identifying columns,
+    or coarser grouping columns used next) rows are first shuffled by it: that
+    partitioning already clusters copies, so the distinct runs after the
+    shuffle only. A map-side partial distinct would hold every row in a hash
+    table and reduce almost nothing, since copies are rare.
     """
+    if key:
+        df = df.repartition(*key)
     return df.distinct()
 
 
+def _row_key(df: DataFrame) -> list[str]:
+    return [c for c in ("source_file", "member", "line_no") if c in df.columns]
+
+
+def dedupe_rows(rows: DataFrame) -> DataFrame:
+    """Remove copies from landed rows of one landing per file, shuffling by row key.
+
+    Used before typing row-level facts: parsing then runs after the shuffle,
+    spread over all tasks.
+    """
+    return dedupe(rows, _row_key(rows))
+
+
 def current_version(df: DataFrame) -> DataFrame:
     """Rows of each file's latest landing; identical copies counted once."""
-    return dedupe(latest_rows(df))
+    return dedupe_rows(latest_rows(df))
 
 
 def first_landing(df: DataFrame) -> DataFrame:
     """Rows of each file's earliest landing; identical copies counted once."""
-    return dedupe(first_rows(df))
+    return dedupe_rows(first_rows(df))
 
 
 def truncated_files(download_log: DataFrame, which: str = "latest") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.operators import staging
 from quotaflow.plans import queries
-from quotaflow.sources.landed import Feeds, drop_truncated, first_rows, truncated_files
+from quotaflow.sources.landed import Feeds, drop_truncated, first_landing, first_rows, truncated_files
 from quotaflow.streaming import run_stream, staged_rows
 from tests.compare import normalized
 
@@ -47,7 +47,7 @@ def test_daily_stream_matches_batch_with_restarts(spark, sf001, scratch):
     # A rerun with nothing new changes nothing.
     run_stream(spark, landing, "daily_reports*.parquet", spec, out)
     got = normalized(staged_rows(spark, out).drop("ref_month").collect())
-    want = normalized(staging.daily_fact(first_rows(raw)).drop("ref_month").collect())
+    want = normalized(staging.daily_fact(first_landing(raw)).drop("ref_month").collect())
     assert got == want
 
 
