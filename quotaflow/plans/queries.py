@@ -339,7 +339,7 @@ def export_fund_documents(
     publish.write_documents(a, out)
     back = spark.read.schema(
         "metadata struct<cnpj:string>, series struct<daily:array<string>, cotistas:array<string>, "
-        "carteira_por_tipo:array<string>, carteira_por_ativo:array<string>>, latest_holdings struct<total:double>"
+        "carteira_por_tipo:array<string>, carteira_por_ativo_datas:array<string>>, latest_holdings struct<total:double>"
     ).json(f"{out}/funds/*.json")
     return back.select(
         F.col("metadata.cnpj").alias("cnpj"),
@@ -347,7 +347,7 @@ def export_fund_documents(
         F.size("series.daily").cast("long").alias("daily_records"),
         F.size("series.cotistas").cast("long").alias("cotistas_records"),
         F.size("series.carteira_por_tipo").cast("long").alias("carteira_por_tipo_records"),
-        F.size("series.carteira_por_ativo").cast("long").alias("carteira_por_ativo_records"),
+        F.size("series.carteira_por_ativo_datas").cast("long").alias("carteira_por_ativo_documents"),
         F.col("latest_holdings.total").alias("latest_total"),
     )
 
