@@ -37,6 +37,37 @@ def _value_order() -> list[F.Column]:
     ]
 
 
+def distributed_rank(
+    df: DataFrame, group: str, order: list[Column], name: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """``row_number()`` within ``group`` by ``order``, without gathering a group in one task.
+
+    Rows are range-partitioned on (group, order) and sorted within partitions,
+    so a group with many rows is split over several partitions. Each row gets
+    its position inside its partition; a small aggregate (one row per group
+    and partition) gives how many rows of the group precede each partition.
+    The numbered rows are checkpointed once so both uses see the same
+    numbering. Without ``partitions`` adaptive execution sizes the range
+    partitions, so a large group spans as many as its size needs.
+    """
+    keys = [F.col(group).asc()] + order
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    numbered = (
+        spread
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    parts = numbered.groupBy(group, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # One row per group and partition it spans.
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = numbered.join(broadcast_if_small(offsets.select(group, "_pid", "_first", "_offset")), [group, "_pid"])
+    position = F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)
+    return ranked.withColumn(name, position.cast("int")).drop("_pid", "_mid", "_first", "_offset")
+
+
 def latest_dates(holdings: DataFrame) -> DataFrame:
     """Each fund's latest portfolio date (one row per fund)."""
     return holdings.groupBy("cnpj").agg(F.max("data_referencia").alias("data_referencia"))
@@ -154,15 +185,16 @@ def ranked_composition(snapshot: DataFrame, top: DataFrame) -> DataFrame:
     snapshot rows but with top holdings use those instead, in their order.
     """
     totals = snapshot.groupBy("cnpj").agg(exact_sum("valor_mercado", MONEY_SCALE).alias("_total"))
-    w = Window.partitionBy("cnpj").orderBy(*_value_order())
     finite = F.col("percentual").isNotNull() & ~F.isnan("percentual") & (F.abs("percentual") != float("inf"))
     share = F.when(finite, F.col("percentual")).otherwise(
         F.coalesce(F.try_divide(F.col("valor_mercado"), F.col("_total")) * F.lit(100.0), F.lit(0.0))
     )
-    ranked = snapshot.join(totals, "cnpj").select(
+    # The ranking has no limit, so it is distributed: one fund's snapshot may
+    # be a large share of all positions.
+    ranked = distributed_rank(snapshot, "cnpj", _value_order()).join(broadcast_if_small(totals), "cnpj").select(
         "cnpj",
         "data",
-        F.row_number().over(w).cast("int").alias("rank"),
+        "rank",
         "tipo_ativo",
         "emissor",
         "isin",
@@ -257,24 +289,20 @@ def top_assets_history(by_asset: DataFrame, start: dt.date | None = None, end: d
     """
     rows = rows_in_use(by_asset, start, end).withColumn("asset_key", asset_key("emissor", "isin"))
     scores = asset_weight_totals(by_asset, start, end)
-    # One row per fund and asset: already aggregated before the window.
+    # Only the top eight per fund are ranked; Spark applies the limit before
+    # the shuffle, so a fund with many assets never sorts them all in one task.
     w = Window.partitionBy("cnpj").orderBy(F.col("score").desc(), F.col("asset_key").asc())
-    ranked = scores.withColumn("_rank", F.row_number().over(w)).withColumn(
-        "_n_assets", F.count(F.lit(1)).over(Window.partitionBy("cnpj"))
-    )
-    series_of = ranked.select(
-        "cnpj",
-        "asset_key",
-        F.when(F.col("_rank") <= TOP_ASSETS, F.col("label")).otherwise(F.lit(OTHERS_SERIES)).alias("serie"),
-    )
+    top = scores.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= TOP_ASSETS)
+    top = top.select("cnpj", "asset_key", F.col("label").alias("serie"))
+    counts = scores.groupBy("cnpj").agg(F.count(F.lit(1)).alias("_n_assets"))
+    serie = F.coalesce(F.col("serie"), F.lit(OTHERS_SERIES))
     sums = (
-        rows.join(series_of, ["cnpj", "asset_key"])
-        .groupBy("cnpj", "data", "serie")
+        rows.join(top, ["cnpj", "asset_key"], "left")
+        .groupBy("cnpj", "data", serie.alias("serie"))
         .agg(F.sum(F.col("percentual").cast("decimal(38,4)")).cast("double").alias("p"))
     )
-    series = ranked.filter((F.col("_rank") <= TOP_ASSETS) | (F.col("_n_assets") > TOP_ASSETS)).select(
-        "cnpj", F.when(F.col("_rank") <= TOP_ASSETS, F.col("label")).otherwise(F.lit(OTHERS_SERIES)).alias("serie")
-    ).distinct()
+    others = counts.filter(F.col("_n_assets") > TOP_ASSETS).select("cnpj", F.lit(OTHERS_SERIES).alias("serie"))
+    series = top.select("cnpj", "serie").unionByName(others).distinct()
     dates = rows.select("cnpj", "data").distinct()
     # At most nine series per fund, so the grid is bounded by nine rows per date.
     grid = dates.join(series, "cnpj")

@@ -162,3 +162,23 @@ def test_fund_with_no_data_gets_zero_coverage(spark):
     empty_daily = spark.createDataFrame([], "cnpj string, data date")
     cov = series.fund_coverage(d, empty_daily, empty_daily, empty_daily).first()
     assert (cov["daily_records"], cov["cotistas_records"], cov["has_carteira"]) == (0, 0, False)
+
+
+def test_distributed_rank_equals_row_number_on_a_hot_group(spark):
+    from pyspark.sql.window import Window
+
+    # One made-up fund with most rows, several small ones, and tied values.
+    rows = [("hot", float(i % 997), f"E{i % 13}") for i in range(6000)]
+    rows += [(f"f{k}", float(j), "E") for k in range(20) for j in range(5)]
+    df = spark.createDataFrame(rows, "cnpj string, valor_mercado double, emissor string").repartition(8)
+    order = [F.col("valor_mercado").desc(), F.col("emissor").asc_nulls_last()]
+    got = holdings.distributed_rank(df, "cnpj", order, partitions=8)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("cnpj").orderBy(*order)))
+    key = ["cnpj", "rank"]
+    a = sorted((r["cnpj"], r["rank"], r["valor_mercado"], r["emissor"]) for r in got.select(*key, "valor_mercado", "emissor").collect())
+    b = sorted((r["cnpj"], r["rank"], r["valor_mercado"], r["emissor"]) for r in want.select(*key, "valor_mercado", "emissor").collect())
+    assert a == b
+    # The hot fund is split over several range partitions.
+    keys = [F.col("cnpj").asc()] + order
+    spread = df.repartitionByRange(8, *keys).filter(F.col("cnpj") == "hot").select(F.spark_partition_id().alias("p"))
+    assert spread.distinct().count() > 1
