@@ -303,3 +303,31 @@ __all__ = [
     "returns_with_category",
     "search_funds",
 ]
+
+
+def monthly_net_flows(daily: DataFrame, dim_fundo: DataFrame) -> DataFrame:
+    """Monthly inflows, redemptions and net flow per registered fund.
+
+    Uses the regulator's daily rows (exchange quotes carry no flows). Sums are
+    exact (decimal) and 0 when a month has no reported value; the month-end
+    net assets are those of the month's last row in return order. The
+    aggregation is partial on the map side, keyed by fund and month.
+    """
+    rows = registered(daily.filter(F.col("fonte") != SOURCE_EXCHANGE), dim_fundo)
+    order = F.struct(F.col("data_cotacao"), F.col("source_file"), F.col("line_no"))
+    money = "decimal(38,4)"
+    agg = rows.groupBy("cnpj", F.trunc("data_cotacao", "MM").alias("month")).agg(
+        F.coalesce(F.sum(F.col("captacoes").cast(money)), F.lit(0).cast(money)).alias("_in"),
+        F.coalesce(F.sum(F.col("resgates").cast(money)), F.lit(0).cast(money)).alias("_out"),
+        F.count(F.lit(1)).alias("dias"),
+        F.max_by("patrimonio_liquido", order).alias("patrimonio_liquido"),
+    )
+    return agg.select(
+        "cnpj",
+        "month",
+        F.col("_in").cast("double").alias("captacoes"),
+        F.col("_out").cast("double").alias("resgates"),
+        (F.col("_in") - F.col("_out")).cast("double").alias("captacao_liquida"),
+        "dias",
+        "patrimonio_liquido",
+    )

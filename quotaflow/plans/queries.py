@@ -554,3 +554,9 @@ def refresh_recent_months(
     first, last = p.window_bounds()
     refresh_months(staging.daily_fact(dedupe_rows(latest_rows(later, first, last))), out)
     return spark.read.schema(FATO_COTA_DIARIA).parquet(out).select(*FATO_COTA_DIARIA.fieldNames())
+
+
+def monthly_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly inflows, redemptions, net flow and month-end net assets per registered fund."""
+    a = _analytics(spark, tables_dir, None)
+    return series.monthly_net_flows(a.daily, a.dim_fundo)

@@ -103,11 +103,13 @@ exchange_typed AS (
 ),
 staged_daily AS (
   SELECT * FROM (
-    SELECT d.cnpj, d.data_cotacao, d.valor_cota, d.patrimonio_liquido, d.numero_cotistas, d.fonte, d.source_file, d.line_no
+    SELECT d.cnpj, d.data_cotacao, d.valor_cota, d.patrimonio_liquido, d.numero_cotistas, d.fonte, d.source_file, d.line_no,
+           d.captacoes, d.resgates
     FROM daily_typed d, log_window w
     WHERE d.ref_month BETWEEN w.first_month AND w.last_month AND d.cnpj IN (SELECT cnpj FROM registry_ids)
     UNION ALL
-    SELECT cnpj, data_cotacao, valor_cota, patrimonio_liquido, numero_cotistas, fonte, source_file, sheet_row FROM exchange_typed
+    SELECT cnpj, data_cotacao, valor_cota, patrimonio_liquido, numero_cotistas, fonte, source_file, sheet_row,
+           captacoes, resgates FROM exchange_typed
   ) WHERE data_cotacao IS NOT NULL AND valor_cota > 0 AND patrimonio_liquido IS NOT NULL
 ),
 primary_used AS (
@@ -712,3 +714,17 @@ REFERENCE_SQL.update(
         "refresh_recent_months": REFRESH_RECENT_MONTHS_SQL,
     }
 )
+
+MONTHLY_NET_FLOWS_SQL = with_base(
+    """SELECT cnpj, month, captacoes, resgates, captacao_liquida, dias, patrimonio_liquido FROM (
+  SELECT cnpj, month, s_in::DOUBLE AS captacoes, s_out::DOUBLE AS resgates, (s_in - s_out)::DOUBLE AS captacao_liquida,
+         dias, pl AS patrimonio_liquido FROM (
+    SELECT d.cnpj AS cnpj, date_trunc('month', d.data_cotacao)::DATE AS month,
+           coalesce(sum(d.captacoes::DECIMAL(38,4)), 0) AS s_in,
+           coalesce(sum(d.resgates::DECIMAL(38,4)), 0) AS s_out,
+           count(*)::BIGINT AS dias,
+           arg_max(d.patrimonio_liquido, (d.data_cotacao, d.source_file, d.line_no)) AS pl
+    FROM staged_daily d WHERE d.fonte <> 'B3' AND d.cnpj IN (SELECT cnpj FROM registry_ids)
+    GROUP BY d.cnpj, date_trunc('month', d.data_cotacao)::DATE))"""
+)
+REFERENCE_SQL["monthly_net_flows"] = MONTHLY_NET_FLOWS_SQL
