@@ -8,8 +8,9 @@ Each batch is handled by ``foreachBatch``:
    restatements of a path are ignored (a month refresh handles them).
 2. The rows of that landing are typed by the feed's transform, which keeps the
    columns identifying a row.
-3. Rows already staged by earlier batches (a first landing split across
-   batches) are dropped by an anti join on those columns.
+3. For files whose first landing was already recorded by an earlier batch
+   (a landing split across batches), rows already staged are dropped by an
+   anti join on those columns; other files need no lookup.
 4. Staged rows and the file register are written into the batch's own
    ``batch_id`` partition with dynamic partition overwrite, so a replayed
    batch replaces its earlier attempt instead of adding to it.
@@ -98,10 +99,15 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
         chosen = batch.join(files, "source_file", "left_semi")
         new_files = files.withColumn("landed_at", F.lit(None).cast("timestamp"))
     typed = spec.transform(chosen)
-    staged = _earlier(spark, rows_path, batch_id) if spec.first_landing else None
+    # Only a first landing split across batches can have rows staged already;
+    # the (small, collected) file table says which files those are, so the
+    # common case reads no earlier staged rows at all.
+    continued = []
+    if spec.first_landing:
+        continued = [r["source_file"] for r in firsts.filter(F.col("_seen").isNotNull()).select("source_file").collect()]
+    staged = _earlier(spark, rows_path, batch_id) if continued else None
     if staged is not None:
-        files_here = typed.select("source_file").distinct()
-        prior_keys = staged.select(*spec.row_key).join(files_here, "source_file", "left_semi")
+        prior_keys = staged.filter(F.col("source_file").isin(continued)).select(*spec.row_key)
         typed = typed.join(prior_keys, list(spec.row_key), "left_anti").select(*typed.columns)
     _write_batch(typed, rows_path, batch_id)
     if new_files is not None:

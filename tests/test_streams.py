@@ -77,3 +77,22 @@ def test_cda_stream_skips_archives_short_on_first_fetch(spark, sf001, scratch):
     want_df = staging.cda_positions_fact(drop_truncated(first_rows(raw), truncated))
     want = normalized(want_df.select("source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin", "valor_mercado", "fonte").collect())
     assert got == want
+
+
+def test_landing_split_across_batches_counts_copies_once(spark, sf001, scratch):
+    raw = Feeds(spark, sf001).daily_reports
+    first_file = raw.agg(F.min("source_file")).first()[0]
+    one = first_landing(raw.filter(F.col("source_file") == first_file))
+    even = one.filter(F.col("line_no") % 2 == 0)
+    odd = one.filter(F.col("line_no") % 2 == 1)
+    # The same copy of one row lands in both halves, as a repeated line would.
+    copy = even.orderBy("line_no").limit(1)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i, part in enumerate([even, odd.unionByName(copy)]):
+        part.coalesce(1).write.parquet(f"{scratch}/parts/{i}")
+        move_in(spark, f"{scratch}/parts/{i}", landing, "daily_reports", i)
+    run_stream(spark, landing, "daily_reports*.parquet", queries.daily_stream_spec(), out, max_files_per_trigger=1)
+    got = normalized(staged_rows(spark, out).drop("ref_month").collect())
+    want = normalized(staging.daily_fact(one).drop("ref_month").collect())
+    assert got == want
+    assert spark.read.parquet(f"{out}/rows").select("batch_id").distinct().count() == 2
