@@ -30,15 +30,18 @@ class FundAnalytics:
         self._materialized: set[str] = set()
 
     @classmethod
-    def from_landed(cls, spark: SparkSession, tables_dir: str, params: RunParams) -> FundAnalytics:
+    def from_landed(
+        cls, spark: SparkSession, tables_dir: str, params: RunParams, reuse: bool = False
+    ) -> FundAnalytics:
         """Analytics over facts staged from landed rows in the same job.
 
-        Each staged fact is checkpointed on first use, so the analytics that
-        read it several times (totals, rankings, latest dates) do not repeat
-        the scan, version choice and deduplication of the landed feed.
+        With ``reuse`` (for jobs that read a fact several times: totals,
+        rankings, latest dates) each staged fact is checkpointed on first use,
+        so the scan, version choice and deduplication of the landed feed run
+        once. Jobs that read each fact once keep a single plan instead.
         """
         star: StarSchema = build_staging_tables(Feeds(spark, tables_dir), params)
-        return cls(star.tables, star.params, materialize=True)
+        return cls(star.tables, star.params, materialize=reuse)
 
     @classmethod
     def from_saved(cls, spark: SparkSession, staging_dir: str) -> FundAnalytics:

@@ -36,8 +36,9 @@ def _params(params: RunParams | None) -> RunParams:
     return params or DEFAULT_PARAMS
 
 
-def _analytics(spark: SparkSession, tables_dir: str, params: RunParams | None) -> FundAnalytics:
-    return FundAnalytics.from_landed(spark, tables_dir, _params(params))
+def _analytics(spark: SparkSession, tables_dir: str, params: RunParams | None, reuse: bool = False) -> FundAnalytics:
+    """Analytics from landed rows; ``reuse`` when the job reads a staged fact more than once."""
+    return FundAnalytics.from_landed(spark, tables_dir, _params(params), reuse)
 
 
 def output_folder(spark: SparkSession, tables_dir: str, params: RunParams | None, kind: str) -> str:
@@ -182,15 +183,15 @@ def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).latest_positions
+    return _analytics(spark, tables_dir, None, reuse=True).latest_positions
 
 
 def latest_portfolio_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).latest_totals
+    return _analytics(spark, tables_dir, None, reuse=True).latest_totals
 
 
 def top_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).top_holdings
+    return _analytics(spark, tables_dir, None, reuse=True).top_holdings
 
 
 def allocation_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,37 +199,37 @@ def allocation_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def allocation_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).by_asset
+    return _analytics(spark, tables_dir, None, reuse=True).by_asset
 
 
 def positions_on_date(spark: SparkSession, tables_dir: str, requested: dt.date | None = None) -> DataFrame:
-    return _analytics(spark, tables_dir, None).positions_on_date(requested)
+    return _analytics(spark, tables_dir, None, reuse=True).positions_on_date(requested)
 
 
 def ranked_composition(spark: SparkSession, tables_dir: str, requested: dt.date | None = None) -> DataFrame:
-    return _analytics(spark, tables_dir, None).ranked_composition(requested)
+    return _analytics(spark, tables_dir, None, reuse=True).ranked_composition(requested)
 
 
 def allocation_timeline(
     spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    return holdings.allocation_timeline(_analytics(spark, tables_dir, None).by_type, start, end)
+    return holdings.allocation_timeline(_analytics(spark, tables_dir, None, reuse=True).by_type, start, end)
 
 
 def asset_weight_totals(
     spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    return holdings.asset_weight_totals(_analytics(spark, tables_dir, None).by_asset, start, end)
+    return holdings.asset_weight_totals(_analytics(spark, tables_dir, None, reuse=True).by_asset, start, end)
 
 
 def top_assets_history(
     spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    return holdings.top_assets_history(_analytics(spark, tables_dir, None).by_asset, start, end)
+    return holdings.top_assets_history(_analytics(spark, tables_dir, None, reuse=True).by_asset, start, end)
 
 
 def issuer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return holdings.issuer_exposure(_analytics(spark, tables_dir, None).latest_positions)
+    return holdings.issuer_exposure(_analytics(spark, tables_dir, None, reuse=True).latest_positions)
 
 
 def approx_distinct_funds_per_issuer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +304,7 @@ def manager_latest_net_assets(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fund_display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fund summary as display text in Brazilian format."""
-    a = _analytics(spark, tables_dir, None)
+    a = _analytics(spark, tables_dir, None, reuse=True)
     last_return = a.snapshot.select("cnpj", F.col("retorno_pct").alias("_ret"))
     rows = a.summary.join(a.dim_fundo.select("position", F.col("nome").alias("_nome")), "position").join(
         last_return, "cnpj", "left"
@@ -334,7 +335,7 @@ def export_fund_documents(
 
     Each call publishes into a new folder unless ``out_dir`` is given.
     """
-    a = _analytics(spark, tables_dir, params)
+    a = _analytics(spark, tables_dir, params, reuse=True)
     out = out_dir or _new_publish_folder(spark, tables_dir, params)
     publish.write_documents(a, out)
     back = spark.read.schema(
