@@ -36,13 +36,17 @@ class RunParams:
     skip: int = 0
     enable_exchange: bool = False
 
-    def resolved(self, download_log: DataFrame) -> RunParams:
-        """Fill ``as_of`` and ``months`` from the download log when unset."""
+    def resolved(self, download_log: DataFrame, log_months: tuple | None = None) -> RunParams:
+        """Fill ``as_of`` and ``months`` from the download log when unset.
+
+        ``log_months`` may pass the log's (oldest, newest) ``YYYYMM`` months
+        when they are already known.
+        """
         if self.as_of is not None and self.months is not None:
             return self
-        row = download_log.agg(F.min("ref_month").alias("lo"), F.max("ref_month").alias("hi")).first()
-        lo = dt.datetime.strptime(row["lo"], "%Y%m").date()
-        hi = dt.datetime.strptime(row["hi"], "%Y%m").date()
+        row = log_months or download_log.agg(F.min("ref_month").alias("lo"), F.max("ref_month").alias("hi")).first()
+        lo = dt.datetime.strptime(row[0], "%Y%m").date()
+        hi = dt.datetime.strptime(row[1], "%Y%m").date()
         as_of = self.as_of or hi
         months = self.months
         if months is None:

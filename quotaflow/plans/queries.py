@@ -103,14 +103,14 @@ def malformed_cnpj_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_load_report(spark: SparkSession, tables_dir: str, params: RunParams | None = None) -> DataFrame:
     """Status and rows of every regulator file expected in the run's window."""
     feeds = Feeds(spark, tables_dir)
-    p = _params(params).resolved(feeds.download_log)
+    p = _params(params).resolved(feeds.download_log, feeds.log_months())
     expected = expected_files(month_window(spark, p.as_of, p.months, p.skip))
     return load_report(expected, feeds.download_log, reports.rows_per_file(feeds))
 
 
 def monthly_source_fallback(spark: SparkSession, tables_dir: str, params: RunParams | None = None) -> DataFrame:
     feeds = Feeds(spark, tables_dir)
-    return star.monthly_source_decision(feeds, _params(params).resolved(feeds.download_log))
+    return star.monthly_source_decision(feeds, _params(params).resolved(feeds.download_log, feeds.log_months()))
 
 
 # ---- star schema, staging, curated ---------------------------------------------
@@ -546,7 +546,7 @@ def refresh_recent_months(
     refresh changes nothing. Returns the stored table.
     """
     feeds = Feeds(spark, tables_dir)
-    p = params.resolved(feeds.download_log)
+    p = params.resolved(feeds.download_log, feeds.log_months())
     out = out_dir or output_folder(spark, tables_dir, p, "refresh/fato_cota_diaria")
     raw = feeds.daily_reports
     first_rows = raw.filter(F.col("landed_at") <= F.lit(t0))

@@ -111,7 +111,7 @@ def monthly_source_decision(feeds: Feeds, params: RunParams) -> DataFrame:
         row = ("primary", params.skip, first, last)
         return spark.createDataFrame([row], DECISION_SCHEMA)
 
-    ids = staging.registered_ids(feeds.fund_registry)
+    ids = feeds.registered_ids()
     cda = staging.watchlist_filter(ingest_cda_positions(feeds), ids)
     prof = staging.watchlist_filter(staging.keyed_rows(profile_rows(feeds)), ids)
     months_with_data = _months_with_rows(cda.select("source_file")).union(_months_with_rows(prof.select("source_file")))
@@ -168,9 +168,9 @@ def build_star_schema(feeds: Feeds, params: RunParams) -> StarSchema:
     nothing. Facts stay typed even when empty.
     """
     spark = feeds.spark
-    params = params.resolved(feeds.download_log)
+    params = params.resolved(feeds.download_log, feeds.log_months())
     first, last = params.window_bounds()
-    ids = staging.registered_ids(feeds.fund_registry)
+    ids = feeds.registered_ids()
 
     daily = staging.daily_fact(dedupe_rows(staging.registered_rows(feeds.latest("daily_reports", first, last), ids)))
 

@@ -93,3 +93,33 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+_SMALL_CACHE: dict[tuple, object] = {}
+
+
+def path_signature(spark: SparkSession, path: str) -> tuple:
+    """Modification time, total length and file count of a file or folder.
+
+    Changes whenever a file is added, replaced or removed, so it can key
+    caches of results derived from the path's contents.
+    """
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    summary = fs.getContentSummary(p)
+    return (path, status.getModificationTime(), summary.getLength(), summary.getFileCount())
+
+
+def cached_small(spark: SparkSession, paths: list[str], label: str, build):
+    """Result of ``build()`` for small derived data, reused while its input files are unchanged.
+
+    Meant for bounded metadata (per-file versions, registry ids, run window)
+    that every job of a session would otherwise recompute from the same
+    landed files. Keyed by application, label and input file signatures.
+    """
+    key = (spark.sparkContext.applicationId, label, tuple(path_signature(spark, p) for p in paths))
+    if key not in _SMALL_CACHE:
+        _SMALL_CACHE[key] = build()
+    return _SMALL_CACHE[key]

@@ -40,6 +40,12 @@ class FileFeeds(Feeds):
     landing_dir: str = ""
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    def path(self, name: str) -> str:
+        """Scanned tables derive from the landing folder; registry and log are tables."""
+        if name in ("fund_registry", "download_log"):
+            return super().path(name)
+        return self.landing_dir
+
     def table(self, name: str) -> DataFrame:
         if name in ("fund_registry", "download_log"):
             return super().table(name)

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from quotaflow.functions.dates import file_month
 from quotaflow.schemas import LANDED_SCHEMAS
-from quotaflow.session import broadcast_if_small
+from quotaflow.session import broadcast_if_small, cached_small
 
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -135,10 +135,33 @@ class Feeds:
             self._cache[name] = read_landed(self.spark, self.tables_dir, name)
         return self._cache[name]
 
+    def path(self, name: str) -> str:
+        return f"{self.tables_dir.rstrip('/')}/{name}.parquet"
+
+    def log_months(self) -> tuple:
+        """Oldest and newest ``YYYYMM`` month of the download log, reused while it is unchanged."""
+
+        def build() -> tuple:
+            row = self.download_log.agg(F.min("ref_month"), F.max("ref_month")).first()
+            return (row[0], row[1])
+
+        return cached_small(self.spark, [self.path("download_log")], "log_months", build)
+
+    def registered_ids(self) -> DataFrame:
+        """Distinct registry ids reduced to digits (broadcastable), reused while the registry is unchanged."""
+        from quotaflow.operators.staging import registered_ids
+
+        return cached_small(
+            self.spark, [self.path("fund_registry")], "registered_ids", lambda: registered_ids(self.fund_registry)
+        )
+
     def versions(self, name: str, latest: bool = True) -> DataFrame:
+        """Per-file version table, reused across jobs while the landed files are unchanged."""
         key = (name, latest)
         if key not in self._versions:
-            self._versions[key] = file_versions(self.table(name), latest)
+            self._versions[key] = cached_small(
+                self.spark, [self.path(name)], f"versions:{latest}", lambda: file_versions(self.table(name), latest)
+            )
         return self._versions[key]
 
     def latest(self, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
