@@ -82,12 +82,16 @@ def _row_key(df: DataFrame) -> list[str]:
 
 
 def dedupe_rows(rows: DataFrame) -> DataFrame:
-    """Remove copies from landed rows of one landing per file, shuffling by row key.
+    """Remove copies from landed rows of one landing per file, by row key.
 
-    Used before typing row-level facts: parsing then runs after the shuffle,
-    spread over all tasks.
+    Rows are shuffled by the key (source_file, [member,] line_no), then one row
+    per key is kept. Copies are identical, so any copy's values are exact; and
+    unlike a whole-row distinct, a key-based dedup lets the optimizer prune
+    the columns a job never reads down to the scan. Used before typing
+    row-level facts, so parsing runs after the shuffle, spread over all tasks.
     """
-    return dedupe(rows, _row_key(rows))
+    key = _row_key(rows)
+    return rows.repartition(*key).dropDuplicates(key)
 
 
 def current_version(df: DataFrame) -> DataFrame:
