@@ -6,6 +6,10 @@ import struct
 from collections.abc import Callable, Sequence
 
 
+# What a library returns for a chunk takes far more memory than its ids.
+ENCODED_AT_ONCE = 8192
+
+
 class ChunkTable:
     """Packed token ids of every distinct chunk met so far.
 
@@ -16,7 +20,7 @@ class ChunkTable:
     ``max_chunks`` it starts a new one, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_chunks: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_chunks: int = 800_000):
         self.encode = encode
         self.max_chunks = max_chunks
         self.known: dict[str, bytes] = {}
@@ -28,6 +32,8 @@ class ChunkTable:
         if len(self.known) + len(missing) > self.max_chunks:
             self.known = {}
             missing = list(wanted)
-        for chunk, ids in zip(missing, self.encode(missing) if missing else [], strict=True):
-            self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        for start in range(0, len(missing), ENCODED_AT_ONCE):
+            part = missing[start : start + ENCODED_AT_ONCE]
+            for chunk, ids in zip(part, self.encode(part), strict=True):
+                self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]

@@ -36,8 +36,8 @@ from quotaflow.llm.chunks import ChunkTable
 from quotaflow.llm.texts import read_table, text_function
 from quotaflow.session import broadcast_if_small, shared_root
 
-SEGMENT_IDS = 4_000_000
-BLOCK_IDS = 1 << 20
+SEGMENT_IDS = 2_000_000
+BLOCK_IDS = 1 << 19
 MAX_LANES = 4096
 
 SEGMENTS = """part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, symbols binary, slots binary,
