@@ -35,13 +35,14 @@ def joined(spans: Column) -> Column:
 
 def findings(docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Per document of (doc_id, found): spans of each of ``kinds``, their digest, and all spans as text."""
-    counts = [
-        F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds
-    ]
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("found", lambda s: s["kind"].isin(*kinds))
     return docs.select(
         "doc_id",
-        *counts,
+        *map(of_kind, kinds),
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )
