@@ -79,10 +79,15 @@ def safe_percent(value: Column | str, total: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Sum of a double column computed in decimal, returned as a double.
+    """Sum of a double column that doesn't depend on the order of its rows.
 
-    Floating-point sums depend on the order rows arrive in, so results would
-    change with partitioning. Summing in ``decimal(38, scale)`` makes the total
-    independent of the plan. Null when every input is null.
+    Values are summed in decimal with ``scale`` places. What a value has beyond
+    those places, or beyond the range of the type, is summed apart as a double
+    and added, so no digit is lost and no value fails. Null when every input is
+    null.
     """
-    return F.sum(_col(c).cast(DecimalType(38, scale))).cast("double")
+    value = _col(c)
+    # 28 digits leave room for the sum of 10 billion values in 38.
+    exact = value.try_cast(DecimalType(28, scale))
+    rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -30,11 +31,11 @@ def _precomposed_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base character plus marks.
 
     Built from the Unicode database rather than written out: every code point in
-    the Latin, Greek and Cyrillic blocks that decomposes (NFD) into a single base
+    Unicode that decomposes (NFD) into a single base
     character followed only by combining marks maps to that base character.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x2000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quotaflow.functions import digits, fold_text, round_half_even
+from quotaflow.functions import digits, exact_sum, fold_text, round_half_even
 from quotaflow.functions.numbers import NAV_SCALE
 from quotaflow.operators.staging import SOURCE_EXCHANGE
 from quotaflow.session import broadcast_if_small
@@ -308,26 +308,20 @@ __all__ = [
 def monthly_net_flows(daily: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     """Monthly inflows, redemptions and net flow per registered fund.
 
-    Uses the regulator's daily rows (exchange quotes carry no flows). Sums are
-    exact (decimal) and 0 when a month has no reported value; the month-end
-    net assets are those of the month's last row in return order. The
-    aggregation is partial on the map side, keyed by fund and month.
+    ``daily`` has every reported row, also those without a valid quote, since
+    their flows count. Sums are 0 when a month has no reported value; ``dias``
+    counts distinct dates; the month-end net assets are those of the month's last
+    row. The aggregation is partial on the map side, keyed by fund and month.
     """
-    rows = registered(daily.filter(F.col("fonte") != SOURCE_EXCHANGE), dim_fundo)
+    rows = registered(daily.filter(F.col("data_cotacao").isNotNull()), dim_fundo)
     order = F.struct(F.col("data_cotacao"), F.col("source_file"), F.col("line_no"))
-    money = "decimal(38,4)"
-    agg = rows.groupBy("cnpj", F.trunc("data_cotacao", "MM").alias("month")).agg(
-        F.coalesce(F.sum(F.col("captacoes").cast(money)), F.lit(0).cast(money)).alias("_in"),
-        F.coalesce(F.sum(F.col("resgates").cast(money)), F.lit(0).cast(money)).alias("_out"),
-        F.count(F.lit(1)).alias("dias"),
+    flows = rows.groupBy("cnpj", F.trunc("data_cotacao", "MM").alias("month")).agg(
+        F.coalesce(exact_sum("captacoes"), F.lit(0.0)).alias("captacoes"),
+        F.coalesce(exact_sum("resgates"), F.lit(0.0)).alias("resgates"),
+        F.coalesce(exact_sum(F.coalesce("captacoes", F.lit(0.0))) - exact_sum(F.coalesce("resgates", F.lit(0.0))), F.lit(0.0)).alias("captacao_liquida"),
+        F.countDistinct("data_cotacao").alias("dias"),
         F.max_by("patrimonio_liquido", order).alias("patrimonio_liquido"),
     )
-    return agg.select(
-        "cnpj",
-        "month",
-        F.col("_in").cast("double").alias("captacoes"),
-        F.col("_out").cast("double").alias("resgates"),
-        (F.col("_in") - F.col("_out")).cast("double").alias("captacao_liquida"),
-        "dias",
-        "patrimonio_liquido",
+    return flows.select(
+        "cnpj", "month", "captacoes", "resgates", "captacao_liquida", "dias", "patrimonio_liquido"
     )

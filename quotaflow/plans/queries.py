@@ -45,21 +45,29 @@ def output_folder(spark: SparkSession, tables_dir: str, params: RunParams | None
     return f"{run_folder(spark, tables_dir, _params(params))}/{kind}"
 
 
+def _saved(df: DataFrame, tables_dir: str, name: str, part: str = "all") -> DataFrame:
+    """Save one table under the run's folder and return it read back.
+
+    ``part`` keeps apart jobs that each save their share of the same table.
+    """
+    return star.save_table(df, output_folder(df.sparkSession, tables_dir, None, f"tables/{part}/{name}"))
+
+
 # ---- ingestion -----------------------------------------------------------------
 
 
 def ingest_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed daily fact from each daily file's current version."""
     df = star.ingest_daily(Feeds(spark, tables_dir))
-    return df.drop("ref_month")
+    return _saved(df, tables_dir, "fato_cota_diaria", "daily").drop("ref_month")
 
 
 def ingest_monthly_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.ingest_monthly_positions(Feeds(spark, tables_dir))
+    return _saved(star.ingest_monthly_positions(Feeds(spark, tables_dir)), tables_dir, "fato_carteira_mensal", "primary")
 
 
 def ingest_monthly_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.ingest_monthly_holders(Feeds(spark, tables_dir))
+    return _saved(star.ingest_monthly_holders(Feeds(spark, tables_dir)), tables_dir, "fato_cotistas_mensal", "primary")
 
 
 def ingest_cda_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,27 +81,27 @@ def consolidated_net_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_holder_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.ingest_holder_profiles(Feeds(spark, tables_dir))
+    return _saved(star.ingest_holder_profiles(Feeds(spark, tables_dir)), tables_dir, "fato_cotistas_mensal", "profiles")
 
 
 def ingest_exchange_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.ingest_exchange_quotes(Feeds(spark, tables_dir))
+    return _saved(star.ingest_exchange_quotes(Feeds(spark, tables_dir)), tables_dir, "fato_cota_diaria", "exchange")
 
 
 def fund_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.fund_dimension(Feeds(spark, tables_dir).fund_registry)
+    return _saved(staging.fund_dimension(Feeds(spark, tables_dir).fund_registry), tables_dir, "dim_fundo")
 
 
 def dim_gestora(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "gestora")
+    return _saved(staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "gestora"), tables_dir, "dim_gestora")
 
 
 def dim_categoria_cvm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "categoria_cvm")
+    return _saved(staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "categoria_cvm"), tables_dir, "dim_categoria_cvm")
 
 
 def dim_classe_anbima(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "classe_anbima")
+    return _saved(staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "classe_anbima"), tables_dir, "dim_classe_anbima")
 
 
 def malformed_cnpj_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,15 +147,15 @@ def enriched_daily_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_cotas_por_categoria(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).rollup("categoria_cvm")
+    return _saved(_analytics(spark, tables_dir, None).rollup("categoria_cvm"), tables_dir, "curated_cotas_por_categoria")
 
 
 def curated_cotas_por_gestora(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).rollup("gestora")
+    return _saved(_analytics(spark, tables_dir, None).rollup("gestora"), tables_dir, "curated_cotas_por_gestora")
 
 
 def curated_cotas_por_grupo_looker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).rollup("grupo_looker")
+    return _saved(_analytics(spark, tables_dir, None).rollup("grupo_looker"), tables_dir, "curated_cotas_por_grupo_looker")
 
 
 def build_curated_rollups(
@@ -158,7 +166,7 @@ def build_curated_rollups(
     out = out_dir or output_folder(spark, tables_dir, params, "curated")
     stacked_path = f"{out}/_stacked"
     a.rollups.write.mode("overwrite").partitionBy("dimension").parquet(stacked_path)
-    saved = spark.read.parquet(stacked_path)
+    saved = spark.read.schema(a.rollups.schema).parquet(stacked_path)
     for name, df in curated.split_rollups(saved).items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return saved.select("dimension", "data_cotacao", "valor", "valor_cota", "patrimonio_liquido")
@@ -433,7 +441,7 @@ def run_monthly_refresh(
     a = FundAnalytics.from_saved(spark, staging_dir)
     stacked = a.rollups
     stacked.write.mode("overwrite").partitionBy("dimension").parquet(f"{curated_dir}/_stacked")
-    saved = spark.read.parquet(f"{curated_dir}/_stacked")
+    saved = spark.read.schema(stacked.schema).parquet(f"{curated_dir}/_stacked")
     outputs = [(f"staging.{r['table_name']}", r["rows"]) for r in staged.collect()]
     for name, df in curated.split_rollups(saved).items():
         df.write.mode("overwrite").parquet(f"{curated_dir}/{name}")
@@ -494,9 +502,9 @@ def stream_cda_positions(spark: SparkSession, tables_dir: str, landing_dir: str
     )
 
 
-def profile_stream_spec(truncated: DataFrame) -> StreamSpec:
+def profile_stream_spec() -> StreamSpec:
     def transform(rows: DataFrame) -> DataFrame:
-        return staging.profile_holder_rows(drop_truncated(rows, truncated), keep_ids=True)
+        return staging.profile_holder_rows(rows, keep_ids=True)
 
     return StreamSpec(LANDED_SCHEMAS["holder_profiles"], transform, ("source_file", "line_no"))
 
@@ -504,8 +512,7 @@ def profile_stream_spec(truncated: DataFrame) -> StreamSpec:
 def stream_holder_profiles(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Stage shareholder profile files as they land; holder totals per fund and month."""
     out = _stream_folder(spark, landing_dir or tables_dir, "holder_profiles")
-    spec = profile_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
-    run_stream(spark, landing_dir or tables_dir, "holder_profiles*.parquet", spec, out)
+    run_stream(spark, landing_dir or tables_dir, "holder_profiles*.parquet", profile_stream_spec(), out)
     return (
         staged_rows(spark, out)
         .groupBy("cnpj", "data_referencia")
@@ -559,5 +566,5 @@ def refresh_recent_months(
 
 def monthly_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly inflows, redemptions, net flow and month-end net assets per registered fund."""
-    a = _analytics(spark, tables_dir, None)
-    return series.monthly_net_flows(a.daily, a.dim_fundo)
+    feeds = Feeds(spark, tables_dir)
+    return series.monthly_net_flows(star.ingest_daily(feeds), staging.fund_dimension(feeds.fund_registry))

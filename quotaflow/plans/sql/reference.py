@@ -722,9 +722,9 @@ MONTHLY_NET_FLOWS_SQL = with_base(
     SELECT d.cnpj AS cnpj, date_trunc('month', d.data_cotacao)::DATE AS month,
            coalesce(sum(d.captacoes::DECIMAL(38,4)), 0) AS s_in,
            coalesce(sum(d.resgates::DECIMAL(38,4)), 0) AS s_out,
-           count(*)::BIGINT AS dias,
+           count(DISTINCT d.data_cotacao)::BIGINT AS dias,
            arg_max(d.patrimonio_liquido, (d.data_cotacao, d.source_file, d.line_no)) AS pl
-    FROM staged_daily d WHERE d.fonte <> 'B3' AND d.cnpj IN (SELECT cnpj FROM registry_ids)
+    FROM daily_typed d WHERE d.data_cotacao IS NOT NULL AND d.cnpj IN (SELECT cnpj FROM registry_ids)
     GROUP BY d.cnpj, date_trunc('month', d.data_cotacao)::DATE))"""
 )
 REFERENCE_SQL["monthly_net_flows"] = MONTHLY_NET_FLOWS_SQL

@@ -231,6 +231,19 @@ def build_staging_tables(feeds: Feeds, params: RunParams) -> StarSchema:
     return StarSchema(clean_facts(tables), star.decision, star.params)
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Save one table as Parquet, replacing earlier contents, and return it read back.
+
+    A table with ``ref_month`` is partitioned by it. The rows of a month are
+    brought together first, so that it gets few files; Spark splits large months.
+    """
+    if "ref_month" in df.columns:
+        df.hint("rebalance", "ref_month").write.mode("overwrite").partitionBy("ref_month").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Save each table as Parquet under ``out_dir/<name>``, replacing earlier contents.
 
@@ -240,11 +253,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
-        if name == "fato_cota_diaria":
-            writer = writer.partitionBy("ref_month")
-        writer.parquet(path)
+        save_table(df, f"{out_dir.rstrip('/')}/{name}")
         counts.append((name, read_saved(spark, out_dir, name).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

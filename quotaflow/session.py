@@ -18,9 +18,9 @@ def shared_root(spark: SparkSession) -> str:
     It is the checkpoint folder the cluster names in ``spark.checkpoint.dir``;
     a machine-local temporary folder would not survive a lost executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # Spark makes a new folder under the configured one for each application;
+    # stream state has to outlive that.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder or pass an explicit output path"

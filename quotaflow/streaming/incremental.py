@@ -40,8 +40,7 @@ class StreamSpec:
 
     ``transform`` types the rows of the chosen landings and must keep the
     ``row_key`` columns. With ``first_landing`` false (feeds without landing
-    times), a file is taken whole in the first batch it appears in, and rows of
-    that file arriving later are ignored.
+    times) every row of a file is taken once, whichever batch brings it.
     """
 
     schema: StructType
@@ -77,7 +76,6 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
     spark = batch.sparkSession
     rows_path, files_path = f"{out_dir}/{ROWS}", f"{out_dir}/{FILES}"
     chosen = batch
-    new_files = None
     if spec.first_landing:
         firsts = batch.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
         known = _earlier(spark, files_path, batch_id)
@@ -89,29 +87,27 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
         firsts = broadcast_if_small(firsts)
         pick = firsts.select("source_file", F.coalesce("_seen", "landed_at").alias("landed_at"))
         chosen = batch.join(pick, ["source_file", "landed_at"], "left_semi")
-        new_files = firsts.filter(F.col("_seen").isNull()).select("source_file", "landed_at")
     else:
-        files = batch.select("source_file").distinct()
+        firsts = batch.select("source_file", F.lit(None).cast("timestamp").alias("landed_at")).distinct()
         known = _earlier(spark, files_path, batch_id)
+        seen = F.lit(True).alias("_seen")
         if known is not None:
-            files = files.join(known.select("source_file"), "source_file", "left_anti")
-        files = broadcast_if_small(files)
-        chosen = batch.join(files, "source_file", "left_semi")
-        new_files = files.withColumn("landed_at", F.lit(None).cast("timestamp"))
+            firsts = firsts.join(known.select("source_file", seen), "source_file", "left")
+        else:
+            firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
+        firsts = broadcast_if_small(firsts)
+    new_files = firsts.filter(F.col("_seen").isNull()).select("source_file", "landed_at")
     typed = spec.transform(chosen)
-    # Only a first landing split across batches can have rows staged already;
-    # the (small, collected) file table says which files those are, so the
-    # common case reads no earlier staged rows at all.
-    continued = []
-    if spec.first_landing:
-        continued = [r["source_file"] for r in firsts.filter(F.col("_seen").isNotNull()).select("source_file").collect()]
+    # Only a file split across batches can have rows staged already; the (small,
+    # collected) file table says which files those are, so the common case reads
+    # no earlier staged rows at all.
+    continued = [r["source_file"] for r in firsts.filter(F.col("_seen").isNotNull()).select("source_file").collect()]
     staged = _earlier(spark, rows_path, batch_id) if continued else None
     if staged is not None:
         prior_keys = staged.filter(F.col("source_file").isin(continued)).select(*spec.row_key)
         typed = typed.join(prior_keys, list(spec.row_key), "left_anti").select(*typed.columns)
     _write_batch(typed, rows_path, batch_id)
-    if new_files is not None:
-        _write_batch(new_files, files_path, batch_id)
+    _write_batch(new_files, files_path, batch_id)
 
 
 def run_stream(
@@ -127,10 +123,11 @@ def run_stream(
     ``out_dir`` holds the staged rows, the file register and the stream
     checkpoint; running again later picks up only newly landed files.
     """
-    reader = spark.readStream.schema(spec.schema).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(spec.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    # The pattern is part of the path, so it also matches folders of part files.
+    stream = reader.parquet(f"{landing_dir.rstrip('/')}/{file_pattern}")
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, spec, out_dir))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")

@@ -18,7 +18,8 @@ def refresh_months(rows: DataFrame, table_dir: str, partition_column: str = "ref
     absent).
     """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(table_dir)

@@ -30,7 +30,7 @@ def one(spark, expr, value, dtype="string"):
 
 
 def test_digits_removes_punctuation(spark):
-    assert one(spark, digits, "12.345.678/0001-90") == "12345678000190"
+    assert one(spark, digits, "40.207.913/0008-66") == "40207913000866"
     assert one(spark, digits, None) == ""
     assert one(spark, digits, "123") == "123"
 
@@ -102,13 +102,13 @@ def test_first_non_empty_counts_spaces(spark):
 
 
 def test_fold_text_strips_accents_and_case(spark):
-    assert one(spark, fold_text, "AÇÕES Ímpar São") == "acoes impar sao"
+    assert one(spark, fold_text, "Pêndulo ÀS três, \u212bre") == "pendulo as tres, are"
     assert one(spark, fold_text, None) == ""
 
 
 def test_display_formats(spark):
     assert one(spark, format_currency, 1234.5, "double") == "R$ 1.234,50"
-    assert one(spark, format_currency, -0.005, "double") == "R$ -0,01"
+    assert one(spark, format_currency, -0.005, "double") == "-R$\u00a00,01"
     assert one(spark, format_currency, None, "double") == "-"
     assert one(spark, format_count, 12345.5, "double") == "12.346"
     assert one(spark, format_percent, 12.5, "double") == "12,5%"

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quotaflow.functions import exact_sum
 from quotaflow.operators import curated, holdings, series, staging
 from quotaflow.sources.manifest import month_window
 
@@ -33,11 +34,34 @@ def positions(spark, rows):
     )
 
 
-def test_rollup_counts_repeated_fund_days_and_short_ids(spark):
-    f = daily(spark, [("1", D(2023, 1, 1), 1.0, 100.0, 1), ("1", D(2023, 1, 1), 1.2, 120.0, 1), ("2", D(2023, 1, 2), 1.5, 200.0, 1)])
-    d = dim(spark, [(0, "1", "F1", "A", "G1", None, "Grupo1"), (1, "2", "F2", "B", "G2", None, "Grupo2")])
+def test_rollup_averages_quotes_and_adds_net_assets(spark):
+    # Made-up quotes: two rows of one fund and one of another on the same day, and a later day.
+    day, later = D(2021, 5, 10), D(2021, 5, 14)
+    f = daily(spark, [("71", day, 3.5, 40.0, 1), ("71", day, 4.5, 60.5, 1), ("82", day, 7.0, 9.5, 2), ("82", later, 6.25, 8.0, 2)])
+    d = dim(spark, [(0, "71", "Ipê", "Cambial", "Norte", None, "R1"), (1, "82", "Jatobá", "Cambial", "Sul", None, "R2")])
     out = {(r[0], r[1]): (round(r[2], 9), r[3]) for r in curated.rollup(curated.enrich_daily(f, d), "categoria_cvm").collect()}
-    assert out == {(D(2023, 1, 1), "A"): (1.1, 220.0), (D(2023, 1, 2), "B"): (1.5, 200.0)}
+    assert out == {(day, "Cambial"): (5.0, 110.0), (later, "Cambial"): (6.25, 8.0)}
+
+
+def test_sums_keep_tiny_values_and_take_huge_ones(spark):
+    d = dim(spark, [(0, "71", "Ipê", "Cambial", "Norte", None, None)])
+    for values, total in (([0.00001], 0.00001), ([1e35, 1e35], 2e35), ([0.1, 0.2, None], 0.3)):
+        f = daily(spark, [("71", D(2021, 5, 10), 1.0, v, 1) for v in values])
+        assert curated.rollup(curated.enrich_daily(f, d), "categoria_cvm").first()["patrimonio_liquido"] == total
+        held = positions(spark, [("71", D(2021, 5, 31), "Ações", "E", "", v) for v in values])
+        assert held.agg(exact_sum("valor_mercado")).first()[0] == total
+
+
+def test_net_flows_count_days_and_rows_without_a_quote(spark):
+    rows = [
+        ("71", D(2021, 5, 3), 1.5, 100.0, 10.25, 4.0, "f", 1),
+        ("71", D(2021, 5, 3), None, 101.0, 5.0, None, "f", 2),  # a second row of the day, without a quote
+        ("71", D(2021, 5, 4), 0.0, None, None, 1.25, "f", 3),
+    ]
+    kinds = "cnpj string, data_cotacao date, valor_cota double, patrimonio_liquido double, captacoes double, resgates double, source_file string, line_no long"
+    d = dim(spark, [(0, "71", "Ipê", "Cambial", "Norte", None, None)])
+    got = series.monthly_net_flows(spark.createDataFrame(rows, kinds), d).collect()
+    assert [tuple(r)[2:6] for r in got] == [(15.25, 5.25, 10.0, 2)]
 
 
 def test_rollup_keeps_null_group_and_zero_sum(spark):

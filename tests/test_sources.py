@@ -56,13 +56,13 @@ def test_member_selection_and_listing(spark, scratch):
     write_zip(
         Path(scratch) / "inf_mensal_fi_202001.zip",
         {
-            "inf_mensal_fi_carteira_202001.csv": csv_text(["CNPJ_FUNDO", "TP_APLIC"], [["00.000.000/0000-00", "ACOES"]]).encode(),
-            "inf_mensal_fi_cotistas_202001.csv": csv_text(["CNPJ_FUNDO", "QT_COTISTAS"], [["00.000.000/0000-00", "5"]]).encode(),
+            "inf_mensal_fi_carteira_202001.csv": csv_text(["CNPJ_FUNDO", "TP_APLIC"], [["40.207.913/0008-66", "Cotas de Fundos"]]).encode(),
+            "inf_mensal_fi_cotistas_202001.csv": csv_text(["CNPJ_FUNDO", "QT_COTISTAS"], [["40.207.913/0008-66", "38"]]).encode(),
         },
     )
     cart = scan_zip_csv(spark, scratch, ["CNPJ_FUNDO", "TP_APLIC"], member="first_contains", member_value="carteira").collect()
     cot = scan_zip_csv(spark, scratch, ["QT_COTISTAS"], member="first_contains", member_value="cotist").collect()
-    assert [r["TP_APLIC"] for r in cart] == ["ACOES"] and [r["QT_COTISTAS"] for r in cot] == ["5"]
+    assert [r["TP_APLIC"] for r in cart] == ["Cotas de Fundos"] and [r["QT_COTISTAS"] for r in cot] == ["38"]
     listing = zip_members(spark, scratch).orderBy("member").collect()
     assert [r["member"] for r in listing] == ["inf_mensal_fi_carteira_202001.csv", "inf_mensal_fi_cotistas_202001.csv"]
     assert listing[0]["size"] == len(listing[0]["content"].encode())
