@@ -46,7 +46,7 @@ def random_windows(text: str, least: float, width: int = WINDOW) -> Iterator[tup
     digits both present. One character enters and one leaves the counts at each
     step, so the cost does not depend on the window's width.
     """
-    weigh = [0.0] + [n * math.log2(n) for n in range(1, width + 1)]
+    weigh = [0.0] + [n * math.log2(n) for n in range(1, width + 2)]
     counts: dict[str, int] = {}
     total, digits, letters, start = 0.0, 0, 0, -1
     for end, char in enumerate(text, 1):
