@@ -20,7 +20,7 @@ class ChunkTable:
     ``max_chunks`` it starts a new one, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_chunks: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], max_chunks: int = 150_000):
         self.encode = encode
         self.max_chunks = max_chunks
         self.known: dict[str, bytes] = {}
