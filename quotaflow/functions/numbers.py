@@ -91,3 +91,14 @@ def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
     exact = value.try_cast(DecimalType(28, scale))
     rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
     return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
+
+
+def exact_difference(a: Column | str, b: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """``a`` less ``b``, subtracted in decimal as in :func:`exact_sum`; null if either is null."""
+
+    def parts(c: Column | str) -> tuple[Column, Column]:
+        exact = F.coalesce(_col(c).try_cast(DecimalType(28, scale)), F.lit(0).cast(DecimalType(28, scale)))
+        return exact, _col(c) - exact.cast("double")
+
+    (exact_a, rest_a), (exact_b, rest_b) = parts(a), parts(b)
+    return (exact_a - exact_b).cast("double") + (rest_a - rest_b)

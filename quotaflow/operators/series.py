@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotaflow.functions import digits, exact_sum, fold_text, round_half_even
-from quotaflow.functions.numbers import NAV_SCALE
+from quotaflow.functions.numbers import NAV_SCALE, exact_difference
 from quotaflow.operators.staging import SOURCE_EXCHANGE
 from quotaflow.session import broadcast_if_small
 
@@ -318,10 +318,15 @@ def monthly_net_flows(daily: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     flows = rows.groupBy("cnpj", F.trunc("data_cotacao", "MM").alias("month")).agg(
         F.coalesce(exact_sum("captacoes"), F.lit(0.0)).alias("captacoes"),
         F.coalesce(exact_sum("resgates"), F.lit(0.0)).alias("resgates"),
-        F.coalesce(exact_sum(F.coalesce("captacoes", F.lit(0.0))) - exact_sum(F.coalesce("resgates", F.lit(0.0))), F.lit(0.0)).alias("captacao_liquida"),
         F.countDistinct("data_cotacao").alias("dias"),
         F.max_by("patrimonio_liquido", order).alias("patrimonio_liquido"),
     )
     return flows.select(
-        "cnpj", "month", "captacoes", "resgates", "captacao_liquida", "dias", "patrimonio_liquido"
+        "cnpj",
+        "month",
+        "captacoes",
+        "resgates",
+        exact_difference("captacoes", "resgates").alias("captacao_liquida"),
+        "dias",
+        "patrimonio_liquido",
     )
