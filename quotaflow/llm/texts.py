@@ -14,7 +14,7 @@ from quotaflow.session import ship_package
 
 # Texts go to the Python functions in groups of about this many bytes, so that
 # memory in a task follows this and its longest text, not the Arrow batch.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
