@@ -311,7 +311,7 @@ def monthly_net_flows(daily: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     ``daily`` has every reported row, also those without a valid quote, since
     their flows count. Sums are 0 when a month has no reported value; ``dias``
     counts distinct dates; the month-end net assets are those of the month's last
-    row. The aggregation is partial on the map side, keyed by fund and month.
+    row that has any. The aggregation is partial on the map side, keyed by fund and month.
     """
     rows = registered(daily.filter(F.col("data_cotacao").isNotNull()), dim_fundo)
     order = F.struct(F.col("data_cotacao"), F.col("source_file"), F.col("line_no"))
@@ -319,7 +319,9 @@ def monthly_net_flows(daily: DataFrame, dim_fundo: DataFrame) -> DataFrame:
         F.coalesce(exact_sum("captacoes"), F.lit(0.0)).alias("captacoes"),
         F.coalesce(exact_sum("resgates"), F.lit(0.0)).alias("resgates"),
         F.countDistinct("data_cotacao").alias("dias"),
-        F.max_by("patrimonio_liquido", order).alias("patrimonio_liquido"),
+        F.max_by("patrimonio_liquido", F.when(F.col("patrimonio_liquido").isNotNull(), order)).alias(
+            "patrimonio_liquido"
+        ),
     )
     return flows.select(
         "cnpj",
