@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def grouped(values: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a string or binary array, each of about ``group_bytes`` (one value at least)."""
     start, size = 0, 0
-    for i, value in enumerate(pa.compute.binary_length(values).to_pylist()):
+    for i, value in enumerate(pc.binary_length(values).to_pylist()):
         size += value or 0
         if size >= group_bytes:
             yield values.slice(start, i + 1 - start)

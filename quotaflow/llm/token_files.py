@@ -23,17 +23,17 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from quotaflow.llm import rans
 from quotaflow.llm.chunks import ChunkTable
-from quotaflow.llm.texts import read_table, text_function
+from quotaflow.llm.texts import grouped, read_table
 from quotaflow.session import broadcast_if_small, shared_root
 
 SEGMENT_IDS = 2_000_000
@@ -83,19 +83,6 @@ def byte_encoder(tokenizer_path: str) -> ByteEncoder:
     return ByteEncoder(tokenizer_path)
 
 
-def encode_bytes(text: Column | str, tokenizer_path: str, end_id: int) -> Column:
-    """Token ids of each text and ``end_id``, packed as little-endian unsigned 32-bit integers.
-
-    A null text counts as empty and has just the end id.
-    """
-    end = np.array([end_id], "<u4").tobytes()
-
-    def convert(texts: pa.Array) -> list[bytes]:
-        return [ids + end for ids in byte_encoder(tokenizer_path).encode(texts.to_pylist())]
-
-    return text_function(convert, BinaryType())(text)
-
-
 def pack_segment(part: int, offset: int, doc_ids: list[int | None], packed: list[bytes]) -> dict:
     """One row of a token file."""
     ids = np.frombuffer(b"".join(packed), "<u4")
@@ -139,30 +126,37 @@ def unpack_segment(row: dict) -> Iterator[np.ndarray]:
 def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Write the ids of all documents, by ascending doc_id, to a new folder ``path``.
 
-    A document without a doc_id comes first. Rows that repeat a doc_id all stay,
-    next to each other. One shuffle puts the texts in order; every task then
-    tokenizes and codes its range, a segment at a time.
+    A null text counts as empty and has just the end id. A document without a
+    doc_id comes first. Rows that repeat a doc_id all stay, next to each other.
+    One shuffle puts the texts in order; every task then tokenizes and codes its
+    range, a segment at a time.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange(partitions, "doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", encode_bytes("text", tokenizer_path, end_id).alias("ids"))
     )
+    end = np.array([end_id], "<u4").tobytes()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        encoder = byte_encoder(tokenizer_path)
+        for batch in batches:
+            doc_ids = iter(batch.column(0).to_pylist())
+            for texts in grouped(batch.column(1)):
+                yield from zip(islice(doc_ids, len(texts)), encoder.encode(texts.to_pylist()))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         packed: list[bytes] = []
-        for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                doc_ids.append(doc_id)
-                packed.append(ids)
-                size += len(ids) // 4
-                if size >= SEGMENT_IDS:
-                    yield pa.RecordBatch.from_pylist([pack_segment(part, offset, doc_ids, packed)], schema)
-                    offset, size, doc_ids, packed = offset + size, 0, [], []
+        for doc_id, ids in encoded(batches):
+            doc_ids.append(doc_id)
+            packed.append(ids + end)
+            size += len(packed[-1]) // 4
+            if size >= SEGMENT_IDS:
+                yield pa.RecordBatch.from_pylist([pack_segment(part, offset, doc_ids, packed)], schema)
+                offset, size, doc_ids, packed = offset + size, 0, [], []
         if packed:
             yield pa.RecordBatch.from_pylist([pack_segment(part, offset, doc_ids, packed)], schema)
 
