@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from quotaflow.llm.chunks import ChunkTable
 from quotaflow.llm.texts import read_table, text_function
@@ -73,26 +73,22 @@ def word_encoder(model_path: str) -> WordEncoder:
     return WordEncoder(model_path)
 
 
-def encode_pieces(text: Column | str, model_path: str) -> Column:
-    """Token ids of each text with begin and end ids, packed as little-endian unsigned 32-bit integers.
+def pieces(text: Column | str, model_path: str) -> Column:
+    """Struct of each text's ``ids``, with begin and end ids, and the ``text`` that they decode to.
 
-    A null text counts as empty and has just the begin and end ids.
-    ``model_path`` must name the model on every executor.
+    Ids are packed as little-endian unsigned 32-bit integers. A null text counts
+    as empty and has just the begin and end ids. Both are made in one Python
+    worker, so a task holds the model once. ``model_path`` must name the model
+    on every executor.
     """
 
-    def convert(texts: pa.Array) -> list[bytes]:
-        return word_encoder(model_path).encode(texts.to_pylist())
+    def convert(texts: pa.Array) -> tuple[list[bytes], list[str]]:
+        encoder = word_encoder(model_path)
+        packed = encoder.encode(texts.to_pylist())
+        return packed, [encoder.decode(ids) for ids in packed]
 
-    return text_function(convert, BinaryType())(text)
-
-
-def decode_pieces(ids: Column | str, model_path: str) -> Column:
-    """Text of packed token ids, as the library decodes them."""
-
-    def convert(packed: pa.Array) -> list[str]:
-        return [word_encoder(model_path).decode(x) for x in packed.to_pylist()]
-
-    return text_function(convert, StringType())(ids)
+    kind = StructType([StructField("ids", BinaryType()), StructField("text", StringType())])
+    return text_function(convert, kind)(text)
 
 
 def model_file(folder: str | None = None) -> str:
@@ -105,8 +101,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     Columns of ``docs`` with those names are replaced.
     """
-    return docs.withColumn("token_ids", encode_pieces("text", model_path)).withColumn(
-        "decoded", decode_pieces("token_ids", model_path)
+    return docs.withColumn("decoded", pieces("text", model_path)).withColumns(
+        {"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")}
     )
 
 
