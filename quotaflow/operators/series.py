@@ -29,18 +29,9 @@ def source_order(prefix: str = "") -> list[F.Column]:
     ]
 
 
-def daily_returns(daily: DataFrame) -> DataFrame:
-    """Percent return of each quote against the fund's previous valid quote.
-
-    Valid quotes have a date and a NAV > 0. Rows are ordered by date, then
-    source order; the first row of a fund returns 0 and repeated dates are
-    separate rows. Rounded to 4 decimals; NAV is returned unrounded.
-    """
-    valid = daily.filter(F.col("data_cotacao").isNotNull() & (F.col("valor_cota") > 0))
-    w = Window.partitionBy("cnpj").orderBy(F.col("data_cotacao"), *source_order())
-    prev = F.lag("valor_cota").over(w)
-    ret = F.when(prev.isNull(), F.lit(0.0)).otherwise((F.col("valor_cota") / prev - F.lit(1.0)) * F.lit(100.0))
-    return valid.select(
+def valid_quotes(daily: DataFrame) -> DataFrame:
+    """Quotes with a date and a NAV > 0."""
+    return daily.filter(F.col("data_cotacao").isNotNull() & (F.col("valor_cota") > 0)).select(
         "cnpj",
         F.col("data_cotacao").alias("data"),
         "source_file",
@@ -49,10 +40,22 @@ def daily_returns(daily: DataFrame) -> DataFrame:
         "valor_cota",
         "patrimonio_liquido",
         "numero_cotistas",
-        round_half_even(ret, 4).alias("retorno_pct"),
     )
 
 
+def daily_returns(daily: DataFrame) -> DataFrame:
+    """Percent return of each valid quote against the fund's previous one.
+
+    Rows are ordered by date, then source order; the first row of a fund
+    returns 0 and repeated dates are separate rows. Rounded to 4 decimals; NAV
+    is returned unrounded.
+    """
+    w = Window.partitionBy("cnpj").orderBy(F.col("data"), *source_order())
+    prev = F.lag("valor_cota").over(w)
+    ret = F.when(prev.isNull(), F.lit(0.0)).otherwise((F.col("valor_cota") / prev - F.lit(1.0)) * F.lit(100.0))
+    return valid_quotes(daily).withColumn("retorno_pct", round_half_even(ret, 4))
+
+
 def registered(df: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     """Rows of funds in the registry; a fund listed twice still appears once."""
     ids = broadcast_if_small(dim_fundo.select("cnpj").distinct())
@@ -77,12 +80,19 @@ def daily_series(returns: DataFrame, dim_fundo: DataFrame, keep_order: bool = Fa
     )
 
 
-def latest_daily_snapshot(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame:
-    """Each registered fund's last valid quote, in return order; nulls stay null."""
-    rows = registered(returns, dim_fundo)
-    order = F.struct(F.col("data"), *[c.alias(f"o{i}") for i, c in enumerate(source_order())])
-    last = rows.groupBy("cnpj").agg(
-        F.max_by(F.struct("data", "valor_cota", "patrimonio_liquido", "numero_cotistas", "retorno_pct"), order).alias("s")
+def quote_order() -> F.Column:
+    """Order of a fund's quotes as one value: by date, then source order."""
+    return F.struct(F.col("data"), *[c.alias(f"o{i}") for i, c in enumerate(source_order())])
+
+
+def latest_daily_snapshot(quotes: DataFrame, dim_fundo: DataFrame) -> DataFrame:
+    """Each registered fund's last valid quote, in return order; nulls stay null.
+
+    ``quotes`` are those of :func:`valid_quotes`, so one partial aggregate is
+    enough and no fund's history is sorted.
+    """
+    last = registered(quotes, dim_fundo).groupBy("cnpj").agg(
+        F.max_by(F.struct("data", "valor_cota", "patrimonio_liquido", "numero_cotistas"), quote_order()).alias("s")
     )
     return last.select(
         "cnpj",
@@ -90,10 +100,14 @@ def latest_daily_snapshot(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame
         round_half_even("s.valor_cota", 6).alias("valor_cota"),
         round_half_even("s.patrimonio_liquido", 2).alias("patrimonio_liquido"),
         F.col("s.numero_cotistas").cast("long").alias("numero_cotistas"),
-        F.col("s.retorno_pct").alias("retorno_pct"),
     )
 
 
+def last_returns(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame:
+    """The return of each registered fund's last valid quote."""
+    return registered(returns, dim_fundo).groupBy("cnpj").agg(F.max_by("retorno_pct", quote_order()).alias("retorno_pct"))
+
+
 def holders_series(holders: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     """Published monthly holder records of registered funds; nulls become 0."""
     rows = registered(holders.filter(F.col("data_referencia").isNotNull()), dim_fundo)
@@ -294,6 +308,7 @@ __all__ = [
     "fund_history",
     "fund_summary",
     "holders_series",
+    "last_returns",
     "latest_daily_snapshot",
     "latest_holders",
     "manager_latest_net_assets",
@@ -302,6 +317,7 @@ __all__ = [
     "return_quantiles",
     "returns_with_category",
     "search_funds",
+    "valid_quotes",
 ]
 
 

@@ -111,7 +111,11 @@ class FundAnalytics:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return series.latest_daily_snapshot(self.returns, self.dim_fundo)
+        return series.latest_daily_snapshot(series.valid_quotes(self.daily), self.dim_fundo)
+
+    @cached_property
+    def last_returns(self) -> DataFrame:
+        return series.last_returns(self.returns, self.dim_fundo)
 
     @cached_property
     def holders_series(self) -> DataFrame:
@@ -172,7 +176,7 @@ class FundAnalytics:
     def requested_or_first(self, requested: dt.date | None) -> Column:
         if requested is not None:
             return F.lit(requested).cast("date")
-        return self.by_asset.agg(F.min("data")).scalar()
+        return self.holdings_fact.where("valor_mercado > 0").agg(F.min("data_referencia")).scalar()
 
     def positions_on_date(self, requested: dt.date | None = None) -> DataFrame:
         """Positions on ``requested`` (default: the first portfolio date on file)."""

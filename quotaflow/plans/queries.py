@@ -262,7 +262,7 @@ def holders_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analytics(spark, tables_dir, None).snapshot.drop("retorno_pct")
+    return _analytics(spark, tables_dir, None).snapshot
 
 
 def latest_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def manager_latest_net_assets(spark: SparkSession, tables_dir: str) -> DataFrame
 def fund_display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fund summary as display text in Brazilian format."""
     a = _analytics(spark, tables_dir, None, reuse=True)
-    last_return = a.snapshot.select("cnpj", F.col("retorno_pct").alias("_ret"))
+    last_return = a.last_returns.withColumnRenamed("retorno_pct", "_ret")
     rows = a.summary.join(a.dim_fundo.select("position", F.col("nome").alias("_nome")), "position").join(
         last_return, "cnpj", "left"
     )
@@ -404,16 +404,11 @@ def publish_saved_tables(
         build_curated_rollups(spark, tables_dir, params, out_dir=curated_dir)
     saved = {"staging": {}, "curated": {}}
     for name in star.FACTS + star.DIMENSIONS:
-        try:
+        if sinks.path_exists(spark, f"{staging_dir}/{name}"):
             saved["staging"][name] = star.read_saved(spark, staging_dir, name)
-        except Exception:
-            continue
     for name in curated.ROLLUP_TABLES.values():
-        try:
-            df = spark.read.parquet(f"{curated_dir}/{name}")
-            saved["curated"][name] = df
-        except Exception:
-            continue
+        if sinks.path_exists(spark, f"{curated_dir}/{name}"):
+            saved["curated"][name] = spark.read.parquet(f"{curated_dir}/{name}")
     if not saved["staging"] and not saved["curated"]:
         raise FileNotFoundError(f"no saved tables under {base}")
     rows = []
