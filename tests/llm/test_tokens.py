@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotaflow.llm import rans
+from quotaflow.llm.chunks import ChunkTable
 from quotaflow.llm.sentencepiece_ids import encode_documents, model_file, word_encoder
 from quotaflow.llm.token_files import byte_encoder, read_token_file, tokenizer_file, write_token_file
 
@@ -57,3 +58,12 @@ def test_token_file_round_trip(spark, docs, scratch):
         assert np.frombuffer(r.ids, "<u4").tolist() == [*tokenizer.encode(text[r.doc_id], add_special_tokens=False).ids, 2]
     write_token_file(docs.limit(0), f"{scratch}/none", tokenizer_file(), end_id=2)
     assert read_token_file(spark, f"{scratch}/none").count() == 0
+
+
+def test_small_chunk_table_gives_the_same_ids():
+    table = ChunkTable(lambda chunks: [[int(c), len(c)] for c in chunks], max_chunks=5)
+    for start in range(0, 60, 3):
+        texts = [["1", "2", str(start)], [], [str(start + i) for i in range(start % 7)]]
+        want = [b"".join(int(c).to_bytes(4, "little") + len(c).to_bytes(4, "little") for c in t) for t in texts]
+        assert table.join(texts) == want
+        assert len(table.known) <= max(5, len(set().union(*texts)))
