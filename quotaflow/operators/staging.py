@@ -57,15 +57,17 @@ def _ref_month(rows: DataFrame) -> F.Column:
     return F.col("ref_month") if "ref_month" in rows.columns else file_month("source_file")
 
 
-def daily_fact(rows: DataFrame) -> DataFrame:
+def daily_fact(rows: DataFrame, *keep: str) -> DataFrame:
     """Typed daily NAV report rows, one per input row, nothing filtered.
 
     ``rows`` are one landing per file with copies removed (see
     :func:`quotaflow.sources.landed.dedupe_rows`). Measures are plain dot-decimal numbers (comma decimals, NaN and blanks are
     null); the holder count is truncated and null becomes 0. ``ref_month`` is the
-    month of the source file, used to partition the staged table.
+    month of the source file, used to partition the staged table. ``keep`` names
+    landed columns to pass through.
     """
     return rows.select(
+        *keep,
         fund_id(rows).alias("cnpj"),
         iso_date("DT_COMPTC").alias("data_cotacao"),
         *[plain_number(src).alias(dst) for src, dst in DAILY_MEASURES],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.functions import format_count, format_currency, format_percent, fund_label, dataset_path
-from quotaflow.operators import curated, documents, holdings, reports, series, sinks, staging
+from quotaflow.operators import comparisons, curated, documents, holdings, reports, series, sinks, staging
 from quotaflow.plans import publish
 from quotaflow.plans import star_schema as star
 from quotaflow.plans.analytics import FundAnalytics
@@ -339,7 +339,7 @@ def _new_publish_folder(spark: SparkSession, tables_dir: str, params: RunParams
 def export_fund_documents(
     spark: SparkSession, tables_dir: str, params: RunParams | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Write ``funds/<cnpj>.json`` per registered fund; return what was written, read back.
+    """Write a document per registered fund and its positions; return what was written, read back.
 
     Each call publishes into a new folder unless ``out_dir`` is given.
     """
@@ -349,14 +349,14 @@ def export_fund_documents(
     back = spark.read.schema(
         "metadata struct<cnpj:string>, series struct<daily:array<string>, cotistas:array<string>, "
         "carteira_por_tipo:array<string>, carteira_por_ativo_datas:array<string>>, latest_holdings struct<total:double>"
-    ).json(f"{out}/funds/*.json")
+    ).json(f"{out}/funds")
     return back.select(
         F.col("metadata.cnpj").alias("cnpj"),
         dataset_path("metadata.cnpj").alias("dataset_path"),
         F.size("series.daily").cast("long").alias("daily_records"),
         F.size("series.cotistas").cast("long").alias("cotistas_records"),
         F.size("series.carteira_por_tipo").cast("long").alias("carteira_por_tipo_records"),
-        F.size("series.carteira_por_ativo_datas").cast("long").alias("carteira_por_ativo_documents"),
+        F.size("series.carteira_por_ativo_datas").cast("long").alias("portfolio_dates"),
         F.col("latest_holdings.total").alias("latest_total"),
     )
 
@@ -374,7 +374,7 @@ def read_fund_documents(spark: SparkSession, tables_dir: str, params: RunParams
     """Publish the documents into a new folder, then read their daily series back."""
     out = _new_publish_folder(spark, tables_dir, params)
     export_fund_documents(spark, tables_dir, params, out_dir=out)
-    return documents.read_documents_daily(spark, f"{out}/funds/*.json")
+    return documents.read_documents_daily(spark, f"{out}/funds")
 
 
 def save_tables_csv(
@@ -443,7 +443,7 @@ def run_monthly_refresh(
         outputs.append((f"curated.{name}", spark.read.parquet(f"{curated_dir}/{name}").count()))
     site = _new_publish_folder(spark, tables_dir, params)
     publish.write_documents(a, site)
-    outputs.append(("site.funds", spark.read.text(f"{site}/funds/*.json").count()))
+    outputs.append(("site.funds", spark.read.text(f"{site}/funds").count()))
     outputs.append(("site.index", publish.write_index(a, site).count()))
     if to_catalog:
         for r in publish_saved_tables(spark, tables_dir, params, root=base).collect():
@@ -563,3 +563,30 @@ def monthly_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly inflows, redemptions, net flow and month-end net assets per registered fund."""
     feeds = Feeds(spark, tables_dir)
     return series.monthly_net_flows(star.ingest_daily(feeds), staging.fund_dimension(feeds.fund_registry))
+
+
+# ---- comparisons ------------------------------------------------------------------------
+
+
+def position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every fund bought into, left or kept between consecutive portfolios."""
+    return comparisons.position_changes(_analytics(spark, tables_dir, None).holdings_fact)
+
+
+def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund days on which a restated daily file differs from the version that it replaced."""
+    return comparisons.restatement_audit(Feeds(spark, tables_dir).daily_reports)
+
+
+def net_assets_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end net assets per fund in the daily report, the holdings filing and the positions."""
+    feeds = Feeds(spark, tables_dir)
+    return comparisons.net_assets_reconciliation(
+        star.ingest_daily(feeds), star.consolidated_net_assets(feeds), star.ingest_cda_positions(feeds)
+    )
+
+
+def fund_performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered funds by twelve-month return, volatility and deepest fall, ranked in their category."""
+    a = _analytics(spark, tables_dir, None)
+    return comparisons.fund_performance(a.returns, a.dim_fundo)
