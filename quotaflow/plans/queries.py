@@ -460,7 +460,7 @@ def _stream_folder(spark: SparkSession, landing_dir: str, name: str) -> str:
 
 
 def _truncated_on_first_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return F.broadcast(truncated_files(Feeds(spark, tables_dir).download_log, which="first"))
+    return truncated_files(Feeds(spark, tables_dir).download_log, which="first")
 
 
 def daily_stream_spec() -> StreamSpec:

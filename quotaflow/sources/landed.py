@@ -117,8 +117,12 @@ def truncated_files(download_log: DataFrame, which: str = "latest") -> DataFrame
 
 
 def drop_truncated(df: DataFrame, truncated: DataFrame) -> DataFrame:
-    """Skip every row of a truncated file, so no partial archive is loaded."""
-    return df.join(F.broadcast(truncated), "source_file", "left_anti")
+    """Skip every row of a truncated file, so no partial archive is loaded.
+
+    The join has no hint: Spark broadcasts the file names while the log that they
+    come from is small.
+    """
+    return df.join(truncated, "source_file", "left_anti")
 
 
 @dataclass
