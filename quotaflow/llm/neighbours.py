@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,20 +16,21 @@ from quotaflow.llm.texts import read_table
 
 # Neighbours of each node in the graph.
 DEGREE = 32
-# Rounds of NN-descent at most; they end once fewer than this share of all links change.
-ROUNDS = 6
+# NN-descent goes on until no more than this share of all links change in a round.
 LEAST_CHANGE = 0.02
 # Of those that a node meets in one group, so many of the most similar ones are offered to it.
 OFFERS = 8
 # First neighbours come from so many random partitions into blocks of about this size.
 TREES = 4
 BLOCK = 256
-# A search keeps so many nodes and expands the best new ones of them in each step.
+# A search keeps so many nodes in a graph of up to BEAM_NODES nodes, and more in a larger
+# one, with the root of its size. It starts at as many random nodes.
 BEAM = 144
-EXPANDED = 36
-STEPS = 8
-# Random nodes at which every search starts, besides the query's own node if it has one.
-ENTRIES = 128
+BEAM_NODES = 10_000
+# For so many queries the result is compared with all nodes. The beam widens until this
+# share of their true neighbours is found.
+SAMPLE = 200
+LEAST_RECALL = 0.95
 
 
 @dataclass(frozen=True)
@@ -146,17 +148,17 @@ def first_links(nodes: DataFrame, count: int, degree: int) -> DataFrame:
     return best(compare_within(blocks, degree).distinct(), "node", degree)
 
 
-def build_index(vectors: DataFrame, members: int, degree: int = DEGREE, rounds: int = ROUNDS) -> Index:
+def build_index(vectors: DataFrame, members: int, degree: int = DEGREE) -> Index:
     """Neighbour graph of all usable ``vectors`` (vec_id, embedding) by NN-descent.
 
     In each round every node brings its neighbours together, those that it links
     to and as many of those that link to it. They are compared with each other,
-    and each keeps the most similar ones that it has met.
+    and each keeps the most similar ones that it has met, until hardly any link changes.
     """
     nodes = pack_vectors(vectors, members).checkpoint()
     count = nodes.count()
     graph = first_links(nodes, count, degree).checkpoint()
-    for turn in range(rounds):
+    for turn in itertools.count():
         back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"))
         chance = F.xxhash64("node", "other", F.lit(turn))
         back = back.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(chance)))
@@ -175,37 +177,78 @@ def build_index(vectors: DataFrame, members: int, degree: int = DEGREE, rounds:
         following = best(joined, "node", degree).checkpoint()
         changed = following.agg(F.sum("new")).first()[0] or 0
         graph = following.drop("new")
-        if changed < LEAST_CHANGE * count * degree:
+        if changed <= LEAST_CHANGE * count * degree:
             break
     back = best(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "sim"), "node", degree)
     links = graph.union(back).groupBy("node").agg(F.collect_set("other").alias("linked")).checkpoint()
     return Index(nodes, links)
 
 
-def search(index: Index, queries: DataFrame, count: int) -> DataFrame:
+def search(index: Index, queries: DataFrame, count: int, beam: int) -> DataFrame:
     """The ``count`` nearest nodes found for each distinct vector of ``queries`` (node, vector): node, other, sim.
 
-    A greedy search: of the BEAM most similar nodes met so far, the best that are
-    new are replaced by their neighbours, for all queries at once, until none is
-    new or STEPS is reached.
+    A greedy search: of the ``beam`` most similar nodes met so far, the best
+    quarter that is new is replaced by its neighbours, for all queries at once,
+    until none is new. It starts at ``beam`` random nodes and the query's own, so
+    a beam as wide as the graph compares everything.
     """
-    entries = index.nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(ENTRIES).select("node", "vector").collect()
-    entry = F.array(*[F.lit(r.node) for r in entries]) if entries else F.array().cast("array<bigint>")
-    met = queries.select("node", F.explode(F.array_union(entry, F.array("node"))).alias("other"))
-    beam = best(similarities(met, queries, index), "node", BEAM).withColumn("done", F.lit(False)).checkpoint()
-    for _ in range(STEPS):
+    entries = index.nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(beam).select(F.col("node").alias("other"))
+    own = queries.select("node", F.col("node").alias("other"))
+    met = queries.select("node").crossJoin(F.broadcast(entries)).union(own).distinct()
+    kept = best(similarities(met, queries, index), "node", beam).withColumn("done", F.lit(False)).checkpoint()
+    while kept.where("NOT done").head(1):
         place = F.row_number().over(Window.partitionBy("node").orderBy("done", F.desc("sim"), "other"))
-        ranked = beam.withColumn("now", ~F.col("done") & (place <= EXPANDED))
+        ranked = kept.withColumn("now", ~F.col("done") & (place <= math.ceil(beam / 4)))
         opened = ranked.where("now").select("node", "other").join(
             index.links.withColumnRenamed("node", "other"), "other"
         )
-        met = opened.select("node", F.explode("linked").alias("other")).distinct().join(beam, ["node", "other"], "left_anti")
+        met = opened.select("node", F.explode("linked").alias("other")).distinct().join(kept, ["node", "other"], "left_anti")
         new = similarities(met, queries, index).withColumn("done", F.lit(False))
         old = ranked.select("node", "other", "sim", (F.col("done") | F.col("now")).alias("done"))
-        beam = best(old.union(new), "node", BEAM).checkpoint()
-        if not beam.where("NOT done").head(1):
-            break
-    return best(beam.drop("done"), "node", count)
+        kept = best(old.union(new), "node", beam).checkpoint()
+    return best(kept.drop("done"), "node", count)
+
+
+def recall(index: Index, queries: DataFrame, found: DataFrame, count: int) -> float:
+    """Share of the ``count`` nearest other nodes that ``found`` has, for a sample of ``queries``.
+
+    The sample is compared with every node, which takes time in proportion to their number.
+    """
+    sample = queries.orderBy(F.xxhash64("node", F.lit(11))).limit(SAMPLE).select("node", "vector").collect()
+    if not sample:
+        return 1.0
+    asked = np.array([r.node for r in sample])
+    wanted = np.frombuffer(b"".join(r.vector for r in sample), "<f2").reshape(len(sample), -1).astype(np.float32)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            node = batch.column("node").to_numpy()
+            sim = wanted @ arrays(batch, "vector", "<f2").astype(np.float32).T
+            sim[asked[:, None] == node] = -2
+            top = min(count, len(node))
+            other = np.argpartition(-sim, top - 1, axis=1)[:, :top].ravel()
+            row = np.repeat(np.arange(len(asked)), top)
+            kept = sim[row, other] > -2
+            columns = (asked[row[kept]], node[other[kept]], sim[row[kept], other[kept]])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "other", "sim"])
+
+    true = best(index.nodes.select("node", "vector").mapInArrow(compare, "node bigint, other bigint, sim float"), "node", count)
+    hits = true.join(found.select("node", "other", F.lit(1).alias("hit")), ["node", "other"], "left")
+    share = hits.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
+    return 1.0 if share is None else share
+
+
+def search_widening(index: Index, queries: DataFrame, count: int, wanted: int) -> DataFrame:
+    """The ``wanted`` nearest nodes found, with a beam that finds LEAST_RECALL of the ``count`` nearest."""
+    nodes = index.nodes.count()
+    beam = max(wanted, math.ceil(BEAM * math.sqrt(max(1, nodes / BEAM_NODES))))
+    while True:
+        found = search(index, queries, wanted, beam).checkpoint()
+        if beam >= nodes or recall(index, queries, found, count) >= LEAST_RECALL:
+            return found
+        beam *= 2
 
 
 def similarities(pairs: DataFrame, queries: DataFrame, index: Index) -> DataFrame:
@@ -251,7 +294,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
         F.col("vec_id").alias("query_id"), F.xxhash64(embedding).alias("node")
     )
     queries = index.nodes.join(asked, "node", "left_semi").select("node", "vector", "exact").checkpoint()
-    found = search(index, queries, 4 * (count + 1))
+    found = search_widening(index, queries, count, 4 * (count + 1))
     there = index.nodes.select(F.col("node").alias("other"), "members", F.col("exact").alias("b"))
     pairs = found.join(there, "other").join(queries.select("node", F.col("exact").alias("a")), "node")
     scored = exact_cosines(pairs).select("node", "score", F.explode("members").alias("vec_id"))

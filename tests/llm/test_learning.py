@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from quotaflow.llm import neighbours
 from quotaflow.llm.languages import best_path, fit_language_model, language
 from quotaflow.llm.mixing import mix_sources, mixed_documents
 from quotaflow.llm.neighbours import nearest
@@ -88,3 +89,19 @@ def test_nearest_vectors_with_copies_and_unusable_rows(spark):
         assert len(mine) == 5 and query not in set(mine.vec_id)
     assert hits >= 0.95 * 5 * (ids % 50 == 0).sum() and got.query_id.max() < 2000
     assert nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_search_widens_until_it_finds_the_neighbours(spark, monkeypatch):
+    def without_links(vectors, members):
+        nodes = neighbours.pack_vectors(vectors, members).checkpoint()
+        return neighbours.Index(nodes, nodes.select("node", F.array("node").alias("linked")))
+
+    monkeypatch.setattr(neighbours, "build_index", without_links)
+    vectors = np.random.default_rng(3).normal(size=(1000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest(table, F.col("vec_id") % 50 == 0).toPandas()
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    score = vectors[::50] @ vectors.T
+    score[np.arange(20), np.arange(0, 1000, 50)] = -2
+    true = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-score, axis=1)[:, :5]) for i in row}
+    assert len(true & set(zip(got.query_id, got.vec_id))) >= 0.9 * len(true)
