@@ -25,76 +25,75 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "entropy")
 
 WINDOW = 20
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes of encoded secrets, each with the least entropy in bits that
 # a window of random characters of the class practically always has.
 CLASSES = (
     ("hex", re.compile(r"[0-9a-fA-F]{20,}"), 2.9),
-    ("base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.75),
+    ("base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.6),
 )
 # High entropy without a secret: row ids, digests in lock files, placeholders, paths.
 ALLOWED = re.compile(
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^(sha(1|256|384|512)|md5)[-_=]"
     r"|(?i:example|placeholder|changeme|dummy|0123456789|abcdefgh)|^/?([A-Za-z_-]+/){2,}|^(?:[a-z]+[-_]){3,}"
 )
+# Random letters of both cases fall into short pieces if read as joined words; names such as
+# ``readAllLines`` fall into long ones. So many pieces a character are random.
+PIECES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+LEAST_PIECES = 0.28
 
 
-def random_windows(text: str, least: float, width: int = WINDOW) -> Iterator[tuple[int, int]]:
-    """Merged stretches of ``text`` in which every window of ``width`` characters is random.
+def is_random(text: str, least: float, width: int = WINDOW) -> bool:
+    """Whether ``text`` mixes its characters and some window of ``width`` has ``least`` bits of Shannon entropy.
 
-    Random means at least ``least`` bits of Shannon entropy, with letters and
-    digits both present. One character enters and one leaves the counts at each
+    Mixed means that it has digits and letters, or else changes often between
+    upper and lower case (``PIECES``). One character enters and one leaves the counts at each
     step, so the cost does not depend on the window's width.
     """
+    digits, letters = sum(map(str.isdigit, text)), sum(map(str.isalpha, text))
+    if (digits < 2 or letters < 2) and len(PIECES.findall(text)) < LEAST_PIECES * len(text):
+        return False
     weigh = [0.0] + [n * math.log2(n) for n in range(1, width + 2)]
+    most = (math.log2(width) - least) * width
     counts: dict[str, int] = {}
-    total, digits, letters, start = 0.0, 0, 0, -1
+    total = 0.0
     for end, char in enumerate(text, 1):
         n = counts.get(char, 0)
         counts[char] = n + 1
         total += weigh[n + 1] - weigh[n]
-        digits += char.isdigit()
-        letters += char.isalpha()
         if end > width:
             old = text[end - width - 1]
             n = counts[old]
             counts[old] = n - 1
             total += weigh[n - 1] - weigh[n]
-            digits -= old.isdigit()
-            letters -= old.isalpha()
-        random = end >= width and digits > 1 and letters > 1 and math.log2(width) - total / width >= least
-        if random and start < 0:
-            start = end - width
-        elif not random and start >= 0:
-            yield start, end - 1
-            start = -1
-    if start >= 0:
-        yield start, len(text)
+        if end >= width and total <= most:
+            return True
+    return False
+
+
+def random_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each candidate in ``text`` with a random stretch, unless it is allowed."""
+    for candidate in CANDIDATE.finditer(text):
+        runs = ((run, least) for _, members, least in CLASSES for run in members.findall(candidate[0]))
+        if not ALLOWED.search(candidate[0]) and any(is_random(run, least) for run, least in runs):
+            yield candidate.span()
 
 
 def find_secrets(text: str) -> list[Span]:
     """Secrets of a text by start, then kind; offsets count characters, the end is exclusive.
 
     ``assign``, ``access`` and ``hex`` are matches of known shapes. ``entropy``
-    adds random stretches outside those, unless the whole candidate is allowed.
+    adds whole values with a random stretch outside those.
     """
     spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
     spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
-    base = sorted((start, end) for _, start, end in spans)
-    for candidate in CANDIDATE.finditer(text):
-        if ALLOWED.search(candidate[0]):
-            continue
-        found: list[tuple[int, int]] = []
-        for _, members, least in CLASSES:
-            for run in members.finditer(candidate[0]):
-                offset = candidate.start() + run.start()
-                found += [(offset + a, offset + b) for a, b in random_windows(run[0], least)]
-        reach = 0
-        for start, end in sorted(found):
-            if start >= reach and not any(a < end and start < b for a, b in base):
-                spans.append(("entropy", start, end))
-                reach = end
+    parts, at = [], 0
+    for start, end in sorted((start, end) for _, start, end in spans):
+        parts += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    rest = "".join([*parts, text[at:]])
+    spans += [("entropy", start, end) for start, end in random_values(rest)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

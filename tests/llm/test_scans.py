@@ -43,6 +43,11 @@ def test_random_strings_are_secrets_and_allowed_ones_are_not():
         assert find_secrets(harmless) == []
 
 
+def test_random_strings_are_covered_whole_with_few_digits_or_none():
+    for secret in ("qZrXxKvTmWbLcNdYsHgP", "q7Zr2xK9vT4mWb8Lc1NdYsHgPfRjXkQwVtBz"):
+        assert find_secrets(f"see {secret} here") == [("entropy", 4, 4 + len(secret))]
+
+
 def test_accounts_and_logins_are_found_behind_their_cues():
     assert find_personal_data("IBAN: DE89 3704 0044 0532 0130 00.")[-1] == ("account", 6, 33)
     assert ("login", 0, 29) in find_personal_data("https://ana:pw@files.test.org/ now")
