@@ -26,17 +26,28 @@ KINDS = (*BASE_KINDS, "entropy")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# An equals sign parts a name from its value; at the end it is padding.
+VALUE = re.compile(r"[^=]+=*")
 # Character classes of encoded secrets, each with the least entropy in bits that
 # a window of random characters of the class practically always has.
 CLASSES = (
     ("hex", re.compile(r"[0-9a-fA-F]{20,}"), 2.9),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.6),
 )
-# High entropy without a secret: row ids, digests in lock files, placeholders, paths.
-ALLOWED = re.compile(
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^(sha(1|256|384|512)|md5)[-_=]"
-    r"|(?i:example|placeholder|changeme|dummy|0123456789|abcdefgh)|^/?([A-Za-z_-]+/){2,}|^(?:[a-z]+[-_]){3,}"
+# Random without a secret: row ids, and digests in lock files at their exact length.
+HARMLESS = re.compile(
+    r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|md5[-_=](?:[0-9a-fA-F]{32}|[A-Za-z0-9+/_-]{22}(?:==)?)"
+    r"|sha1[-_=](?:[0-9a-fA-F]{40}|[A-Za-z0-9+/_-]{27}=?)"
+    r"|sha256[-_=](?:[0-9a-fA-F]{64}|[A-Za-z0-9+/_-]{43}=?)"
+    r"|sha384[-_=](?:[0-9a-fA-F]{96}|[A-Za-z0-9+/_-]{64})"
+    r"|sha512[-_=](?:[0-9a-fA-F]{128}|[A-Za-z0-9+/_-]{86}(?:==)?))(?![0-9A-Za-z+/_=-])"
 )
+# Words in names and paths; what stands between them is judged by itself.
+WORDS = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?:[a-z]+[-_/]){3,}|(?:(?:[A-Z]?[a-z]{3,}+)++[0-9]{0,4}|[A-Z]{4,})(?![A-Za-z0-9]))"
+)
+PLACEHOLDER = re.compile(r"(?i:example|placeholder|changeme|dummy|0123456789|abcdefgh)")
 # Random letters of both cases fall into short pieces if read as joined words; names such as
 # ``readAllLines`` fall into long ones. So many pieces a character are random.
 PIECES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
@@ -72,11 +83,16 @@ def is_random(text: str, least: float, width: int = WINDOW) -> bool:
 
 
 def random_values(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each candidate in ``text`` with a random stretch, unless it is allowed."""
+    """Start and end of each value in ``text`` with a random stretch, whatever name or path is in front of it."""
     for candidate in CANDIDATE.finditer(text):
-        runs = ((run, least) for _, members, least in CLASSES for run in members.findall(candidate[0]))
-        if not ALLOWED.search(candidate[0]) and any(is_random(run, least) for run, least in runs):
-            yield candidate.span()
+        for value in VALUE.finditer(candidate[0]):
+            parts = [part for part in WORDS.split(value[0]) if not PLACEHOLDER.search(part)]
+            if any(is_random(run, least) for _, members, least in CLASSES for part in parts for run in members.findall(part)):
+                yield candidate.start() + value.start(), candidate.start() + value.end()
+
+
+def blank(found: re.Match) -> str:
+    return " " * len(found[0])
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -92,7 +108,7 @@ def find_secrets(text: str) -> list[Span]:
     for start, end in sorted((start, end) for _, start, end in spans):
         parts += [text[at:start], " " * (end - max(at, start))]
         at = max(at, end)
-    rest = "".join([*parts, text[at:]])
+    rest = HARMLESS.sub(blank, "".join([*parts, text[at:]]))
     spans += [("entropy", start, end) for start, end in random_values(rest)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -48,6 +48,15 @@ def test_random_strings_are_covered_whole_with_few_digits_or_none():
         assert find_secrets(f"see {secret} here") == [("entropy", 4, 4 + len(secret))]
 
 
+def test_names_and_paths_do_not_hide_the_secret_behind_them():
+    secret = "q7Zr2xK9vT4mWb8Lc1Nd/Ys3HgPfRjXkQwVtBz5M"
+    for before in ("aws_secret_access_key=", "example_access_key=", "https://hooks.test.com/services/T0/B0/", "AKIA" + "Z9" * 8 + "/"):
+        text = before + secret
+        assert any(s[2] == len(text) and s[1] <= len(before) for s in find_secrets(text))
+    for harmless in ("id=3f2b8c1e-94d7-4a60-b1c5-7e90d2a8f613", "how-to-read-the-2024-report-in-10-steps", "src/main/java/org/SessionFactory2/Test10"):
+        assert find_secrets(harmless) == []
+
+
 def test_accounts_and_logins_are_found_behind_their_cues():
     assert find_personal_data("IBAN: DE89 3704 0044 0532 0130 00.")[-1] == ("account", 6, 33)
     assert ("login", 0, 29) in find_personal_data("https://ana:pw@files.test.org/ now")
