@@ -26,6 +26,20 @@ LOGIN = re.compile(r"[^\s/?#@]+@[A-Za-z0-9.-]+")
 # Words before account and identity numbers, in the languages of the corpus.
 CUES = ("iban", "account", "konto", "compte", "cuenta", "ssn", "passport")
 ACCOUNT = re.compile(r"(?:\x20?(?:no|nr|number))?[.:#\x20]{1,3}([A-Z]{0,2}[0-9](?:[\x20-]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+# Characters of an international account number in each country that has them.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        item.split(":")
+        for item in (
+            "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV"
+            " 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG"
+            " 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV"
+            " 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU"
+        ).split()
+    )
+    for country in countries.split(",")
+}
 
 
 @functools.lru_cache(maxsize=1)
@@ -49,7 +63,7 @@ def is_account(value: str) -> bool:
     """A valid international account number, or else six digits or more and nothing but digits."""
     plain = re.sub(r"[ -]", "", value)
     if plain[:2].isalpha() and len(plain) >= 15:
-        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        return len(plain) == IBAN_LENGTHS.get(plain[:2], len(plain)) and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
     return plain.isdigit() and len(plain) >= 6
 
 
@@ -105,7 +119,11 @@ class Parsers:
             return
         found = ACCOUNT.match(self.text, end)
         if found and found.start(1) >= self.free["account"]:
-            self._take("account", *found.span(1), is_account(found[1]))
+            start, end = found.span(1)
+            # Words or numbers in upper case may follow, so the longest valid part counts.
+            ends = [end, *(at for at in range(end - 1, start, -1) if self.text[at] in " -")]
+            valid = next((at for at in ends if is_account(self.text[start:at])), None)
+            self._take("account", start, valid or end, valid is not None)
 
 
 def find_personal_data(text: str) -> list[Span]:

@@ -57,6 +57,16 @@ def test_names_and_paths_do_not_hide_the_secret_behind_them():
         assert find_secrets(harmless) == []
 
 
+def test_accounts_end_before_words_in_upper_case():
+    for text, number in (
+        ("IBAN DE89370400440532013000 BIC COBADEFFXXX", "DE89370400440532013000"),
+        ("Account 12345678 USD", "12345678"),
+        ("SSN 123-45-6789 DOB", "123-45-6789"),
+    ):
+        start = text.index(number)
+        assert ("account", start, start + len(number)) in find_personal_data(text)
+
+
 def test_accounts_and_logins_are_found_behind_their_cues():
     assert find_personal_data("IBAN: DE89 3704 0044 0532 0130 00.")[-1] == ("account", 6, 33)
     assert ("login", 0, 29) in find_personal_data("https://ana:pw@files.test.org/ now")
