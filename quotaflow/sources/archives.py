@@ -72,9 +72,15 @@ def _member_matcher(kind: str, value: str | None) -> Callable[[str], bool]:
 
 
 def zip_members(spark: SparkSession, path: str, pattern: str | None = "*.zip", with_content: bool = True) -> DataFrame:
-    """Every member of every archive: name, sizes and (optionally) decoded text.
+    """Every member of every archive in a folder, as :func:`archive_members` lists them."""
+    return archive_members(_binary_files(spark, path, pattern).select("path", "content"), with_content)
+
+
+def archive_members(files: DataFrame, with_content: bool = True) -> DataFrame:
+    """Every member of the archives in ``files`` (path, content): name, sizes and (optionally) decoded text.
 
     Content is decoded as UTF-8 with replacement characters for other bytes.
+    Archives that can't be opened give no rows.
     """
 
     def listing(batches):
@@ -101,7 +107,7 @@ def zip_members(spark: SparkSession, path: str, pattern: str | None = "*.zip", w
                     out["content"].append(zf.read(info).decode("utf-8", "replace") if with_content else None)
                 yield pa.RecordBatch.from_pydict(out, schema=_arrow(MEMBER_LISTING))
 
-    return _binary_files(spark, path, pattern).select("path", "content").mapInArrow(listing, MEMBER_LISTING)
+    return files.select("path", "content").mapInArrow(listing, MEMBER_LISTING)
 
 
 def _arrow(schema: StructType):
@@ -276,6 +282,7 @@ def archive_status(spark: SparkSession, path: str, pattern: str | None = "*.zip"
 
 
 __all__ = [
+    "archive_members",
     "archive_status",
     "scan_delimited",
     "scan_zip_csv",
