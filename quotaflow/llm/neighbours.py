@@ -23,14 +23,13 @@ OFFERS = 8
 # First neighbours come from so many random partitions into blocks of about this size.
 TREES = 4
 BLOCK = 256
-# A search keeps so many nodes in a graph of up to BEAM_NODES nodes, and more in a larger
-# one, with the root of its size. It starts at as many random nodes.
-BEAM = 144
-BEAM_NODES = 10_000
-# For so many queries the result is compared with all nodes. The beam widens until this
-# share of their true neighbours is found.
+# A search keeps so many nodes. It starts at the query's own node, so this needn't grow with the graph.
+BEAM = 224
+# For so many queries the result is compared with all nodes. The beam widens until this share of
+# their true neighbours is found, or until twice the width finds hardly any more.
 SAMPLE = 200
 LEAST_RECALL = 0.95
+LEAST_GAIN = 0.005
 
 
 @dataclass(frozen=True)
@@ -185,17 +184,14 @@ def build_index(vectors: DataFrame, members: int, degree: int = DEGREE) -> Index
 
 
 def search(index: Index, queries: DataFrame, count: int, beam: int) -> DataFrame:
-    """The ``count`` nearest nodes found for each distinct vector of ``queries`` (node, vector): node, other, sim.
+    """The ``count`` nearest nodes found for each of ``queries`` (node, vector), which are nodes themselves: node, other, sim.
 
-    A greedy search: of the ``beam`` most similar nodes met so far, the best
-    quarter that is new is replaced by its neighbours, for all queries at once,
-    until none is new. It starts at ``beam`` random nodes and the query's own, so
-    a beam as wide as the graph compares everything.
+    A greedy search from the query's own node: of the ``beam`` most similar nodes met
+    so far, the best quarter that is new is replaced by its neighbours, for all
+    queries at once, until none is new. The work follows the number of queries.
     """
-    entries = index.nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(beam).select(F.col("node").alias("other"))
-    own = queries.select("node", F.col("node").alias("other"))
-    met = queries.select("node").crossJoin(F.broadcast(entries)).union(own).distinct()
-    kept = best(similarities(met, queries, index), "node", beam).withColumn("done", F.lit(False)).checkpoint()
+    met = queries.select("node", F.col("node").alias("other"))
+    kept = similarities(met, queries, index).withColumn("done", F.lit(False)).checkpoint()
     while kept.where("NOT done").head(1):
         place = F.row_number().over(Window.partitionBy("node").orderBy("done", F.desc("sim"), "other"))
         ranked = kept.withColumn("now", ~F.col("done") & (place <= math.ceil(beam / 4)))
@@ -241,14 +237,14 @@ def recall(index: Index, queries: DataFrame, found: DataFrame, count: int) -> fl
 
 
 def search_widening(index: Index, queries: DataFrame, count: int, wanted: int) -> DataFrame:
-    """The ``wanted`` nearest nodes found, with a beam that finds LEAST_RECALL of the ``count`` nearest."""
-    nodes = index.nodes.count()
-    beam = max(wanted, math.ceil(BEAM * math.sqrt(max(1, nodes / BEAM_NODES))))
+    """The ``wanted`` nearest nodes found, with a beam that finds LEAST_RECALL of the ``count`` nearest if any does."""
+    beam, reached = max(wanted, BEAM), -1.0
     while True:
         found = search(index, queries, wanted, beam).checkpoint()
-        if beam >= nodes or recall(index, queries, found, count) >= LEAST_RECALL:
+        share = recall(index, queries, found, count)
+        if share >= LEAST_RECALL or share < reached + LEAST_GAIN:
             return found
-        beam *= 2
+        beam, reached = 2 * beam, share
 
 
 def similarities(pairs: DataFrame, queries: DataFrame, index: Index) -> DataFrame:
