@@ -20,9 +20,10 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -32,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotaflow.llm import rans
-from quotaflow.llm.chunks import ChunkTable
 from quotaflow.llm.texts import grouped, read_table
 from quotaflow.session import broadcast_if_small, shared_root
 
@@ -46,14 +46,56 @@ SEGMENTS = """part int, offset bigint, doc_ids array<bigint>, lengths array<bigi
 # White space as the tokenizer's split pattern sees it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-SPACES = re.compile(r"\s\s")
+
+# Latin letters, the digits among them, and signs that are neither, here and in every Unicode version.
+LETTER = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
+DIGIT = "0-9²³¹¼-¾"
+SIGN = r"\x00-\xff\u2010-\u2027\u2030-\u205e\u20a0-\u20bf\u2190-\u23ff\u2600-\u26ff\U0001f300-\U0001faff"
+UNSETTLED = re.compile(f"[^{SPACE}{LETTER}{SIGN}]")
+# Pieces that the tokenizer never merges across, in texts without unsettled characters.
+PIECE = re.compile(
+    f" ?[{LETTER}]+| ?[{DIGIT}]+|'(?:[sdmt]|ll|ve|re)| ?[^{SPACE}{LETTER}{DIGIT}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
+WORD = re.compile(f" ?(?:[{LETTER}]+|[{DIGIT}]+)")
+# The model sees each byte as a character: visible ones as themselves, all others from U+0100 on.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
+
+MAX_PIECES = 600_000
+
+
+class PieceTable(dict[str, bytes]):
+    """Packed ids of distinct pieces, encoded when first asked for.
+
+    It holds at most ``max_pieces``: when half of them are new, those that haven't been
+    asked for since the last time go.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]], max_pieces: int = MAX_PIECES):
+        self.encode = encode
+        self.half = max_pieces // 2
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.encode(piece)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = packed
+        return packed
 
 
 class ByteEncoder:
-    """Encodes whole texts as the library does, from a table of distinct chunks.
+    """Encodes whole texts as the library does, from a table of distinct pieces.
 
-    The byte-level split pattern never joins a character with white space
-    behind it, so white space with the word behind it is a chunk of its own.
+    The byte-level split pattern tells letters, digits, white space and other signs
+    apart. Texts with characters whose kind depends on the Unicode version are cut
+    less finely: white space with the word behind it is a piece of its own, as the
+    pattern never joins a character with white space behind it. Texts that hold the
+    name of an added token are left to the library.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -61,21 +103,23 @@ class ByteEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.table = ChunkTable(self._encode)
+        self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.table = PieceTable(self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _encode(self, piece: str) -> list[int]:
+        if WORD.fullmatch(piece):
+            return [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        if SPACES.search(text):
-            return CHUNK.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + chunk for chunk in rest]]
+    def _encode_text(self, text: str) -> bytes:
+        if any(name in text for name in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        pieces = (CHUNK if UNSETTLED.search(text) else PIECE).findall(text)
+        return b"".join(map(self.table.__getitem__, pieces))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.table.join([self.chunks(text) for text in texts])
+        return [self._encode_text(text) for text in texts]
 
 
 @functools.lru_cache(maxsize=2)
