@@ -160,8 +160,8 @@ def label_texts(texts: list[str], model: LanguageModel) -> tuple[list, list, lis
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count letter trigrams and scripts for each ``lang`` over all rows of (text, lang) that have both.
 
-    Each task adds its rows up before they are shuffled. The driver gets at
-    most CELLS counts for each language.
+    Each task adds its rows up before they are shuffled. The driver gets one
+    row for each language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,11 +182,12 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counted = known.mapInArrow(count, "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    rows = counted.collect()
-    langs = sorted({r.lang for r in rows})
+    # One row for each language, which the driver gets in columns.
+    packed = counted.groupBy("lang").agg(F.collect_list(F.struct("cell", "n")).alias("counts")).orderBy("lang").toArrow()
+    langs = packed.column("lang").to_pylist()
     counts = np.zeros((len(langs), CELLS + len(SCRIPTS) + 1))
-    for r in rows:
-        counts[langs.index(r.lang), r.cell] = r.n
+    for row, pairs in zip(counts, packed.column("counts")):
+        row[pairs.values.field("cell").to_numpy()] = pairs.values.field("n").to_numpy()
     cells, scripts = counts[:, :CELLS] + 0.1, counts[:, CELLS:]
     chance = np.log(cells / cells.sum(axis=1, keepdims=True)).astype(np.float32)
     return LanguageModel(langs, chance, (scripts >= SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)).T & (scripts.T > 0))

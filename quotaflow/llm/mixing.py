@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in their order, over and over.
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
-# The random keys are cut into 2**RANGE_BITS equal ranges.
+# The random keys are cut into 2**RANGE_BITS equal ranges, and more for over 4**RANGE_BITS documents.
 RANGE_BITS = 12
 
 
@@ -86,15 +87,16 @@ def mix_sources(
     documents are ordered by a hash of their ids. As many whole epochs as fit the
     target take all of them; the last epoch takes documents in that order until the
     budget is used up, and of the last one only its leading words. Only the
-    documents whose keys share the range of the cut are sorted, so a source of
-    any size is spread over all tasks. Texts that are null or empty have size 0
+    documents whose keys share the range of the cut are sorted, no more than about
+    the root of all documents, so a source of any size is spread over all tasks. Texts that are null or empty have size 0
     and nothing to take.
     """
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    part = F.shiftrightunsigned(key, 64 - RANGE_BITS).cast("int")
+    bits = max(RANGE_BITS, math.ceil(math.log2(max(1, docs.count())) / 2))
+    part = F.shiftrightunsigned(key, 64 - bits).cast("int")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"), part.alias("part"))
     plan = broadcast_if_small(
-        mix_plan(docs.select("source", part.alias("part"), word_count("text").alias("size")), weights, most_epochs)
+        mix_plan(docs.select("source", part.alias("part"), word_count("text").alias("size")), weights, most_epochs, bits)
     )
     placed = rows.join(plan, F.col("doc.source").eqNullSafe(F.col("of")))
     whole = F.col("epochs") * F.col("size")
@@ -122,11 +124,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     words = F.least("size", F.col("taken") - F.col("reach") + F.col("size"))
     leading = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, words.cast("int")), "")
     text = F.when(words < F.col("size"), leading).otherwise(F.col("doc.text"))
-    mixed = copies.select("doc.*", text.alias("__text"))
-    columns = {"text": F.col("__text")}
+    mixed = copies.select("doc", text.alias("text"))
+    columns = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.length("__text").cast(docs.schema["n_chars"].dataType)
-    return mixed.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

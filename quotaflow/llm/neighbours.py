@@ -26,7 +26,8 @@ BLOCK = 256
 # A search keeps so many nodes. It starts at the query's own node, so this needn't grow with the graph.
 BEAM = 224
 # For so many queries the result is compared with all nodes. The beam widens until this share of
-# their true neighbours is found, or until twice the width finds hardly any more.
+# their true neighbours is found. Where twice the width finds hardly any more, the links don't lead
+# there, and searches start at random nodes too.
 SAMPLE = 200
 LEAST_RECALL = 0.95
 LEAST_GAIN = 0.005
@@ -183,14 +184,18 @@ def build_index(vectors: DataFrame, members: int, degree: int = DEGREE) -> Index
     return Index(nodes, links)
 
 
-def search(index: Index, queries: DataFrame, count: int, beam: int) -> DataFrame:
+def search(index: Index, queries: DataFrame, count: int, beam: int, entries: int = 0) -> DataFrame:
     """The ``count`` nearest nodes found for each of ``queries`` (node, vector), which are nodes themselves: node, other, sim.
 
-    A greedy search from the query's own node: of the ``beam`` most similar nodes met
-    so far, the best quarter that is new is replaced by its neighbours, for all
-    queries at once, until none is new. The work follows the number of queries.
+    A greedy search from the query's own node and ``entries`` random ones: of the
+    ``beam`` most similar nodes met so far, the best quarter that is new is replaced by
+    its neighbours, for all queries at once, until none is new. The work follows the
+    number of queries.
     """
     met = queries.select("node", F.col("node").alias("other"))
+    if entries:
+        chosen = index.nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(entries).agg(F.collect_list("node")).first()[0]
+        met = met.union(queries.select("node", F.explode(F.lit(np.array(chosen, np.int64))))).distinct()
     kept = similarities(met, queries, index).withColumn("done", F.lit(False)).checkpoint()
     while kept.where("NOT done").head(1):
         place = F.row_number().over(Window.partitionBy("node").orderBy("done", F.desc("sim"), "other"))
@@ -237,14 +242,17 @@ def recall(index: Index, queries: DataFrame, found: DataFrame, count: int) -> fl
 
 
 def search_widening(index: Index, queries: DataFrame, count: int, wanted: int) -> DataFrame:
-    """The ``wanted`` nearest nodes found, with a beam that finds LEAST_RECALL of the ``count`` nearest if any does."""
-    beam, reached = max(wanted, BEAM), -1.0
+    """The ``wanted`` nearest nodes found, with a beam that finds LEAST_RECALL of the ``count`` nearest."""
+    nodes, beam, entries, reached = index.nodes.count(), max(wanted, BEAM), 0, -1.0
     while True:
-        found = search(index, queries, wanted, beam).checkpoint()
+        found = search(index, queries, wanted, beam, entries).checkpoint()
         share = recall(index, queries, found, count)
-        if share >= LEAST_RECALL or share < reached + LEAST_GAIN:
+        if share >= LEAST_RECALL or entries >= nodes:
             return found
-        beam, reached = 2 * beam, share
+        beam = 2 * beam
+        if entries or share < reached + LEAST_GAIN:
+            entries = beam
+        reached = share
 
 
 def similarities(pairs: DataFrame, queries: DataFrame, index: Index) -> DataFrame:

@@ -127,7 +127,9 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     radius never do.
     """
     total = F.bit_count("bits")
-    tiles = max(1, math.ceil(prints.count() / TILE))
+    count = prints.count()
+    # Larger tiles for very many fingerprints, so that fewer are sent around for each comparison.
+    tiles = max(1, math.ceil(count / min(8 * TILE, max(TILE, count / 64))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [batch.column(0).to_numpy(zero_copy_only=False) for batch in batches]
@@ -180,7 +182,11 @@ def duplicate_groups(docs: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     its rows has one). Equal fingerprints are compared once. Texts without
     words have fingerprint 0 and link like any other.
     """
-    rows = docs.select("doc_id", simhash_bits("text").alias("bits")).checkpoint()
+    return groups_of(docs.select("doc_id", simhash_bits("text").alias("bits")).checkpoint(), radius)
+
+
+def groups_of(rows: DataFrame, radius: int) -> DataFrame:
+    """As :func:`duplicate_groups`, for rows that have their fingerprint ``bits`` already."""
     prints = rows.groupBy("bits").agg(F.min("doc_id").alias("least")).checkpoint()
     member = connected_components(near_links(prints, radius))
     rooted = prints.join(member, F.col("bits") == F.col("node"), "left").select(
@@ -196,10 +202,12 @@ def drop_near_duplicates(docs: DataFrame, radius: int = MAX_DISTANCE) -> DataFra
     Rows without a doc_id stay only where their group has no other.
     """
     missing = F.lit(-(1 << 63))  # stands for a missing id; within a group such rows come last
+    # Texts are hashed once and kept with their fingerprints.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), simhash_bits("text").alias("bits")).checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "bits")
-    kept = duplicate_groups(docs, radius).groupBy("root").agg(F.min(order).alias("kept"))
+    kept = groups_of(rows.select("doc.doc_id", "bits"), radius).groupBy("root").agg(F.min(order).alias("kept"))
     kept = kept.select(F.coalesce("kept.doc_id", missing).alias("id"), F.col("kept.bits").alias("bits"))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce("doc_id", missing).alias("id"), simhash_bits("text").alias("bits"))
+    rows = rows.withColumn("id", F.coalesce("doc.doc_id", missing))
     # Rows may repeat an id and a fingerprint; the first by text stays.
     first = F.row_number().over(Window.partitionBy("id", "bits").orderBy("doc.text"))
     return rows.join(kept, ["id", "bits"], "left_semi").withColumn("place", first).where("place = 1").select("doc.*")
