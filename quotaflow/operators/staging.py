@@ -180,18 +180,22 @@ def cda_positions_fact(rows: DataFrame) -> DataFrame:
     return consolidate_positions(cda_position_rows(rows, cluster_by=POSITION_KEYS))
 
 
+def cda_net_asset_rows(rows: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+    """Rows of the net-asset member with a fund, date and readable value, one per landed row."""
+    ids = row_id_columns(rows)
+    keyed = keyed_rows(rows).select(*ids, "cnpj", "data_referencia", comma_decimal("VL_PATRIM_LIQ").alias("patrimonio_liquido"))
+    return dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()), cluster_by or ids)
+
+
 def cda_net_assets_fact(rows: DataFrame) -> DataFrame:
     """Net assets per archive, fund and month from the holdings filing's net-asset member.
 
     Unparseable values are dropped; zero and negative ones are kept; a repeated
     fund-month inside one archive adds up.
     """
-    keyed = keyed_rows(rows).select(
-        *row_id_columns(rows), "cnpj", "data_referencia", comma_decimal("VL_PATRIM_LIQ").alias("patrimonio_liquido")
-    )
     # One shuffle by the grouping keys serves both the copy removal and the sum.
     return (
-        dedupe(keyed.filter(F.col("patrimonio_liquido").isNotNull()), NET_ASSET_KEYS)
+        cda_net_asset_rows(rows, NET_ASSET_KEYS)
         .groupBy(*NET_ASSET_KEYS)
         .agg(exact_sum("patrimonio_liquido", MONEY_SCALE).alias("patrimonio_liquido"))
     )

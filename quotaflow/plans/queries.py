@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions import format_count, format_currency, format_percent, fund_label, dataset_path
 from quotaflow.operators import comparisons, curated, documents, holdings, reports, series, sinks, staging
-from quotaflow.plans import publish
+from quotaflow.plans import publish, raw_load
 from quotaflow.plans import star_schema as star
 from quotaflow.plans.analytics import FundAnalytics
 from quotaflow.plans.params import RunParams
@@ -104,6 +104,12 @@ def dim_classe_anbima(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved(staging.distinct_values(Feeds(spark, tables_dir).fund_registry, "classe_anbima"), tables_dir, "dim_classe_anbima")
 
 
+def load_raw_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw regulator files into staging tables; one row per file and kind of rows with its control totals."""
+    out = out_dir or output_folder(spark, tables_dir, None, "raw_files")
+    return raw_load.load_raw_files(Feeds(spark, tables_dir).landed_files, out)
+
+
 def malformed_cnpj_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.malformed_cnpj_report(Feeds(spark, tables_dir))
 

@@ -8,6 +8,7 @@ schema keeps ids as text and makes a missing column an error at read time.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -134,6 +135,14 @@ LANDED_SCHEMAS: dict[str, StructType] = {
             StructField("bytes_received", LongType(), True),
         ]
     ),
+    "landed_files": StructType(
+        [
+            StructField("file_id", LongType(), True),
+            StructField("file_name", StringType(), True),
+            StructField("landed_at", TimestampType(), True),
+            StructField("content", BinaryType(), True),
+        ]
+    ),
 }
 
 
