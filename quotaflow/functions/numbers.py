@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 from pyspark.sql.types import DecimalType
 
 # A plain dot-decimal number: optional sign, digits with an optional fraction
@@ -78,19 +79,28 @@ def safe_percent(value: Column | str, total: Column | str) -> Column:
     return F.coalesce(F.try_divide(_col(value), _col(total)), F.lit(0.0)) * F.lit(100.0)
 
 
-def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Sum of a double column that doesn't depend on the order of its rows.
+def exact_sum(c: Column | str, scale: int = MONEY_SCALE, over: WindowSpec | None = None) -> Column:
+    """Sum of a double column that doesn't depend on the order of its rows, or its sum over a window.
 
     Values are summed in decimal with ``scale`` places. What a value has beyond
     those places, or beyond the range of the type, is summed apart as a double
     and added, so no digit is lost and no value fails. Null when every input is
     null.
     """
+    parts = partial_sums(c, scale)
+    return joined_sum(*[part.over(over) for part in parts]) if over else joined_sum(*parts)
+
+
+def partial_sums(c: Column | str, scale: int = MONEY_SCALE) -> tuple[Column, Column]:
+    """The decimal and the double sum that :func:`exact_sum` joins, for totals that are stored and added up later."""
     value = _col(c)
     # 28 digits leave room for the sum of 10 billion values in 38.
     exact = value.try_cast(DecimalType(28, scale))
-    rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
+    return F.sum(exact), F.sum(value - F.coalesce(exact.cast("double"), F.lit(0.0)))
+
+
+def joined_sum(exact: Column, rest: Column) -> Column:
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + rest
 
 
 def exact_difference(a: Column | str, b: Column | str, scale: int = MONEY_SCALE) -> Column:

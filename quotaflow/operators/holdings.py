@@ -134,7 +134,7 @@ def allocation_by_type(holdings: DataFrame) -> DataFrame:
     )
     # One row per fund, date and type: the window input is already aggregated.
     w = Window.partitionBy("cnpj", "data")
-    total = F.sum(F.col("valor_mercado").cast("decimal(38,2)")).over(w).cast("double")
+    total = exact_sum("valor_mercado", MONEY_SCALE, over=w)
     return by_type.select(
         "cnpj",
         "data",

@@ -260,7 +260,7 @@ def returns_with_category(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame
 def category_daily_returns(joined: DataFrame) -> DataFrame:
     """Per day and category: unweighted mean return and row count."""
     return joined.groupBy("data", "categoria_cvm").agg(
-        (F.sum(F.col("retorno_pct").cast("decimal(38,4)")).cast("double") / F.count(F.lit(1))).alias("mean_retorno_pct"),
+        (exact_sum("retorno_pct") / F.count(F.lit(1))).alias("mean_retorno_pct"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -286,9 +286,7 @@ def manager_latest_net_assets(dim_fundo: DataFrame, snapshot: DataFrame) -> Data
     joined = pairs.join(snap, "cnpj", "left")
     return joined.groupBy("gestora").agg(
         F.count("data").alias("funds_reporting"),
-        F.coalesce(F.sum(F.col("patrimonio_liquido").cast("decimal(38,2)")).cast("double"), F.lit(0.0)).alias(
-            "patrimonio_liquido"
-        ),
+        F.coalesce(exact_sum("patrimonio_liquido"), F.lit(0.0)).alias("patrimonio_liquido"),
         F.max("data").alias("last_date"),
     )
 

@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.functions import format_count, format_currency, format_percent, fund_label, dataset_path
-from quotaflow.operators import comparisons, curated, documents, holdings, reports, series, sinks, staging
+from quotaflow.operators import comparisons, curated, documents, holdings, issuers, quote_history, reports, series, sinks, snapshots, staging
 from quotaflow.plans import publish, raw_load
 from quotaflow.plans import star_schema as star
 from quotaflow.plans.analytics import FundAnalytics
 from quotaflow.plans.params import RunParams
 from quotaflow.schemas import FATO_COTA_DIARIA, LANDED_SCHEMAS
 from quotaflow.session import run_folder
-from quotaflow.sources.landed import Feeds, dedupe_rows, drop_truncated, latest_rows, truncated_files
-from quotaflow.streaming import StreamSpec, refresh_months, run_stream, staged_rows
+from quotaflow.sources.landed import Feeds, dedupe_rows, drop_truncated, latest_rows, rows_of_versions, truncated_files
+from quotaflow.streaming import StreamSpec, daily_totals, refresh_months, rollup_store, run_stream, staged_rows
 from quotaflow.sources.manifest import expected_files, file_load_report as load_report, month_window
 
 # Registered runs cover the whole landed history and include exchange quotes.
@@ -596,3 +596,81 @@ def fund_performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered funds by twelve-month return, volatility and deepest fall, ranked in their category."""
     a = _analytics(spark, tables_dir, None)
     return comparisons.fund_performance(a.returns, a.dim_fundo)
+
+
+# ---- quotes over time ---------------------------------------------------------------------
+
+
+def exchange_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exchange quote against the fund's last regulator quote on or before its date."""
+    feeds = Feeds(spark, tables_dir)
+    return quote_history.exchange_price_gap(star.ingest_exchange_quotes(feeds), star.ingest_daily(feeds))
+
+
+def quotes_as_known_at(spark: SparkSession, tables_dir: str, times: list[dt.datetime] | None = None) -> DataFrame:
+    """Each fund's latest quote as it was known at ``times``, by default at the start of every month.
+
+    All quotes are saved with the time span in which each was current.
+    """
+    raw = Feeds(spark, tables_dir).daily_reports
+    spans = _saved(quote_history.quote_spans(raw).drop("ref_month"), tables_dir, "quote_spans")
+    return quote_history.quotes_as_known_at(spans, quote_history.month_starts(raw) if times is None else times)
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fund's unbroken reporting periods and the reporting days missing between them."""
+    return quote_history.reporting_gaps(star.ingest_daily(Feeds(spark, tables_dir)))
+
+
+def category_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope of each fund's daily return against its category's mean over the last 90 days."""
+    a = _analytics(spark, tables_dir, None)
+    return quote_history.category_beta(a.returns, a.dim_fundo)
+
+
+def table_snapshots(
+    spark: SparkSession, tables_dir: str, times: list[dt.datetime] | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """Commit a version of the daily quotes for each of ``times``, by default for the end of every year.
+
+    Returns all versions read back. Each call makes a new table unless ``table_dir`` is given.
+    """
+    raw = Feeds(spark, tables_dir).daily_reports
+    table = table_dir or f"{_new_publish_folder(spark, tables_dir, None)}/daily_quotes"
+    for time in snapshots.last_landings_of_years(raw) if times is None else times:
+        snapshots.commit_version(raw, table, time)
+    return snapshots.version_summary(spark, table)
+
+
+def maintained_rollups(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Daily rollups from stored totals of each file, brought up to date with what has landed.
+
+    Without ``store`` a new one is filled with every file's first landing, and then
+    brought up to date with the restated ones.
+    """
+    feeds = Feeds(spark, tables_dir)
+    if store is None:
+        store = f"{_new_publish_folder(spark, tables_dir, None)}/rollup_store"
+        first = rows_of_versions(feeds.daily_reports, feeds.versions("daily_reports", latest=False))
+        rollup_store.take_landings(first.drop("ref_month"), feeds.fund_registry, store)
+    rollup_store.take_landings(feeds.daily_reports, feeds.fund_registry, store)
+    return rollup_store.maintained_rollups(spark, store)
+
+
+def late_daily_totals(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Totals of each day that close 45 days after it, and apart from them those of what landed later."""
+    out = _stream_folder(spark, landing_dir or tables_dir, "daily_totals")
+    return daily_totals.late_daily_totals(spark, landing_dir or tables_dir, out)
+
+
+# ---- issuers ------------------------------------------------------------------------------
+
+
+def portfolio_overlap(spark: SparkSession, tables_dir: str, min_overlap: float = 50.0) -> DataFrame:
+    """Pairs of funds whose portfolios on one date lie at least half with the same issuers."""
+    return issuers.portfolio_overlap(star.ingest_cda_positions(Feeds(spark, tables_dir)), min_overlap)
+
+
+def issuer_holder_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every issuer and year, about how many funds started and stopped holding it."""
+    return issuers.issuer_holder_turnover(star.ingest_cda_positions(Feeds(spark, tables_dir)))
