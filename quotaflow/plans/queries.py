@@ -480,7 +480,7 @@ def stream_daily_reports(spark: SparkSession, tables_dir: str, landing_dir: str
     """Stage daily report files as they land, each path once at its first landing."""
     out = _stream_folder(spark, landing_dir or tables_dir, "daily_reports")
     run_stream(spark, landing_dir or tables_dir, "daily_reports*.parquet", daily_stream_spec(), out)
-    return staged_rows(spark, out).drop("ref_month")
+    return staged_rows(spark, out, daily_stream_spec()).drop("ref_month")
 
 
 def cda_stream_spec(truncated: DataFrame) -> StreamSpec:
@@ -498,7 +498,7 @@ def stream_cda_positions(spark: SparkSession, tables_dir: str, landing_dir: str
     out = _stream_folder(spark, landing_dir or tables_dir, "cda_positions")
     spec = cda_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
     run_stream(spark, landing_dir or tables_dir, "cda_positions*.parquet", spec, out)
-    return staging.consolidate_positions(staged_rows(spark, out)).select(
+    return staging.consolidate_positions(staged_rows(spark, out, spec)).select(
         "source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin", "valor_mercado", "fonte"
     )
 
@@ -515,7 +515,7 @@ def stream_holder_profiles(spark: SparkSession, tables_dir: str, landing_dir: st
     out = _stream_folder(spark, landing_dir or tables_dir, "holder_profiles")
     run_stream(spark, landing_dir or tables_dir, "holder_profiles*.parquet", profile_stream_spec(), out)
     return (
-        staged_rows(spark, out)
+        staged_rows(spark, out, profile_stream_spec())
         .groupBy("cnpj", "data_referencia")
         .agg(F.sum("numero_cotistas").cast("long").alias("numero_cotistas"))
     )
@@ -531,7 +531,7 @@ def stream_exchange_quotes(spark: SparkSession, tables_dir: str, landing_dir: st
     """Stage exchange workbook rows as workbooks land, each row once."""
     out = _stream_folder(spark, landing_dir or tables_dir, "exchange_quotes")
     run_stream(spark, landing_dir or tables_dir, "exchange_quotes*.parquet", exchange_stream_spec(), out)
-    return staged_rows(spark, out)
+    return staged_rows(spark, out, exchange_stream_spec())
 
 
 # Default refresh: the regulator's usual two-year window, refreshed after a

@@ -37,8 +37,9 @@ def late_daily_totals(
 
     Late rows are also saved as a table of their own in ``late_rows`` under ``out_dir``.
     """
-    run_stream(spark, landing_dir, "daily_reports*.parquet", totals_stream(delay), out_dir, files_per_batch)
-    rows = staged_rows(spark, out_dir)
+    spec = totals_stream(delay)
+    run_stream(spark, landing_dir, "daily_reports*.parquet", spec, out_dir, files_per_batch)
+    rows = staged_rows(spark, out_dir, spec)
     rows.where("late").write.mode("overwrite").parquet(f"{out_dir}/late_rows")
 
     def side(late: bool, prefix: str) -> list[F.Column]:

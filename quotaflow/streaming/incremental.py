@@ -26,12 +26,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quotaflow.session import broadcast_if_small
 
 ROWS = "rows"
 FILES = "files"
+FILE_REGISTER = StructType([StructField("source_file", StringType()), StructField("landed_at", TimestampType())])
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,9 @@ class StreamSpec:
 
     ``transform`` types the rows of the chosen landings and must keep the
     ``row_key`` columns. With ``first_landing`` false (feeds without landing
-    times) every row of a file is taken once, whichever batch brings it.
+    times) every row of a file is taken once, whichever batch brings it: a later
+    batch that repeats all rows staged so far is the file landing again, so only what
+    is new in it counts; any other is the rest of the file, with copies in it kept.
     """
 
     schema: StructType
@@ -55,10 +58,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
+    """What earlier batches wrote. The schema is declared, as batches without rows leave no files."""
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+    return spark.read.schema(_with_batch(schema)).parquet(path).filter(F.col("batch_id") < batch_id)
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch_id", LongType())])
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -78,7 +86,7 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
     chosen = batch
     if spec.first_landing:
         firsts = batch.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-        known = _earlier(spark, files_path, batch_id)
+        known = _earlier(spark, files_path, batch_id, FILE_REGISTER)
         if known is not None:
             recorded = known.select("source_file", F.col("landed_at").alias("_seen"))
             firsts = firsts.join(recorded, "source_file", "left")
@@ -89,7 +97,7 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
         chosen = batch.join(pick, ["source_file", "landed_at"], "left_semi")
     else:
         firsts = batch.select("source_file", F.lit(None).cast("timestamp").alias("landed_at")).distinct()
-        known = _earlier(spark, files_path, batch_id)
+        known = _earlier(spark, files_path, batch_id, FILE_REGISTER)
         seen = F.lit(True).alias("_seen")
         if known is not None:
             firsts = firsts.join(known.select("source_file", seen), "source_file", "left")
@@ -102,9 +110,13 @@ def process_batch(batch: DataFrame, batch_id: int, spec: StreamSpec, out_dir: st
     # collected) file table says which files those are, so the common case reads
     # no earlier staged rows at all.
     continued = [r["source_file"] for r in firsts.filter(F.col("_seen").isNotNull()).select("source_file").collect()]
-    staged = _earlier(spark, rows_path, batch_id) if continued else None
+    staged = _earlier(spark, rows_path, batch_id, typed.schema) if continued else None
     if staged is not None:
         prior_keys = staged.filter(F.col("source_file").isin(continued)).select(*spec.row_key)
+        if not spec.first_landing:
+            again = prior_keys.distinct().join(typed.select(*spec.row_key, F.lit(1).alias("_again")).distinct(), list(spec.row_key), "left")
+            whole = again.groupBy("source_file").agg(F.count("_again").alias("n"), F.count("*").alias("all")).where("n = all")
+            prior_keys = prior_keys.join(whole, "source_file", "left_semi")
         typed = typed.join(prior_keys, list(spec.row_key), "left_anti").select(*typed.columns)
     _write_batch(typed, rows_path, batch_id)
     _write_batch(new_files, files_path, batch_id)
@@ -137,6 +149,14 @@ def run_stream(
     query.awaitTermination()
 
 
-def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows staged so far, without the batch bookkeeping column."""
-    return spark.read.parquet(f"{out_dir}/{ROWS}").drop("batch_id")
+def staged_rows(spark: SparkSession, out_dir: str, spec: StreamSpec | None = None) -> DataFrame:
+    """All rows staged so far, without the batch bookkeeping column.
+
+    With ``spec`` the columns are known, so there may be no rows yet.
+    """
+    if spec is None:
+        return spark.read.parquet(f"{out_dir}/{ROWS}").drop("batch_id")
+    schema = spec.transform(spark.createDataFrame([], spec.schema)).schema
+    if not _exists(spark, f"{out_dir}/{ROWS}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_with_batch(schema)).parquet(f"{out_dir}/{ROWS}").drop("batch_id")

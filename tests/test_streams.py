@@ -96,3 +96,23 @@ def test_landing_split_across_batches_counts_copies_once(spark, sf001, scratch):
     want = normalized(staging.daily_fact(one).drop("ref_month").collect())
     assert got == want
     assert spark.read.parquet(f"{out}/rows").select("batch_id").distinct().count() == 2
+
+
+def test_streams_of_empty_tables_give_no_rows(spark, sf001, scratch):
+    for name in ("daily_reports", "cda_positions", "holder_profiles", "exchange_quotes"):
+        Feeds(spark, sf001).table(name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+        stream = getattr(queries, f"stream_{name}")
+        # The second call finds rows that landed after an empty batch.
+        assert stream(spark, sf001, landing_dir=scratch).count() == 0
+        Feeds(spark, sf001).table(name).limit(50).write.parquet(f"{scratch}/{name}_later.parquet")
+        assert stream(spark, sf001, landing_dir=scratch).count() > 0
+
+
+def test_copies_in_a_split_workbook_stay(spark, sf001, scratch):
+    raw = Feeds(spark, sf001).exchange_quotes
+    book = raw.filter(F.col("source_file") == raw.agg(F.min("source_file")).first()[0]).dropDuplicates(["sheet_row"])
+    first, rest = book.filter("sheet_row <= 20"), book.filter("sheet_row > 20 OR sheet_row = 7")  # row 7 comes twice
+    for i, part in enumerate([first, rest, book]):  # at last the whole workbook lands again
+        part.coalesce(1).write.parquet(f"{scratch}/exchange_quotes_{i}.parquet")
+        got = queries.stream_exchange_quotes(spark, sf001, landing_dir=scratch)
+    assert normalized(got.collect()) == normalized(staging.exchange_quotes_fact(first.unionByName(rest)).collect())
