@@ -173,6 +173,11 @@ class FundAnalytics:
     def by_asset(self) -> DataFrame:
         return holdings.allocation_by_asset(self.holdings_fact)
 
+    @cached_property
+    def by_asset_saved(self) -> DataFrame:
+        """The same, checkpointed for jobs that read it several times, so that its join runs once."""
+        return self.by_asset.checkpoint()
+
     def requested_or_first(self, requested: dt.date | None) -> Column:
         if requested is not None:
             return F.lit(requested).cast("date")
@@ -180,7 +185,7 @@ class FundAnalytics:
 
     def positions_on_date(self, requested: dt.date | None = None) -> DataFrame:
         """Positions on ``requested`` (default: the first portfolio date on file)."""
-        return holdings.positions_on_date(self.by_asset, self.requested_or_first(requested))
+        return holdings.positions_on_date(self.by_asset_saved, self.requested_or_first(requested))
 
     def ranked_composition(self, requested: dt.date | None = None) -> DataFrame:
         return holdings.ranked_composition(self.positions_on_date(requested), self.top_holdings)

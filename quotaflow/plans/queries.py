@@ -239,7 +239,7 @@ def asset_weight_totals(
 def top_assets_history(
     spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    return holdings.top_assets_history(_analytics(spark, tables_dir, None, reuse=True).by_asset, start, end)
+    return holdings.top_assets_history(_analytics(spark, tables_dir, None, reuse=True).by_asset_saved, start, end)
 
 
 def issuer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -104,16 +104,23 @@ def first_landing(df: DataFrame) -> DataFrame:
     return dedupe_rows(first_rows(df))
 
 
+def chosen_fetches(download_log: DataFrame, which: str = "latest") -> DataFrame:
+    """Each file's latest (or first) successful fetch; of several at one time the last (or first) by fetch_id."""
+    time, fetch = F.col("fetched_at"), F.col("fetch_id")
+    order = [time.desc(), fetch.desc()] if which == "latest" else [time.asc(), fetch.asc()]
+    # The log has one row per fetch attempt and does not grow with the data.
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
+    return download_log.filter(F.col("http_status") == 200).withColumn("_n", place).filter(F.col("_n") == 1).drop("_n")
+
+
+def is_short() -> Column:
+    """Whether a fetch got fewer bytes than announced."""
+    return F.col("bytes_received") < F.col("content_length")
+
+
 def truncated_files(download_log: DataFrame, which: str = "latest") -> DataFrame:
     """File names whose latest (or first) successful fetch got fewer bytes than announced."""
-    ok = download_log.filter(F.col("http_status") == 200)
-    order = F.col("fetched_at").desc() if which == "latest" else F.col("fetched_at").asc()
-    # The log has one row per fetch attempt and does not grow with the data.
-    w = Window.partitionBy("file_name").orderBy(order, F.col("fetch_id"))
-    picked = ok.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-    return picked.filter(F.col("bytes_received") < F.col("content_length")).select(
-        F.col("file_name").alias("source_file")
-    )
+    return chosen_fetches(download_log, which).filter(is_short()).select(F.col("file_name").alias("source_file"))
 
 
 def drop_truncated(df: DataFrame, truncated: DataFrame) -> DataFrame:

@@ -79,12 +79,15 @@ def first_sheet_rows(data: bytes):
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rid)
     sheet_path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+    # References of rows and cells are optional; without one, each follows the one before it.
+    number = 0
     with zf.open(sheet_path) as fh:
         for _, el in ET.iterparse(fh, events=("end",)):
             if el.tag != f"{{{_NS['m']}}}row":
                 continue
-            cells = {}
+            cells, column = {}, -1
             for c in el.findall("m:c", _NS):
+                column = _column_index(c.get("r")) if c.get("r") else column + 1
                 kind = c.get("t")
                 if kind == "inlineStr":
                     text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
@@ -93,18 +96,23 @@ def first_sheet_rows(data: bytes):
                     if v is None or v.text is None:
                         continue
                     text = shared[int(v.text)] if kind == "s" else (v.text if kind in ("str", "b", "e") else _cell_text(v.text))
-                cells[_column_index(c.get("r"))] = text
-            yield int(el.get("r")), cells
+                cells[column] = text
+            number = int(el.get("r") or number + 1)
+            yield number, cells
             el.clear()
 
 
 def scan_workbooks(spark: SparkSession, path: str, pattern: str | None = "*.xlsx", batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Rows of the first sheet of every workbook, stacked, with per-file headers.
 
-    A workbook that cannot be opened gives no rows.
+    A workbook that can't be read to its end gives no rows.
     """
 
     def decode(batches):
+        import xml.etree.ElementTree as ET
+        import zipfile
+        import zlib
+
         import pyarrow as pa
 
         arrow_schema = _arrow(WORKBOOK_SCHEMA)
@@ -112,11 +120,14 @@ def scan_workbooks(spark: SparkSession, path: str, pattern: str | None = "*.xlsx
             paths = rb.column("path").to_pylist()
             contents = rb.column("content")
             for i, p in enumerate(paths):
+                content = contents[i].as_py()
                 try:
-                    rows = first_sheet_rows(contents[i].as_py())
-                    header_row = next(rows, None)
-                except Exception:
+                    for _ in first_sheet_rows(content):  # none of its rows may come out if a later one is broken
+                        pass
+                except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, LookupError, ValueError, AttributeError, RuntimeError):
                     continue
+                rows = first_sheet_rows(content)
+                header_row = next(rows, None)
                 if header_row is None:
                     continue
                 header = {normalize_header(v): j for j, v in header_row[1].items()}

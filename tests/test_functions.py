@@ -119,9 +119,11 @@ def test_display_formats(spark):
 def test_first_matching_date_format(spark):
     from quotaflow.functions import parse_date_formats
 
-    got = one(spark, lambda c: parse_date_formats(c, ["dd/MM/yyyy", "yyyy-MM-dd"]), "2023-05-01")
-    assert got == dt.date(2023, 5, 1)
-    assert one(spark, lambda c: parse_date_formats(c, ["dd/MM/yyyy"]), "x") is None
+    # The text fits the last two formats, and the earlier one of them counts.
+    formats = ["yyyyMMdd", "d.M.yyyy", "M.d.yyyy"]
+    assert one(spark, lambda c: parse_date_formats(c, formats), "3.11.2019") == dt.date(2019, 11, 3)
+    assert one(spark, lambda c: parse_date_formats(c, formats), "3.31.2019") == dt.date(2019, 3, 31)
+    assert one(spark, lambda c: parse_date_formats(c, formats), "31/3/2019") is None
 
 
 def test_strict_date_parsing_fails_on_unknown_format(spark):

@@ -206,3 +206,28 @@ def test_distributed_rank_equals_row_number_on_a_hot_group(spark):
     keys = [F.col("cnpj").asc()] + order
     spread = df.repartitionByRange(8, *keys).filter(F.col("cnpj") == "hot").select(F.spark_partition_id().alias("p"))
     assert spread.distinct().count() > 1
+
+
+def test_values_beyond_the_decimal_type_add_up(spark):
+    day, huge = D(2021, 5, 31), 1e37
+    held = positions(spark, [("71", day, "A", None, None, huge), ("71", day, "B", None, None, 3 * huge)])
+    assert {r["tipo_ativo"]: r["percentual"] for r in holdings.allocation_by_type(held).collect()} == {"A": 25.0, "B": 75.0}
+    funds = dim(spark, [(1, "71", "x", "R", "G", None, None), (2, "82", "x", "R", "G", None, None)])
+    quotes = series.valid_quotes(daily(spark, [("71", day, 1.0, huge, 1), ("82", day, 1.0, huge, 1)]))
+    assert series.manager_latest_net_assets(funds, series.latest_daily_snapshot(quotes, funds)).first()["patrimonio_liquido"] == 2 * huge
+    returns = spark.createDataFrame([(day, "R", 1e35), (day, "R", 3e35)], "data date, categoria_cvm string, retorno_pct double")
+    assert series.category_daily_returns(returns).first()["mean_retorno_pct"] == 2e35
+
+
+def test_date_domain_covers_funds_with_and_without_rows(spark):
+    funds = dim(spark, [(1, "71", "x", None, None, None, None), (2, "82", "x", None, None, None, None), (3, "71", "X", None, None, None, None)])
+    day, later = D(2021, 5, 10), D(2021, 5, 14)
+    rows = spark.createDataFrame([("71", later), ("71", day), ("71", later), ("71", None), ("93", day)], "cnpj string, data date")
+    got = series.date_domain(funds, {"daily": rows, "cotistas": rows.limit(0)}).collect()
+    assert {(r["cnpj"], r["series"]): (r["first_date"], r["last_date"], r["dates"]) for r in got} == {
+        ("71", "daily"): (day, later, [day, later]),
+        ("71", "cotistas"): (None, None, []),
+        ("82", "daily"): (None, None, []),
+        ("82", "cotistas"): (None, None, []),
+    }
+    assert len(got) == 4

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from pathlib import Path
 
@@ -154,6 +155,39 @@ def test_workbooks_with_either_header_pair(spark, scratch):
     assert rows.filter(F.col("cnpj_do_fundo").isNotNull()).count() == 1
 
 
+def test_workbooks_without_references_and_broken_ones(spark, scratch):
+    book = xlsx([["CNPJ", "Data"], ["71", "02/01/2023"], ["72", "03/01/2023"]])
+
+    def edited(name: str, change) -> None:
+        with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(Path(scratch) / name, "w") as new:
+            for part in old.namelist():
+                text = old.read(part).decode()
+                new.writestr(part, change(text) if "sheet1" in part else text)
+
+    edited("plain.xlsx", lambda text: re.sub(r' r="[A-Z]*[0-9]+"', "", text))
+    edited("broken.xlsx", lambda text: text.replace("<t>72</t>", "<t>72</x>"))
+    edited("missing.xlsx", lambda text: text.replace('t="s"><v>0<', 't="s"><v>9<'))
+    (Path(scratch) / "empty.xlsx").write_bytes(b"")
+    rows = scan_workbooks(spark, scratch).orderBy("sheet_row").collect()
+    assert [(r.source_file, r.sheet_row, r.cnpj, r.data) for r in rows] == [
+        ("plain.xlsx", 2, "71", "02/01/2023"),
+        ("plain.xlsx", 3, "72", "03/01/2023"),
+    ]
+
+
+def test_fetches_at_one_time_count_alike_everywhere(spark):
+    """Made-up log: of two fetches at one time, the later one by number is whole."""
+    from quotaflow.sources.landed import truncated_files
+    from quotaflow.sources.manifest import fetch_status
+
+    rows = [(1, "a.zip", 200, 10, 5), (2, "a.zip", 200, 10, 10), (3, "a.zip", 404, 10, 5), (4, "b.zip", 200, 10, 10), (5, "b.zip", 200, 10, 5)]
+    log = spark.createDataFrame(rows, "fetch_id long, file_name string, http_status int, content_length long, bytes_received long")
+    log = log.withColumn("fetched_at", F.lit("2021-01-01").cast("timestamp"))
+    assert {tuple(r) for r in fetch_status(log).collect()} == {("a.zip", "ok"), ("b.zip", "corrupt")}
+    assert [r[0] for r in truncated_files(log).collect()] == ["b.zip"]
+    assert [r[0] for r in truncated_files(log, which="first").collect()] == ["a.zip"]
+
+
 def test_file_feeds_give_the_daily_fact_of_the_landed_rows(spark, sf0001, scratch):
     from quotaflow.plans.star_schema import ingest_daily
     from quotaflow.sources.files import FileFeeds
