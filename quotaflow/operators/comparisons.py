@@ -160,3 +160,45 @@ def fund_performance(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     return funds.join(category, "cnpj").select(
         "cnpj", "data", "categoria_cvm", "return_12m", "volatility_12m", "max_drawdown", place.alias("category_rank")
     )
+
+
+def net_assets_attribution(daily: DataFrame, dim_fundo: DataFrame) -> DataFrame:
+    """Each category's monthly change in net assets, split into flows, market result, and funds that came or went.
+
+    A fund's closing is what its rows of the month's last date add up to, and its
+    opening the closing of the month before. ``entered`` has the closings of funds
+    without an opening, ``departed`` the openings of those without a closing, and
+    ``flows`` the net inflows of funds with both; ``market`` is what remains.
+    """
+    zero = F.lit(0.0)
+    days = daily.groupBy("cnpj", "data_cotacao").agg(
+        exact_sum("patrimonio_liquido").alias("net"),
+        (F.coalesce(exact_sum("captacoes"), zero) - F.coalesce(exact_sum("resgates"), zero)).alias("flow"),
+    )
+    months = days.groupBy("cnpj", F.trunc("data_cotacao", "month").alias("month")).agg(
+        F.max_by("net", "data_cotacao").alias("closing"), exact_sum("flow").alias("flow")
+    )
+    # A closing counts again as the opening of the following month, up to the last one.
+    last = months.agg(F.max("month")).scalar()
+    none = F.lit(None).cast("double")
+    sides = F.array(
+        F.struct(F.col("month").alias("of"), none.alias("opening"), F.col("closing").alias("closing"), F.col("flow").alias("flow")),
+        F.struct(F.add_months("month", 1).alias("of"), F.col("closing").alias("opening"), none.alias("closing"), none.alias("flow")),
+    )
+    funds = months.withColumn("last", last).select("cnpj", "last", F.inline(sides)).where("of <= last")
+    funds = funds.groupBy("cnpj", "of").agg(*[F.max(c).alias(c) for c in ("opening", "closing", "flow")])
+    category = dim_fundo.groupBy("cnpj").agg(F.max_by("categoria_cvm", "position").alias("categoria_cvm"))
+    joined = funds.join(broadcast_if_small(category), "cnpj", "left")
+    stays = F.col("opening").isNotNull() & F.col("closing").isNotNull()
+    parts = {
+        "opening": F.col("opening"),
+        "entered": F.when(F.col("opening").isNull(), F.col("closing")),
+        "departed": F.when(F.col("closing").isNull(), F.col("opening")),
+        "flows": F.when(stays, F.col("flow")),
+        "closing": F.col("closing"),
+    }
+    summed = joined.groupBy(F.col("of").alias("month"), "categoria_cvm").agg(
+        *[F.coalesce(exact_sum(value), zero).alias(name) for name, value in parts.items()]
+    )
+    market = F.col("closing") - F.col("opening") - F.col("entered") + F.col("departed") - F.col("flows")
+    return summed.select("month", "categoria_cvm", "opening", "entered", "departed", "flows", market.alias("market"), "closing")

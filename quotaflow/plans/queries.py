@@ -12,6 +12,7 @@ Without parameters a run covers the whole landed history (see
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -592,6 +593,25 @@ def net_assets_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def net_assets_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's monthly change in net assets: flows, market result, and funds that came or went."""
+    a = _analytics(spark, tables_dir, None)
+    return comparisons.net_assets_attribution(a.daily, a.dim_fundo)
+
+
+def registry_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched funds against the filings: to add, without filings, repeated, or renamed."""
+    feeds = Feeds(spark, tables_dir)
+    return reports.registry_review(feeds.fund_registry, star.ingest_daily(feeds), star.net_asset_rows(feeds))
+
+
+def unreadable_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and columns in which staging loses dates or numbers because it can't read them."""
+    feeds = Feeds(spark, tables_dir)
+    parts = [reports.unreadable_values(dedupe_rows(feeds.latest(feed)), feed) for feed in reports.READ_RULES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fund_performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered funds by twelve-month return, volatility and deepest fall, ranked in their category."""
     a = _analytics(spark, tables_dir, None)

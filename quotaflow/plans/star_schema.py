@@ -64,6 +64,11 @@ def consolidated_net_assets(feeds: Feeds) -> DataFrame:
     return staging.cda_net_assets_fact(_cda_rows(feeds, "cda_net_assets"))
 
 
+def net_asset_rows(feeds: Feeds) -> DataFrame:
+    """Current, untruncated rows of the holdings filing's net-asset member."""
+    return _cda_rows(feeds, "cda_net_assets")
+
+
 def profile_rows(feeds: Feeds) -> DataFrame:
     """Current, untruncated shareholder profile rows."""
     return _cda_rows(feeds, "holder_profiles")
