@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions import exact_sum
-from quotaflow.operators.series import registered, source_order
+from quotaflow.operators.series import registered, return_order
 from quotaflow.operators.staging import daily_fact
 from quotaflow.session import broadcast_if_small
 
@@ -129,8 +129,7 @@ def category_beta(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     several on one date the last counts, and a fund's first date has none. The slope
     is null below 20 observations or if the category's return never changed.
     """
-    order = F.struct(*[column.alias(f"o{i}") for i, column in enumerate(source_order())])
-    days = registered(returns, dim_fundo).groupBy("cnpj", "data").agg(F.max_by("retorno_pct", order).alias("own"))
+    days = registered(returns, dim_fundo).groupBy("cnpj", "data").agg(F.max_by("retorno_pct", return_order()).alias("own"))
     later = F.col("data") > F.min("data").over(Window.partitionBy("cnpj"))
     category = dim_fundo.groupBy("cnpj").agg(F.max_by("categoria_cvm", "position").alias("categoria_cvm"))
     rows = days.withColumn("later", later).where("later").join(broadcast_if_small(category), "cnpj")

@@ -85,6 +85,11 @@ def quote_order() -> F.Column:
     return F.struct(F.col("data"), *[c.alias(f"o{i}") for i, c in enumerate(source_order())])
 
 
+def return_order() -> F.Column:
+    """Order of a fund's returns. Copies of a quote share a place; all but the first of them return 0, so the last one does."""
+    return F.struct(quote_order().alias("quote"), (F.col("retorno_pct") == 0).alias("again"))
+
+
 def latest_daily_snapshot(quotes: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     """Each registered fund's last valid quote, in return order; nulls stay null.
 
@@ -105,7 +110,7 @@ def latest_daily_snapshot(quotes: DataFrame, dim_fundo: DataFrame) -> DataFrame:
 
 def last_returns(returns: DataFrame, dim_fundo: DataFrame) -> DataFrame:
     """The return of each registered fund's last valid quote."""
-    return registered(returns, dim_fundo).groupBy("cnpj").agg(F.max_by("retorno_pct", quote_order()).alias("retorno_pct"))
+    return registered(returns, dim_fundo).groupBy("cnpj").agg(F.max_by("retorno_pct", return_order()).alias("retorno_pct"))
 
 
 def holders_series(holders: DataFrame, dim_fundo: DataFrame) -> DataFrame:

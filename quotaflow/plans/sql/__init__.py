@@ -6,9 +6,10 @@ registered as views under their table names, with the default run parameters
 with its statement.
 """
 
+from quotaflow.plans.sql.comparisons import COMPARISON_SQL
 from quotaflow.plans.sql.reference import REFERENCE_SQL
 
 
 def oracle_statements() -> dict[str, str]:
     """Query name to reference SQL."""
-    return dict(REFERENCE_SQL)
+    return REFERENCE_SQL | COMPARISON_SQL

@@ -106,6 +106,9 @@ def test_beta_is_the_slope_against_the_category(spark):
     moves = {fund: rng.normal(size=50).round(4) for fund in "123"}
     rows = [(fund, day, "CVM", "f", 1, float(moves[fund][i])) for fund in "123" for i, day in enumerate(days)]
     rows.append(("1", days[30], "CVM", "e", 9, 99.0))  # an earlier row of the same date
+    # A copy of fund 2's quote: the last one counts, which returns 0.
+    rows.insert(0, ("2", days[20], "CVM", "f", 1, 0.0))
+    moves["2"][20] = 0.0
     returns = spark.createDataFrame(rows, "cnpj string, data date, fonte string, source_file string, line_no long, retorno_pct double")
     funds = spark.createDataFrame([("1", "A", 1), ("2", "B", 2), ("1", "B", 3), ("3", "C", 4)], "cnpj string, categoria_cvm string, position long")
     got = {(r.cnpj, r.data): r for r in quote_history.category_beta(returns, funds).collect()}

@@ -1,4 +1,7 @@
-"""Every job with reference SQL returns exactly the rows of that SQL."""
+"""Every job with reference SQL returns the rows of that SQL.
+
+Figures are equal too. Only in comparisons may ratios and slopes differ in their last digits.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ import pytest
 
 from quotaflow.plans import queries
 from quotaflow.plans.sql import oracle_statements
+from quotaflow.plans.sql.comparisons import COMPARISON_SQL
 from tests.compare import duckdb_rows, mismatches, normalized
 
 STATEMENTS = oracle_statements()
@@ -19,5 +23,5 @@ def test_matches_reference_sql(spark, sf001, name):
     want = normalized(rows)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert len(got) == len(want)
-    diff = mismatches(got, want)
+    diff = mismatches(got, want, rel=1e-9 if name in COMPARISON_SQL else 0.0)
     assert not diff, f"{len(diff)} differing rows, first: {diff[:2]}"

@@ -39,9 +39,9 @@ def landed(spark, table, rows):
 
 
 def test_registry_is_reviewed_against_filings(spark):
-    names = [("1", "Fundo Ação "), ("2", "Old"), ("2", "New"), ("3", "Before"), ("4", "Gone"), ("", "No id")]
+    names = [("1", "Fundo Ação "), ("2", "Old"), ("2", "New"), ("3", "Before"), ("4", "Gone"), ("", "No id"), ("6", "Unnamed there")]
     registry = landed(spark, "fund_registry", [{"position": i, "cnpj": c, "nome": n} for i, (c, n) in enumerate(names)])
-    daily = spark.createDataFrame([("2", D(2021, 3, 1)), ("5", D(2021, 3, 2)), ("4", None), ("", D(2021, 1, 1))], "cnpj string, data_cotacao date")
+    daily = spark.createDataFrame([("2", D(2021, 3, 1)), ("5", D(2021, 3, 2)), ("4", None), ("", D(2021, 1, 1)), ("6", D(2021, 3, 3))], "cnpj string, data_cotacao date")
     filed = [("1", "2021-01-31", 1, "FUNDO ACAO"), ("3", "2021-01-31", 9, "Before"), ("3", "2021-02-28", 1, "x"), ("3", "2021-02-28", 2, "After")]
     net = landed(spark, "cda_net_assets", [{"source_file": "f", "CNPJ_FUNDO": c, "DT_COMPTC": d, "line_no": n, "DENOM_SOCIAL": t} for c, d, n, t in filed])
     got = {r.cnpj: tuple(r[1:]) for r in reports.registry_review(registry, daily, net).collect()}
@@ -51,6 +51,7 @@ def test_registry_is_reviewed_against_filings(spark):
         "3": ("renamed", 1, "Before", "After", D(2021, 1, 31), D(2021, 2, 28)),
         "4": ("unfiled", 1, "Gone", None, None, None),
         "5": ("unregistered", 0, None, None, D(2021, 3, 2), D(2021, 3, 2)),
+        "6": ("ok", 1, "Unnamed there", None, D(2021, 3, 3), D(2021, 3, 3)),
     }
 
 
