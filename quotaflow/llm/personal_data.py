@@ -21,7 +21,7 @@ ADDRESS = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}$")
+SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 LOGIN = re.compile(r"[^\s/?#@]+@[A-Za-z0-9.-]+")
 # Words before account and identity numbers, in the languages of the corpus.
 CUES = ("iban", "account", "konto", "compte", "cuenta", "ssn", "passport")
@@ -109,10 +109,13 @@ class Parsers:
 
     def scheme(self, at: int) -> None:
         """A web address that carries a user name, and perhaps a password."""
-        name = SCHEME.search(self.text[max(0, at - 16) : at])
-        login = LOGIN.match(self.text, at + 3)
-        if name and login:
-            self._take("login", at - len(name[0]), login.end(), True)
+        start = at
+        while start and self.text[start - 1] in SCHEME:
+            start -= 1
+        while start < at and not self.text[start].isalpha():  # a scheme begins with a letter
+            start += 1
+        if start < at and (login := LOGIN.match(self.text, at + 3)):
+            self._take("login", start, login.end(), True)
 
     def cue(self, start: int, end: int) -> None:
         if start and self.text[start - 1].isalpha():

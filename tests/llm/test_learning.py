@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from quotaflow.llm import neighbours
+from quotaflow.llm import boosted_trees, neighbours
 from quotaflow.llm.languages import best_path, fit_language_model, language
 from quotaflow.llm.mixing import mix_sources, mixed_documents
 from quotaflow.llm.neighbours import nearest
@@ -20,6 +20,35 @@ def sentence(words, n=30):
     return " ".join(random.choices(words, k=n)) + "."
 
 
+def test_first_split_is_the_best_of_all_borders():
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(300, 3)).round(1)
+    labels = (rows[:, 1] + rng.normal(0, 0.3, 300) > 0.4).astype(float)
+    model = boosted_trees.fit(rows, labels, trees=1, depth=1, ridge=5.0)
+    chance = labels.mean()
+
+    def gain(feature, border):
+        left = rows[:, feature] <= border
+        return sum((labels[side] - chance).sum() ** 2 / (side.sum() * chance * (1 - chance) + 5.0) for side in (left, ~left))
+
+    borders = [(f, b) for f in range(3) for b in np.unique(np.quantile(rows[:, f], np.linspace(0, 1, 65)[1:-1]))]
+    assert math.isclose(gain(model.feature[0, 0], model.threshold[0, 0]), max(gain(*border) for border in borders))
+
+
+def test_flat_trees_predict_as_a_walk_from_node_to_node():
+    rng = np.random.default_rng(2)
+    rows = rng.normal(size=(200, 4))
+    model = boosted_trees.fit(rows, (rows[:, 0] * rows[:, 1] > 0).astype(float), trees=9, depth=3)
+    for row, found in zip(rows, model.predict(rows)):
+        total = model.base
+        for tree in range(9):
+            node = 0
+            while node < 7:
+                node = 2 * node + (1 if row[model.feature[tree, node]] <= model.threshold[tree, node] else 2)
+            total += model.leaf[tree, node - 7]
+        assert math.isclose(found, 1 / (1 + math.exp(-total)))
+
+
 def test_quality_on_held_out_texts(spark, docs):
     random.seed(2)
     rows = [(i, sentence(ENGLISH) if i % 3 else " | ".join(random.choices(ENGLISH, k=30)).upper(), int(i % 3 > 0)) for i in range(400)]

@@ -70,6 +70,9 @@ def test_accounts_end_before_words_in_upper_case():
 def test_accounts_and_logins_are_found_behind_their_cues():
     assert find_personal_data("IBAN: DE89 3704 0044 0532 0130 00.")[-1] == ("account", 6, 33)
     assert ("login", 0, 29) in find_personal_data("https://ana:pw@files.test.org/ now")
+    scheme = "a-scheme-with-a-very-long-name"
+    assert ("login", 2, 2 + len(scheme) + 15) in find_personal_data(f"1+{scheme}://ana@test.org")
+    assert not any(s[0] == "login" for s in find_personal_data("12+://ana@test.org"))
 
 
 def test_odd_documents_have_no_spans(docs):
