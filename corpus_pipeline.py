@@ -59,10 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` in ``sf_dir``; each result is written to the shared folder and read back."""
+    """All stages over the ``documents`` in ``sf_dir``; each result is written to the shared folder and read back.
+
+    Once a stage is written, the result that it has read is deleted, so only the last one stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
     folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            read = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            read.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(read, True)
     return docs
