@@ -2,53 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions import exact_sum
 
-# Funds that meet in one task at an issuer which very many of them hold.
+# Funds of one date that are compared with as many others in one task, and how many of them at a time.
 FUNDS_AT_ONCE = 4096
+FUNDS_IN_MEMORY = 1024
 # Sketches are exact up to some 2**SKETCH_SIZE holders. Beyond, their standard error is 0.8% of them.
 SKETCH_SIZE = 14
 
 
+def overlapping_pairs(portfolios: DataFrame, min_overlap: float) -> DataFrame:
+    """Pairs of ``portfolios`` that overlap by at least ``min_overlap``, with the number of issuers they share.
+
+    ``portfolios`` has data_referencia, cnpj and ``held``, an array of (issuer, share).
+    The funds of a date are dealt into parts, and each two parts meet in one task.
+    What two funds share adds up there in a matrix, issuer by issuer, so pairs are
+    neither shuffled nor stored before they are known to qualify.
+    """
+    date = "data_referencia"
+    parts = portfolios.groupBy(date).agg(F.ceil(F.count("*") / FUNDS_AT_ONCE).cast("int").alias("parts"))
+    dealt = portfolios.join(F.broadcast(parts), date).withColumn("part", F.pmod(F.xxhash64("cnpj"), "parts").cast("int"))
+    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        date, "cnpj", "held", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
+    )
+
+    def by_issuer(funds: pa.Table) -> tuple[np.ndarray, ...]:
+        """Issuer, position of the fund and share, sorted by issuer."""
+        held = funds["held"].combine_chunks()
+        fund = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
+        issuer, share = (held.flatten().field(name).to_numpy() for name in ("issuer", "share"))
+        order = np.lexsort((fund, issuer))
+        return issuer[order], fund[order], share[order]
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        _, one, two = (k.as_py() for k in key)
+        first, second = (group.filter(pc.equal(group["part"], part)) for part in (one, two))
+        b_issuer, b_fund, b_share = by_issuer(second)
+        names, others = (np.array(funds["cnpj"].to_pylist(), object) for funds in (first, second))
+        found: list[tuple[np.ndarray, ...]] = []
+        for start in range(0, len(names), FUNDS_IN_MEMORY):
+            some = first.slice(start, FUNDS_IN_MEMORY)
+            issuer, fund, share = by_issuer(some)
+            overlap = np.zeros((len(some), len(others)))
+            shared = np.zeros(overlap.shape, np.int32)
+            issuers, begins = np.unique(issuer, return_index=True)
+            ends = np.append(begins[1:], len(issuer))
+            lefts, rights = (np.searchsorted(b_issuer, issuers, side) for side in ("left", "right"))
+            for begin, end, left, right in zip(begins, ends, lefts, rights):
+                if left < right:
+                    cells = np.ix_(fund[begin:end], b_fund[left:right])
+                    overlap[cells] += np.fmin.outer(share[begin:end], b_share[left:right])
+                    shared[cells] += 1
+            a, b = np.nonzero((shared > 0) & ~(overlap < min_overlap))
+            once = names[a + start] < others[b] if one == two else names[a + start] != others[b]
+            a, b = a[once], b[once]
+            x, y = names[a + start], others[b]
+            found.append((np.where(x < y, x, y), np.where(x < y, y, x), overlap[a, b], shared[a, b].astype(np.int64)))
+        columns = [np.concatenate(part) for part in zip(*found)] if found else [[], [], [], []]
+        kinds = [pa.string(), pa.string(), pa.float64(), pa.int64()]
+        values = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
+        dates = pa.array([key[0].as_py()] * len(values[0]), pa.date32())
+        return pa.table([dates, *values], [date, "cnpj_a", "cnpj_b", "overlap_pct", "shared_issuers"])
+
+    schema = "data_referencia date, cnpj_a string, cnpj_b string, overlap_pct double, shared_issuers bigint"
+    return meeting.groupBy(date, "one", "two").applyInArrow(compare, schema)
+
+
 def portfolio_overlap(positions: DataFrame, min_overlap: float = 50.0) -> DataFrame:
     """Pairs of funds whose portfolios on one date lie to at least ``min_overlap`` percent with the same issuers.
 
-    A similarity join with a prefix filter. The issuers of a date are put in order,
-    from the one that the fewest funds hold. Two funds can only overlap enough if the
-    first issuer that they share is among the leading ones of both, those up to which
-    the rest of the portfolio still weighs ``min_overlap``. Only funds that meet at such
-    an issuer are compared, and all that can qualify do meet. Positions without an
-    issuer count in the whole portfolio but are shared with nobody.
+    Positions without an issuer count in the whole portfolio but are shared with
+    nobody. Issuers that only one fund holds on a date can't be shared either, and
+    funds with less than ``min_overlap`` in the other ones can't qualify.
     """
     fund, issuer = ["data_referencia", "cnpj"], ["data_referencia", "emissor"]
-    held = positions.groupBy(*fund, "emissor").agg(exact_sum("valor_mercado").alias("value"))
+    held = positions.groupBy(*fund, "emissor").agg(exact_sum("valor_mercado").alias("value")).checkpoint()
     totals = held.groupBy(*fund).agg(exact_sum("value").alias("total"))
-    shares = held.where("emissor IS NOT NULL").join(totals, fund).select(
-        *fund, "emissor", (F.col("value") / F.col("total") * 100).alias("share")
-    )
-    shares = shares.checkpoint()  # read by every step below
-    holders = shares.groupBy(*issuer).agg(F.count("*").alias("holders"))
-    rest = F.sum("share").over(Window.partitionBy(*fund).orderBy(F.desc("holders"), F.desc("emissor")))
-    # Slightly more than needed qualifies here, as sums of doubles may differ in their last digits.
-    leading = shares.join(holders, issuer).withColumn("rest", rest).where(F.col("rest") >= min_overlap - 1e-6)
-
-    # At an issuer with very many holders each part of them meets all others in a task of its own.
-    parts = F.ceil(F.col("holders") / FUNDS_AT_ONCE).cast("int")
-    one = leading.select(*issuer, F.col("cnpj").alias("cnpj_a"), F.pmod(F.xxhash64("cnpj"), parts).cast("int").alias("part"))
-    other = leading.select(*issuer, F.col("cnpj").alias("cnpj_b"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    pairs = one.join(other, [*issuer, "part"]).where("cnpj_a < cnpj_b").select("data_referencia", "cnpj_a", "cnpj_b").distinct()
-
-    a = shares.select("data_referencia", F.col("cnpj").alias("cnpj_a"), "emissor", F.col("share").alias("share_a"))
-    b = shares.select("data_referencia", F.col("cnpj").alias("cnpj_b"), "emissor", F.col("share").alias("share_b"))
-    shared = pairs.join(a, ["data_referencia", "cnpj_a"]).join(b, ["data_referencia", "cnpj_b", "emissor"])
-    return (
-        shared.groupBy("data_referencia", "cnpj_a", "cnpj_b")
-        .agg(F.sum(F.least("share_a", "share_b")).alias("overlap_pct"), F.count("*").alias("shared_issuers"))
-        .where(F.col("overlap_pct") >= min_overlap)
+    common = held.where("emissor IS NOT NULL").groupBy(*issuer).agg(F.count("*").alias("holders")).where("holders > 1")
+    # Numbers stand for the texts from here on. They are fixed by the checkpoint.
+    common = common.select(*issuer, F.monotonically_increasing_id().alias("issuer")).checkpoint()
+    share = (F.col("value") / F.col("total") * 100).alias("share")
+    portfolios = (
+        held.join(common, issuer).join(totals, fund).select(*fund, "issuer", share)
+        .groupBy(*fund).agg(F.collect_list(F.struct("issuer", "share")).alias("held"), F.sum("share").alias("most"))
+        # Slightly more than needed qualifies here, as sums of doubles may differ in their last digits.
+        .where(F.col("most") >= min_overlap - 1e-6).drop("most")
     )
+    return overlapping_pairs(portfolios.checkpoint(), min_overlap)
 
 
 def issuer_holder_turnover(positions: DataFrame) -> DataFrame:

@@ -130,6 +130,7 @@ POSITIONS = "data_referencia date, cnpj string, emissor string, valor_mercado do
 
 def test_overlapping_portfolios_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(issuers, "FUNDS_AT_ONCE", 7)
+    monkeypatch.setattr(issuers, "FUNDS_IN_MEMORY", 3)
     rng = random.Random(4)
     rows = []
     for day in (D(2023, 1, 31), D(2023, 2, 28)):
@@ -152,6 +153,15 @@ def test_overlapping_portfolios_match_brute_force(spark, monkeypatch):
     assert got == want and len(want) > 100
 
 
+def test_overlap_shuffles_no_pairs(spark, capsys):
+    rows = [(D(2023, 1, 31), str(fund), "T", 1.0) for fund in range(9)]
+    found = issuers.portfolio_overlap(spark.createDataFrame(rows, POSITIONS))
+    assert found.count() == 36
+    # Portfolios are shuffled, but not their pairs, whose number grows with the square of the funds.
+    found.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "cnpj_" in line]
+
+
 def test_turnover_of_holders(spark):
     held = {("A", 2020): range(0, 50), ("A", 2021): range(20, 90), ("A", 2023): range(0, 3), ("B", 2022): range(9), ("C", 2020): range(5)}
     held |= {("L", 2020): range(40_000), ("L", 2021): range(30_000, 60_000)}
