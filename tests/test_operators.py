@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions import exact_sum
 from quotaflow.operators import curated, holdings, series, staging
+from quotaflow.sources import landed
 from quotaflow.sources.manifest import month_window
 
 D = dt.date
@@ -162,6 +163,14 @@ def test_cda_keeps_positive_values_and_null_codes(spark):
     assert out == {("Ações", "EMP", "BR1"): 100.0, ("Caixa", "Conta", None): 1234.5}
 
 
+def test_tasks_that_consolidate_positions_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(landed, "TASK_ROWS", 5, raising=False)
+    line = ["01.000.000/0001-54", None, "2024-01-31", "Caixa", None, None, "Conta", None, None, None, None, None, None, "2"]
+    fact = staging.cda_positions_fact(cda_rows(spark, [("a.zip", "m.csv", i, *line) for i in range(100)]))
+    assert fact.rdd.getNumPartitions() == 20
+    assert [r["valor_mercado"] for r in fact.collect()] == [200.0]
+
+
 def test_holders_without_profiles_fall_back_to_net_assets(spark):
     pl = spark.createDataFrame([("a.zip", "1", D(2024, 1, 31), 10.0)], "source_file string, cnpj string, data_referencia date, patrimonio_liquido double")
     empty = spark.createDataFrame([], "cnpj string, data_referencia date, numero_cotistas long")
