@@ -46,6 +46,8 @@ BLOCK_DOCS = 4096
 BLOCK_BITS = 1 << 25
 BLOCK_BYTES = 4_000_000
 DICTIONARY_TERMS = 200_000
+# Parquet row groups of the index. A task holds one in memory as it writes, and again as it reads.
+ROW_GROUP_BYTES = 16_000_000
 # Items are searched for in groups of about so many bytes, each with a pass over the index.
 ITEM_BYTES = 2_000_000
 
@@ -148,7 +150,9 @@ def write_index(docs: DataFrame, path: str) -> None:
             yield dictionary_row()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    texts.mapInArrow(build, INDEX).write.option("compression", "zstd").parquet(path)
+    # Rows have megabytes each, so their size is checked after every row, not after every hundredth.
+    sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    texts.mapInArrow(build, INDEX).write.options(compression="zstd", **sizes).parquet(path)
 
 
 def share(count: np.ndarray | int, norm: np.ndarray | int) -> np.ndarray | int:

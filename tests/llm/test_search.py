@@ -4,8 +4,10 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quotaflow.llm import hard_negatives, lexical_search
@@ -102,3 +104,13 @@ def test_lexical_search_matches_brute_force(spark, docs, scratch, monkeypatch):
     assert search(index, asked.limit(0)).count() == 0
     write_index(table.limit(0), f"{scratch}/empty")
     assert search(spark.read.schema(INDEX).parquet(f"{scratch}/empty"), asked).count() == 0
+
+
+def test_index_has_small_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_DOCS", 10)
+    monkeypatch.setattr(lexical_search, "ROW_GROUP_BYTES", 20_000, raising=False)
+    texts = spark.range(400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.hex(F.xxhash64("id", i)))).alias("text"))
+    write_index(texts.coalesce(1), f"{scratch}/index")
+    (file,) = [pq.ParquetFile(f) for f in Path(f"{scratch}/index").glob("*.parquet")]
+    # 40 blocks of about 17 kB of text each, and the dictionary.
+    assert file.metadata.num_rows == 41 and file.metadata.num_row_groups >= 20
