@@ -1,8 +1,11 @@
-"""Nearest vectors by cosine: a neighbour graph from NN-descent, searched greedily."""
+"""Nearest vectors by cosine: neighbour graphs from NN-descent, searched greedily.
+
+Nodes are dealt out to shards of a fixed size, each with a graph of its own, so that a
+task builds or searches one without exchanging vectors with others.
+"""
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,23 +17,28 @@ from pyspark.sql import functions as F
 
 from quotaflow.llm.texts import read_table
 
+# The graph is built in shards of about this many nodes, a task each. A query searches all of them.
+SHARD = 16_384
+# Queries that search a shard in one task.
+QUERIES = 4096
 # Neighbours of each node in the graph.
 DEGREE = 32
 # NN-descent goes on until no more than this share of all links change in a round.
 LEAST_CHANGE = 0.02
-# Of those that a node meets in one group, so many of the most similar ones are offered to it.
-OFFERS = 8
+# In a round each node is compared with the neighbours of so many of its own, drawn anew each time.
+OPENED = 8
 # First neighbours come from so many random partitions into blocks of about this size.
-TREES = 4
-BLOCK = 256
-# A search keeps so many nodes. It starts at the query's own node, so this needn't grow with the graph.
-BEAM = 224
-# For so many queries the result is compared with all nodes. The beam widens until this share of
-# their true neighbours is found. Where twice the width finds hardly any more, the links don't lead
-# there, and searches start at random nodes too.
+TREES = 16
+BLOCK = 512
+# In each shard a search keeps so many nodes, and starts at the best of so many random ones.
+BEAM = 96
+ENTRIES = 512
+# For so many queries the result is compared with all nodes. Beam and starting nodes double until
+# this share of their true neighbours is found, at last with every node as a start.
 SAMPLE = 200
 LEAST_RECALL = 0.95
-LEAST_GAIN = 0.005
+# Rows whose candidates are compared at once, so that their vectors stay in the processor's cache.
+ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -41,44 +49,45 @@ class Index:
     links: DataFrame
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector has a direction: no null, infinite or undefined component, and one that isn't zero."""
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-
-
-def arrays(batch: pa.RecordBatch, name: str, kind: str) -> np.ndarray:
+def unpack(column: pa.Array | pa.ChunkedArray, kind: str) -> np.ndarray:
     """A binary column of packed numbers as a matrix."""
-    values = batch.column(name).to_pylist()
+    values = column.to_pylist()
     return np.frombuffer(b"".join(values), kind).reshape(len(values), -1) if values else np.zeros((0, 0), kind)
 
 
-def pack_vectors(vectors: DataFrame, members: int) -> DataFrame:
-    """Distinct usable vectors of (vec_id, embedding) as nodes.
+def packed(vectors: DataFrame) -> DataFrame:
+    """Usable vectors of (vec_id, embedding): vec_id, node (a hash of the vector), exact, vector.
 
-    ``members`` has the least ids of the rows that share the vector, ``exact``
-    its components in double precision, ``vector`` its direction in half
-    precision, which is what the graph is built and searched with.
+    ``exact`` has the components in double precision, ``vector`` the direction in half
+    precision, which is what the graph is built and searched with. A vector without a
+    direction is left out: one that is null or zero, or has a null, infinite or undefined component.
     """
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    distinct = (
-        vectors.where("vec_id IS NOT NULL").where(usable(F.col("embedding")))
-        .select("vec_id", F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("embedding"))
-        .withColumn("place", place)
-        .where(F.col("place") <= members)
-        .groupBy("embedding")
-        .agg(F.sort_array(F.collect_set("vec_id")).alias("members"))
-        .select(F.xxhash64("embedding").alias("node"), "members", "embedding")
-    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            exact = [np.array(v, "<f8") for v in batch.column("embedding").to_pylist()]
-            short = [(v / np.abs(v).max() / np.linalg.norm(v / np.abs(v).max())).astype("<f2") for v in exact]
-            columns = [pa.array([v.tobytes() for v in values], pa.binary()) for values in (exact, short)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["node", "members", "exact", "vector"])
+            column = batch.column("embedding")
+            values, ends = column.values.to_numpy(zero_copy_only=False).astype("<f8") + 0.0, column.offsets.to_numpy()
+            ids, exact, short = [], [], []
+            for vec_id, there, start, end in zip(batch.column("vec_id").to_pylist(), column.is_valid().to_pylist(), ends, ends[1:]):
+                vector = values[start:end]
+                if there and vector.any() and np.isfinite(vector).all():
+                    scaled = vector / np.abs(vector).max()
+                    ids.append(vec_id)
+                    exact.append(vector.tobytes())
+                    short.append((scaled / np.linalg.norm(scaled)).astype("<f2").tobytes())
+            columns = [pa.array(ids, pa.int64()), pa.array(exact, pa.binary()), pa.array(short, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "exact", "vector"])
+
+    rows = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    return rows.mapInArrow(pack, "vec_id bigint, exact binary, vector binary").withColumn("node", F.xxhash64("exact"))
 
-    return distinct.mapInArrow(pack, "node bigint, members array<bigint>, exact binary, vector binary")
+
+def pack_vectors(vectors: DataFrame, members: int) -> DataFrame:
+    """Distinct usable vectors of (vec_id, embedding) as nodes; ``members`` has the least ids of the rows that share one."""
+    place = F.row_number().over(Window.partitionBy("exact").orderBy("vec_id"))
+    least = packed(vectors).withColumn("place", place).where(F.col("place") <= members)
+    nodes = least.groupBy("node", "exact", "vector").agg(F.sort_array(F.collect_set("vec_id")).alias("members"))
+    return nodes.select("node", "members", "exact", "vector")
 
 
 def best(rows: DataFrame, by: str, count: int) -> DataFrame:
@@ -87,127 +96,170 @@ def best(rows: DataFrame, by: str, count: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def compare_within(rows: DataFrame, count: int) -> DataFrame:
-    """(node, other, sim) of the most similar vectors within each group.
+def keep_best(count: int, ids: np.ndarray, sims: np.ndarray, done: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``count`` most similar distinct ``ids`` of each row; of equal ones, one that is ``done``."""
+    order = np.argsort(2 * ids + ~done, axis=1)
+    ids, sims, done = (np.take_along_axis(part, order, 1) for part in (ids, sims, done))
+    sims[:, 1:][ids[:, 1:] == ids[:, :-1]] = -2
+    top = np.argpartition(-sims, min(count, ids.shape[1]) - 1, axis=1)[:, :count]
+    return tuple(np.take_along_axis(part, top, 1) for part in (ids, sims, done))
 
-    ``rows`` has a ``group`` each: an array of (node, vector, least), where only
-    similarities above ``least`` count.
-    """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[tuple[np.ndarray, ...]] = []
-            for group in batch.column(0):
-                members = group.values
-                node = members.field("node").to_numpy()
-                least = members.field("least").to_numpy()
-                vector = np.frombuffer(b"".join(members.field("vector").to_pylist()), "<f2")
-                vector = vector.reshape(len(node), -1).astype(np.float32)
-                sim = vector @ vector.T
-                np.fill_diagonal(sim, -2)
-                sim[sim <= least[:, None]] = -2
-                top = min(count, len(node) - 1)
-                if top > 0:
-                    other = np.argpartition(-sim, top - 1, axis=1)[:, :top]
-                    row = np.repeat(np.arange(len(node)), top)
-                    other = other.ravel()
-                    kept = sim[row, other] > -2
-                    found.append((node[row[kept]], node[other[kept]], sim[row[kept], other[kept]]))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(part)) for part in zip(*found)], ["node", "other", "sim"]
-                )
-
-    return rows.select("group").mapInArrow(compare, "node bigint, other bigint, sim float")
-
-
-def first_links(nodes: DataFrame, count: int, degree: int) -> DataFrame:
-    """Neighbours of each node within random partitions of space.
-
-    Each partition cuts space with random planes through the origin into so many
-    cells that they have about BLOCK nodes. Fuller cells are dealt out by a hash.
+def most_similar(ids: np.ndarray, sims: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` most similar ``ids`` of each row, repeats included."""
+    top = np.argpartition(-sims, min(count, sims.shape[1]) - 1, axis=1)[:, :count]
+    return np.take_along_axis(ids, top, 1), np.take_along_axis(sims, top, 1)
+
+
+def linking_back(links: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """For each node as many random ones of those that link to it as it has links, filled up with itself."""
+    count, degree = links.shape
+    order = rng.permutation(links.size)
+    order = order[np.argsort(links.ravel()[order], kind="stable")]
+    target = links.ravel()[order]
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.repeat(np.arange(count)[:, None], degree, axis=1)
+    back[target[place < degree], place[place < degree]] = (order // degree)[place < degree]
+    return back
+
+
+def first_links(vector: np.ndarray, degree: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbours of each node, and their similarities, within random partitions of space.
+
+    Each partition cuts space with random planes through the origin, and deals the
+    nodes out in the order of their cells to blocks of about BLOCK.
     """
+    count = len(vector)
+    links = np.repeat(np.arange(count)[:, None], degree, axis=1)
+    sims = np.full(links.shape, -2, np.float32)
     planes = max(1, math.ceil(math.log2(max(2, count / BLOCK))))
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vector = arrays(batch, "vector", "<f2").astype(np.float32)
-            for tree in range(TREES if len(vector) else 0):
-                normal = np.random.default_rng(tree).standard_normal((vector.shape[1], planes)).astype(np.float32)
-                cell = (vector @ normal > 0) @ (1 << np.arange(planes)) + (tree << planes)
-                yield pa.RecordBatch.from_arrays([pa.array(cell), *batch.columns], ["cell", "node", "vector"])
-
-    celled = nodes.select("node", "vector").mapInArrow(cells, "cell bigint, node bigint, vector binary").checkpoint()
-    sizes = celled.groupBy("cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
-    member = F.struct("node", "vector", F.lit(-1.0).cast("float").alias("least"))
-    blocks = (
-        celled.join(sizes, "cell")
-        .groupBy("cell", F.pmod(F.xxhash64("node", "cell"), "parts").alias("part"))
-        .agg(F.collect_list(member).alias("group"))
-    )
-    return best(compare_within(blocks, degree).distinct(), "node", degree)
+    for _ in range(TREES):
+        side = vector @ rng.standard_normal((vector.shape[1], planes)).astype(np.float32)
+        order = np.lexsort((side[:, 0], (side > 0) @ (1 << np.arange(planes))))
+        for block in np.array_split(order, math.ceil(count / BLOCK)):
+            sim = vector[block] @ vector[block].T
+            np.fill_diagonal(sim, -2)
+            near, sim = most_similar(np.broadcast_to(block, sim.shape), sim, degree)
+            both = np.hstack([links[block], near]), np.hstack([sims[block], sim])
+            links[block], sims[block], _ = keep_best(degree, *both, np.zeros(both[0].shape, bool))
+    return links, sims
+
+
+def descend(vector: np.ndarray, degree: int) -> np.ndarray:
+    """Links of each node by NN-descent, and as many of those that link to it.
+
+    A neighbour of a neighbour is likely to be one too: in each round every node is
+    compared with those, and keeps the most similar ones, until hardly any link changes.
+    """
+    rng = np.random.default_rng(0)
+    links, sims = first_links(vector, degree, rng)
+    changed = links.size
+    while changed > LEAST_CHANGE * links.size:
+        around = np.hstack([links, linking_back(links, rng)])
+        changed = 0
+        for start in range(0, len(vector), ROWS):
+            rows = np.arange(start, min(start + ROWS, len(vector)))
+            met = around[around[rows][:, rng.permutation(2 * degree)[:OPENED]]].reshape(len(rows), -1)
+            sim = np.matmul(vector[met], vector[rows][:, :, None])[:, :, 0]
+            sim[(met == rows[:, None]) | (sim <= sims[rows].min(axis=1)[:, None])] = -2
+            met, sim = most_similar(met, sim, 2 * degree)
+            both = np.hstack([links[rows], met]), np.hstack([sims[rows], sim])
+            old = np.arange(both[0].shape[1]) < degree
+            links[rows], sims[rows], kept = keep_best(degree, *both, np.broadcast_to(old, both[0].shape))
+            changed += np.count_nonzero(~kept & (sims[rows] > -2))
+    return np.hstack([links, linking_back(links, rng)])
+
+
+def shards(nodes: DataFrame) -> Column:
+    """The shard of each of ``nodes``. Their ids are hashes, so shards are about equally large and alike."""
+    return F.pmod("node", F.lit(math.ceil(max(1, nodes.count()) / SHARD)))
 
 
 def build_index(vectors: DataFrame, members: int, degree: int = DEGREE) -> Index:
-    """Neighbour graph of all usable ``vectors`` (vec_id, embedding) by NN-descent.
+    """Neighbour graph of all usable ``vectors`` (vec_id, embedding) by NN-descent, within each shard."""
+
+    def link(shard: pa.Table) -> pa.Table:
+        node = shard.column("node").to_numpy()
+        order = np.argsort(node)
+        vector = unpack(shard.column("vector"), "<f2")[order].astype(np.float32)
+        linked = node[order][descend(vector, degree)]
+        ends = np.arange(0, linked.size + 1, linked.shape[1], dtype=np.int32)
+        return pa.table({"node": node[order], "linked": pa.ListArray.from_arrays(ends, linked.ravel())})
 
-    In each round every node brings its neighbours together, those that it links
-    to and as many of those that link to it. They are compared with each other,
-    and each keeps the most similar ones that it has met, until hardly any link changes.
-    """
     nodes = pack_vectors(vectors, members).checkpoint()
-    count = nodes.count()
-    graph = first_links(nodes, count, degree).checkpoint()
-    for turn in itertools.count():
-        back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"))
-        chance = F.xxhash64("node", "other", F.lit(turn))
-        back = back.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(chance)))
-        around = graph.select("node", "other").union(back.where(F.col("place") <= degree).select("node", "other")).distinct()
-        full = F.when(F.count("*") >= degree, F.min("sim")).otherwise(-1.0).cast("float")
-        known = nodes.select("node", "vector").join(graph.groupBy("node").agg(full.alias("least")), "node", "left")
-        known = known.select(F.struct("node", "vector", F.coalesce("least", F.lit(-1.0).cast("float")).alias("least")).alias("member"))
-        groups = (
-            around.join(known, F.col("other") == F.col("member.node"))
-            .groupBy(around["node"])
-            .agg(F.collect_list("member").alias("group"))
-        )
-        met = compare_within(groups, OFFERS)
-        joined = graph.withColumn("new", F.lit(0)).union(met.withColumn("new", F.lit(1)))
-        joined = joined.groupBy("node", "other").agg(F.max("sim").alias("sim"), F.min("new").alias("new"))
-        following = best(joined, "node", degree).checkpoint()
-        changed = following.agg(F.sum("new")).first()[0] or 0
-        graph = following.drop("new")
-        if changed <= LEAST_CHANGE * count * degree:
-            break
-    back = best(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "sim"), "node", degree)
-    links = graph.union(back).groupBy("node").agg(F.collect_set("other").alias("linked")).checkpoint()
-    return Index(nodes, links)
-
-
-def search(index: Index, queries: DataFrame, count: int, beam: int, entries: int = 0) -> DataFrame:
+    links = nodes.select("node", "vector").groupBy(shards(nodes)).applyInArrow(link, "node bigint, linked array<bigint>")
+    return Index(nodes, links.checkpoint())
+
+
+def walk(vector: np.ndarray, linked: np.ndarray, asked: np.ndarray, own: np.ndarray, beam: int, entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` most similar nodes that a greedy search finds for each vector of ``asked``, and their similarities.
+
+    It starts at the query's ``own`` node, if that isn't -1, and the best of ``entries``
+    random ones. Of the nodes kept so far, the best quarter that is new is replaced by
+    its neighbours, for all queries at once, until none is new.
+    """
+    start = np.random.default_rng(7).permutation(len(vector))[:entries]
+    ids, sims = most_similar(np.broadcast_to(start, (len(asked), len(start))), asked @ vector[start].T, beam)
+    itself = np.where(own < 0, -2, np.einsum("ij,ij->i", asked, vector[own])).astype(np.float32)
+    ids, sims = np.hstack([ids, np.maximum(own, 0)[:, None]]), np.hstack([sims, itself[:, None]])
+    ids, sims, done = keep_best(beam, ids, sims, sims == -2)
+    while True:
+        done |= sims == -2
+        now = np.argsort(np.where(done, 2, -sims), axis=1)[:, : math.ceil(beam / 4)]
+        new = ~np.take_along_axis(done, now, 1)
+        if not new.any():
+            return ids, sims
+        np.put_along_axis(done, now, True, 1)
+        met = linked[np.take_along_axis(ids, now, 1)].reshape(len(asked), -1)
+        sim = np.matmul(vector[met], asked[:, :, None])[:, :, 0]
+        least = sims.min(axis=1) if ids.shape[1] == beam else np.full(len(asked), -2)
+        sim[~np.repeat(new, linked.shape[1], axis=1) | (sim <= least[:, None])] = -2
+        met, sim = most_similar(met, sim, 2 * beam)
+        both = np.hstack([ids, met]), np.hstack([sims, sim])
+        ids, sims, done = keep_best(beam, *both, np.hstack([done, np.zeros(met.shape, bool)]))
+
+
+def search(index: Index, queries: DataFrame, count: int, beam: int, entries: int) -> DataFrame:
     """The ``count`` nearest nodes found for each of ``queries`` (node, vector), which are nodes themselves: node, other, sim.
 
-    A greedy search from the query's own node and ``entries`` random ones: of the
-    ``beam`` most similar nodes met so far, the best quarter that is new is replaced by
-    its neighbours, for all queries at once, until none is new. The work follows the
-    number of queries.
+    Every shard is searched for every query, and the best of all shards are kept.
     """
-    met = queries.select("node", F.col("node").alias("other"))
-    if entries:
-        chosen = index.nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(entries).agg(F.collect_list("node")).first()[0]
-        met = met.union(queries.select("node", F.explode(F.lit(np.array(chosen, np.int64))))).distinct()
-    kept = similarities(met, queries, index).withColumn("done", F.lit(False)).checkpoint()
-    while kept.where("NOT done").head(1):
-        place = F.row_number().over(Window.partitionBy("node").orderBy("done", F.desc("sim"), "other"))
-        ranked = kept.withColumn("now", ~F.col("done") & (place <= math.ceil(beam / 4)))
-        opened = ranked.where("now").select("node", "other").join(
-            index.links.withColumnRenamed("node", "other"), "other"
-        )
-        met = opened.select("node", F.explode("linked").alias("other")).distinct().join(kept, ["node", "other"], "left_anti")
-        new = similarities(met, queries, index).withColumn("done", F.lit(False))
-        old = ranked.select("node", "other", "sim", (F.col("done") | F.col("now")).alias("done"))
-        kept = best(old.union(new), "node", beam).checkpoint()
-    return best(kept.drop("done"), "node", count)
+
+    def find(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        node = shard.column("node").to_numpy()
+        order = np.argsort(node)
+        node = node[order]
+
+        def position(ids: np.ndarray, missing: np.ndarray | int) -> np.ndarray:
+            place = np.minimum(np.searchsorted(node, ids), len(node) - 1)
+            return np.where(node[place] == ids, place, missing)
+
+        if len(node) and asked.num_rows:
+            vector = unpack(shard.column("vector"), "<f2")[order].astype(np.float32)
+            links = shard.column("linked").combine_chunks()
+            linked = position(links.flatten().to_numpy().reshape(len(node), -1)[order], np.arange(len(node))[:, None])
+            query, wanted = asked.column("query").to_numpy(), unpack(asked.column("wanted"), "<f2").astype(np.float32)
+            own = position(query, -1)
+            for start in range(0, len(query), ROWS):
+                rows = slice(start, start + ROWS)
+                ids, sims = most_similar(*walk(vector, linked, wanted[rows], own[rows], beam, entries), count)
+                kept = sims > -2
+                found.append((np.repeat(query[rows], kept.sum(axis=1)), node[ids[kept]], sims[kept]))
+        return pa.table(dict(zip(["node", "other", "sim"], map(np.concatenate, zip(*found)))))
+
+    groups = math.ceil(max(1, queries.count()) / QUERIES)
+    shard = shards(index.nodes)
+    # Each group of queries meets each shard in a task of its own.
+    all_shards = index.nodes.select(shard.alias("shard")).distinct()
+    there = index.nodes.select("node", "vector").join(index.links, "node").select(
+        "*", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part")
+    )
+    group = F.pmod(F.xxhash64("node"), F.lit(groups)).cast("int")
+    asked = queries.select(F.col("node").alias("query"), F.col("vector").alias("wanted"), group.alias("group"))
+    asked = asked.crossJoin(F.broadcast(all_shards.withColumnRenamed("shard", "in")))
+    met = there.groupBy("shard", "part").cogroup(asked.groupBy("in", "group"))
+    return best(met.applyInArrow(find, "node bigint, other bigint, sim float"), "node", count)
 
 
 def recall(index: Index, queries: DataFrame, found: DataFrame, count: int) -> float:
@@ -226,7 +278,7 @@ def recall(index: Index, queries: DataFrame, found: DataFrame, count: int) -> fl
             if not batch.num_rows:
                 continue
             node = batch.column("node").to_numpy()
-            sim = wanted @ arrays(batch, "vector", "<f2").astype(np.float32).T
+            sim = wanted @ unpack(batch.column("vector"), "<f2").astype(np.float32).T
             sim[asked[:, None] == node] = -2
             top = min(count, len(node))
             other = np.argpartition(-sim, top - 1, axis=1)[:, :top].ravel()
@@ -243,30 +295,12 @@ def recall(index: Index, queries: DataFrame, found: DataFrame, count: int) -> fl
 
 def search_widening(index: Index, queries: DataFrame, count: int, wanted: int) -> DataFrame:
     """The ``wanted`` nearest nodes found, with a beam that finds LEAST_RECALL of the ``count`` nearest."""
-    nodes, beam, entries, reached = index.nodes.count(), max(wanted, BEAM), 0, -1.0
+    nodes, beam, entries = index.nodes.count(), max(wanted, BEAM), ENTRIES
     while True:
         found = search(index, queries, wanted, beam, entries).checkpoint()
-        share = recall(index, queries, found, count)
-        if share >= LEAST_RECALL or entries >= nodes:
+        if entries >= nodes or recall(index, queries, found, count) >= LEAST_RECALL:
             return found
-        beam = 2 * beam
-        if entries or share < reached + LEAST_GAIN:
-            entries = beam
-        reached = share
-
-
-def similarities(pairs: DataFrame, queries: DataFrame, index: Index) -> DataFrame:
-    """``pairs`` (node, other) with the similarity of a query's vector to an indexed one."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (arrays(batch, name, "<f2").astype(np.float32) for name in ("a", "b"))
-            sim = pa.array(np.einsum("ij,ij->i", a, b), pa.float32())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], sim], ["node", "other", "sim"])
-
-    there = index.nodes.select(F.col("node").alias("other"), F.col("vector").alias("b"))
-    both = pairs.join(there, "other").join(queries.select("node", F.col("vector").alias("a")), "node")
-    return both.select("node", "other", "a", "b").mapInArrow(compare, "node bigint, other bigint, sim float")
+        beam, entries = 2 * beam, 2 * entries
 
 
 def exact_cosines(pairs: DataFrame) -> DataFrame:
@@ -274,7 +308,7 @@ def exact_cosines(pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = arrays(batch, "a", "<f8"), arrays(batch, "b", "<f8")
+            a, b = unpack(batch.column("a"), "<f8"), unpack(batch.column("b"), "<f8")
             lengths = np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1))
             score = pa.array((a * b).sum(axis=1) / lengths if len(a) else [], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], score], ["node", "members", "score"])
@@ -293,10 +327,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
     same item: none is a neighbour of another.
     """
     index = build_index(vectors, members=count + 1)
-    embedding = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
-    asked = vectors.where(is_query & usable(F.col("embedding"))).select(
-        F.col("vec_id").alias("query_id"), F.xxhash64(embedding).alias("node")
-    )
+    asked = packed(vectors.where(is_query)).select(F.col("vec_id").alias("query_id"), "node")
     queries = index.nodes.join(asked, "node", "left_semi").select("node", "vector", "exact").checkpoint()
     found = search_widening(index, queries, count, 4 * (count + 1))
     there = index.nodes.select(F.col("node").alias("other"), "members", F.col("exact").alias("b"))

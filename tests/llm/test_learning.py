@@ -120,6 +120,23 @@ def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     assert nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_shards_are_searched_together_in_a_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 300, raising=False)
+    monkeypatch.setattr(neighbours, "QUERIES", 7, raising=False)
+    vectors = np.random.default_rng(4).normal(size=(1000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("few jobs", "nearest vectors")
+    got = nearest(table, F.col("vec_id") % 50 == 0).toPandas()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few jobs")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    score = vectors[::50] @ vectors.T
+    score[np.arange(20), np.arange(0, 1000, 50)] = -2
+    true = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-score, axis=1)[:, :5]) for i in row}
+    assert len(true & set(zip(got.query_id, got.vec_id))) >= 0.95 * len(true)
+    assert 0 < len(jobs) <= 60
+
+
 def test_search_widens_until_it_finds_the_neighbours(spark, monkeypatch):
     def without_links(vectors, members):
         nodes = neighbours.pack_vectors(vectors, members).checkpoint()
