@@ -25,7 +25,7 @@ from quotaflow.plans.analytics import FundAnalytics
 from quotaflow.plans.params import RunParams
 from quotaflow.schemas import FATO_COTA_DIARIA, LANDED_SCHEMAS
 from quotaflow.session import run_folder
-from quotaflow.sources.landed import Feeds, dedupe_rows, drop_truncated, latest_rows, rows_of_versions, truncated_files
+from quotaflow.sources.landed import Feeds, dedupe_rows, drop_truncated, latest_rows, rows_of_versions, spread, truncated_files
 from quotaflow.streaming import StreamSpec, daily_totals, refresh_months, rollup_store, run_stream, staged_rows
 from quotaflow.sources.manifest import expected_files, file_load_report as load_report, month_window
 
@@ -588,8 +588,10 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_assets_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-end net assets per fund in the daily report, the holdings filing and the positions."""
     feeds = Feeds(spark, tables_dir)
+    # A fund's days are few, and together they are summed without another shuffle.
+    daily = spread(star.ingest_daily(feeds), ["cnpj"], feeds.daily_reports)
     return comparisons.net_assets_reconciliation(
-        star.ingest_daily(feeds), star.consolidated_net_assets(feeds), star.ingest_cda_positions(feeds)
+        daily, star.consolidated_net_assets(feeds), star.ingest_cda_positions(feeds)
     )
 
 

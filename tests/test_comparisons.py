@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 
 from quotaflow.operators import comparisons
+from quotaflow.plans import star_schema
 from quotaflow.schemas import LANDED_SCHEMAS
+from quotaflow.sources import landed
 
 D = dt.date
 
@@ -74,6 +76,15 @@ def test_net_assets_of_three_sources_meet_by_month(spark):
     assert got == {"1": (D(2021, 3, 1), 80.0, 100.0, 50.0, 25.0, 50.0), "2": (D(2021, 3, 1), None, 0.0, 4.0, None, None)}
 
 
+def test_tasks_that_remove_copies_of_daily_rows_follow_the_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landed, "TASK_ROWS", 5)
+    rows = [("inf_diario_fi_202101.zip", 1, line // 2, "2021-01-04", "2", "10") for line in range(100)]  # each line twice
+    daily_rows(spark, rows).write.parquet(f"{scratch}/daily_reports.parquet")
+    fact = star_schema.ingest_daily(landed.Feeds(spark, scratch))
+    assert fact.rdd.getNumPartitions() == 20
+    assert sorted(r["line_no"] for r in fact.collect()) == list(range(50))
+
+
 def test_performance_is_ranked_within_the_category(spark):
     quotes = {
         "1": [(D(2020, 2, 28), 10.0), (D(2020, 8, 3), 20.0), (D(2021, 2, 28), 15.0)],
