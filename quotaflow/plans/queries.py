@@ -499,7 +499,8 @@ def stream_cda_positions(spark: SparkSession, tables_dir: str, landing_dir: str
     out = _stream_folder(spark, landing_dir or tables_dir, "cda_positions")
     spec = cda_stream_spec(_truncated_on_first_fetch(spark, tables_dir))
     run_stream(spark, landing_dir or tables_dir, "cda_positions*.parquet", spec, out)
-    return staging.consolidate_positions(staged_rows(spark, out, spec)).select(
+    staged = staged_rows(spark, out, spec)
+    return staging.consolidate_positions(spread(staged, staging.POSITION_KEYS, staged)).select(
         "source_file", "cnpj", "data_referencia", "tipo_ativo", "emissor", "isin", "valor_mercado", "fonte"
     )
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quotaflow.operators import staging
 from quotaflow.plans import queries
+from quotaflow.schemas import LANDED_SCHEMAS
+from quotaflow.sources import landed
 from quotaflow.sources.landed import Feeds, drop_truncated, first_landing, first_rows, truncated_files
 from quotaflow.streaming import run_stream, staged_rows
 from tests.compare import normalized
@@ -79,6 +83,19 @@ def test_cda_stream_skips_archives_short_on_first_fetch(spark, sf001, scratch):
     assert got == want
 
 
+def test_tasks_that_sum_staged_positions_follow_the_rows(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(landed, "TASK_ROWS", 5)
+    # Made-up positions: two of each asset code in one archive.
+    cells = {"source_file": "a.zip", "member": "m.csv", "CNPJ_FUNDO": "01.000.000/0001-54", "DT_COMPTC": "2024-01-31", "VL_MERC_POS_FINAL": "2"}
+    time = dt.datetime(2024, 2, 1)
+    rows = [cells | {"line_no": i, "landed_at": time, "CD_ISIN": str(i // 2)} for i in range(100)]
+    schema = LANDED_SCHEMAS["cda_positions"]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{scratch}/cda_positions.parquet")
+    got = queries.stream_cda_positions(spark, sf001, landing_dir=scratch)
+    assert got.rdd.getNumPartitions() == 20
+    assert sorted((int(r["isin"]), r["valor_mercado"]) for r in got.collect()) == [(i, 4.0) for i in range(50)]
+
+
 def test_landing_split_across_batches_counts_copies_once(spark, sf001, scratch):
     raw = Feeds(spark, sf001).daily_reports
     first_file = raw.agg(F.min("source_file")).first()[0]
